@@ -1,0 +1 @@
+"""Incremental maintenance of the current state tables from arriving feed files."""
