@@ -16,13 +16,20 @@ from pyspark.sql import functions as F
 TICK_ORIGIN = "1601-01-01 00:00:00"
 TICKS_PER_SECOND = 10_000_000
 HEX_TICKS = r"^[0-9a-fA-F]{16}$"
+MONTH_DAY_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+YEAR_MONTH_DAY = r"^[0-9]{8}$"
 
 
 def parse_calendar_date(text: Column) -> Column:
-    """``M/d/yyyy`` or ``yyyyMMdd`` to midnight of that day, else NULL."""
+    """``M/d/yyyy`` or ``yyyyMMdd`` to midnight of that day, else NULL.
+
+    The shape is checked first (one or two digit month and day, four digit
+    year), so a two-digit year or a five-digit one never parses; invalid
+    days such as 2/30 give NULL.
+    """
     return F.coalesce(
-        F.try_to_date(text, "M/d/yyyy"),
-        F.try_to_date(text, "yyyyMMdd"),
+        F.when(text.rlike(MONTH_DAY_YEAR), F.try_to_date(text, "M/d/yyyy")),
+        F.when(text.rlike(YEAR_MONTH_DAY), F.try_to_date(text, "yyyyMMdd")),
     ).cast("timestamp_ntz")
 
 

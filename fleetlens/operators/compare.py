@@ -78,9 +78,9 @@ def compare_devices(
         "os_label",
         "update_id",
         "title",
-        (F.col("status") == STATUS_INSTALLED).alias("installed"),
+        F.coalesce(F.col("status") == STATUS_INSTALLED, F.lit(False)).alias("installed"),
         "targeted",
-        (F.col("status") == STATUS_MISSING).alias("required"),
+        F.coalesce(F.col("status") == STATUS_MISSING, F.lit(False)).alias("required"),
     )
 
 

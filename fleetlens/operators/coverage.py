@@ -44,8 +44,13 @@ def collection_compliance_board(view: FleetView) -> DataFrame:
     f = view.fleet
     picks = rollups.rollup_picks(view.current_status, None, view.rollups)
     cur, last = rollups.flag_columns(F.col("current_pick"), F.col("last_pick"))
+    # Distinct (collection, device) pairs: a repeated membership row must not
+    # count a device twice. The pair is never a hot key, and the counts per
+    # collection are then combined map-side, so the all-systems collection
+    # does not land in one task.
+    members = f.memberships.select("collection_id", "device_id").distinct()
     per_collection = (
-        f.memberships.join(picks, "device_id", "left")
+        members.join(picks, "device_id", "left")
         .groupBy("collection_id")
         .agg(
             F.count("*").alias("devices"),

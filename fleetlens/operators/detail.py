@@ -103,9 +103,9 @@ def device_update_detail(view: FleetView) -> DataFrame:
     rows = rows.join(broadcast_if_small(text), "error_code", "left")
     return rows.select(
         *[
-            (F.col("status") == STATUS_INSTALLED).alias("installed")
+            F.coalesce(F.col("status") == STATUS_INSTALLED, F.lit(False)).alias("installed")
             if c == "installed"
-            else (F.col("status") == STATUS_MISSING).alias("required")
+            else F.coalesce(F.col("status") == STATUS_MISSING, F.lit(False)).alias("required")
             if c == "required"
             else F.col(c)
             for c in DETAIL_COLUMNS
