@@ -26,23 +26,17 @@ def update_collection_pairs(memberships: DataFrame, deployments: DataFrame) -> D
     )
 
 
-def update_collection_list(
-    scope: DataFrame, memberships: DataFrame, collections: DataFrame, deployments: DataFrame
-) -> DataFrame:
+def update_collection_list(device_memberships: DataFrame) -> DataFrame:
     """Per scoped device: its update collections' names as one sorted string.
 
-    Names are trimmed, de-duplicated, sorted by code point and joined with
-    '; '; NULL when the device has none.
+    Takes the per-device aggregate of
+    :func:`fleetlens.operators.scope.device_memberships`. Names are trimmed,
+    de-duplicated, sorted by code point and joined with '; '; NULL when the
+    device has none.
     """
-    names = collections.select("collection_id", F.trim("collection_name").alias("name"))
-    per_device = (
-        update_collection_pairs(memberships.join(scope, "device_id", "left_semi"), deployments)
-        .join(broadcast_if_small(names), "collection_id")
-        .groupBy("device_id")
-        .agg(F.sort_array(F.collect_set("name")).alias("names"))
-    )
-    joined = F.when(F.size("names") > 0, F.array_join("names", "; "))
-    return scope.join(per_device, "device_id", "left").select("device_id", joined.alias("collections"))
+    names = F.col("update_collection_names")
+    joined = F.when(F.size(names) > 0, F.array_join(F.sort_array(names), "; "))
+    return device_memberships.where(F.col("in_scope")).select("device_id", joined.alias("collections"))
 
 
 def device_update_collections(

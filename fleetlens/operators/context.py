@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetlens.operators import exclusions, reach, rollups, scope, status
 from fleetlens.policy import Policy
@@ -26,9 +27,18 @@ class FleetView:
     def spark(self):
         return self.fleet.spark
 
+    @cached_property
+    def memberships(self) -> DataFrame:
+        """Per-device scope flag and collection sets, from one aggregation."""
+        f = self.fleet
+        return scope.device_memberships(
+            f.memberships, f.deployments, f.collections, self.policy.collection_ids
+        )
+
     @cached_property
     def scope(self) -> DataFrame:
-        return scope.scope_devices(self.fleet.memberships, self.policy.collection_ids)
+        """Distinct devices that are members of a selected collection."""
+        return self.memberships.where(F.col("in_scope")).select("device_id")
 
     @cached_property
     def current_status(self) -> DataFrame:
@@ -63,7 +73,7 @@ class FleetView:
 
     @cached_property
     def device_collections(self) -> DataFrame:
-        return reach.device_collections(self.fleet.memberships, self.fleet.deployments)
+        return self.memberships.select("device_id", "_dev_collections")
 
     def update_reach(self, *kinds: str) -> DataFrame:
         excluded = self.excluded_ids if reach.APPROVED in kinds else None

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.reach import APPROVED, device_collections, update_reach, with_reach
+from fleetlens.operators.reach import APPROVED, update_reach, with_reach
 from fleetlens.operators.sizing import broadcast_if_small
 from fleetlens.policy import COUNTED_ITEM_TYPES, STATUS_MISSING
 
@@ -22,7 +22,7 @@ def failing(error_code) -> F.Column:
 def approved_rows(
     current_status: DataFrame,
     scope: DataFrame,
-    memberships: DataFrame,
+    dev_collections: DataFrame,
     deployments: DataFrame,
     deployment_updates: DataFrame,
     excluded_ids: DataFrame,
@@ -30,24 +30,25 @@ def approved_rows(
     """Current state rows of scoped devices with an ``approved`` flag.
 
     Approved: a non-excluded update deployment contains the update and its
-    collection has the device as member.
+    collection has the device as member. ``dev_collections`` holds each
+    device's collections (see :func:`fleetlens.operators.reach.device_collections`).
     """
     rows = current_status.join(scope, "device_id", "left_semi")
     reach = update_reach(deployments, deployment_updates, excluded_ids, kinds=(APPROVED,))
-    return with_reach(rows, reach, device_collections(memberships, deployments), kinds=(APPROVED,))
+    return with_reach(rows, reach, dev_collections, kinds=(APPROVED,))
 
 
 def approved_updates(
     current_status: DataFrame,
     scope: DataFrame,
-    memberships: DataFrame,
+    dev_collections: DataFrame,
     deployments: DataFrame,
     deployment_updates: DataFrame,
     excluded_ids: DataFrame,
 ) -> DataFrame:
     """Distinct (device, update) in scope that a non-excluded update deployment delivers."""
     return (
-        approved_rows(current_status, scope, memberships, deployments, deployment_updates, excluded_ids)
+        approved_rows(current_status, scope, dev_collections, deployments, deployment_updates, excluded_ids)
         .where(F.col(APPROVED))
         .select("device_id", "update_id")
     )
@@ -57,7 +58,7 @@ def update_counts(
     current_status: DataFrame,
     scope: DataFrame,
     updates: DataFrame,
-    memberships: DataFrame,
+    dev_collections: DataFrame,
     deployments: DataFrame,
     deployment_updates: DataFrame,
     excluded_ids: DataFrame,
@@ -75,7 +76,7 @@ def update_counts(
     ).select("update_id")
     counted_updates = counted_updates.join(product_excluded_updates, "update_id", "left_anti")
     rows = current_status.join(broadcast_if_small(counted_updates), "update_id", "left_semi")
-    flagged = approved_rows(rows, scope, memberships, deployments, deployment_updates, excluded_ids)
+    flagged = approved_rows(rows, scope, dev_collections, deployments, deployment_updates, excluded_ids)
     missing = F.col("status") == STATUS_MISSING
     approved = F.col(APPROVED)
     return flagged.groupBy("device_id").agg(

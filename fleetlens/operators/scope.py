@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import matches_pattern, norm
+from fleetlens.operators.sizing import broadcast_if_small
+from fleetlens.policy import UPDATE_DEPLOYMENT_TYPES
 
 
 def scope_devices(memberships: DataFrame, collection_ids: Sequence[str]) -> DataFrame:
@@ -23,6 +25,47 @@ def scope_devices(memberships: DataFrame, collection_ids: Sequence[str]) -> Data
     return memberships.where(F.col("collection_id").isin(*ids)).select("device_id").distinct()
 
 
+def collection_roles(deployments: DataFrame, collections: DataFrame) -> DataFrame:
+    """Per collection that carries a deployment: whether an update deployment
+    targets it, and its trimmed name. As small as the deployment list."""
+    carried = deployments.groupBy("collection_id").agg(
+        F.bool_or(F.col("deployment_type").isin(*UPDATE_DEPLOYMENT_TYPES)).alias("_updates")
+    )
+    names = collections.select("collection_id", F.trim("collection_name").alias("_name"))
+    return carried.join(names, "collection_id", "left")
+
+
+def device_memberships(
+    memberships: DataFrame,
+    deployments: DataFrame,
+    collections: DataFrame,
+    collection_ids: Sequence[str],
+) -> DataFrame:
+    """Everything the reports need from collection membership, per device.
+
+    One aggregation over the membership table gives, per device:
+    ``in_scope`` (member of a selected collection), ``_dev_collections``
+    (its collections that carry any deployment) and ``update_collection_names``
+    (trimmed names of its collections that carry an update deployment). The
+    groups are bounded by the number of collections, and the result is
+    hash-partitioned on ``device_id`` like every other device-grain input.
+    """
+    ids = list(collection_ids)
+    roles = broadcast_if_small(collection_roles(deployments, collections))
+    selected = F.col("collection_id").isin(*ids) if ids else F.lit(False)
+    return (
+        memberships.join(roles, "collection_id", "left")
+        .groupBy("device_id")
+        .agg(
+            F.bool_or(selected).alias("in_scope"),
+            F.collect_set(F.when(F.col("_updates").isNotNull(), F.col("collection_id"))).alias(
+                "_dev_collections"
+            ),
+            F.collect_set(F.when(F.col("_updates"), F.col("_name"))).alias("update_collection_names"),
+        )
+    )
+
+
 def device_count_in_scope(memberships: DataFrame, collection_ids: Sequence[str]) -> DataFrame:
     """One row, ``devices``: the size of the scope (0 for an empty selection)."""
     return scope_devices(memberships, collection_ids).agg(F.count("*").alias("devices"))

@@ -1,24 +1,71 @@
 """Broadcast decisions backed by a measured size.
 
-Lookups derived from the update catalog and the deployment list stay small
-however large the fleet grows, but that is a property of the data, not of the
-code. Before hinting a broadcast, the lookup's row count is measured with a
-bounded count (it stops reading after ``max_rows + 1`` rows). Above the bound
-no hint is given and Spark plans an ordinary shuffled join, with adaptive
-execution splitting skewed partitions.
+Every lookup this library broadcasts (rollups, reach sets, excluded
+deployments, titles, categories, catalog text, collection names) is derived
+from the catalog tables: updates, update categories, collections,
+deployments, deployment contents and the error catalog. Their size does not
+grow with the device count, but that is a property of the data, so it is
+measured rather than assumed:
+
+* :func:`measure_catalog` counts the catalog tables' rows in one job (Parquet
+  answers the counts from file footers) and :func:`catalog_sized` makes that
+  verdict the broadcast decision for every lookup built inside the block;
+* outside such a block, :func:`broadcast_if_small` measures the lookup
+  itself with a bounded count that stops after ``max_rows + 1`` rows.
+
+Above the bound no hint is given and Spark plans an ordinary shuffled join,
+with adaptive execution splitting skewed partitions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a lookup may have and still be copied to every executor.
+# Rows a lookup (or each catalog table behind the lookups) may have and still
+# be copied to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
+CATALOG_TABLES = (
+    "updates",
+    "update_categories",
+    "collections",
+    "deployments",
+    "deployment_updates",
+    "error_catalog",
+)
+
+_catalog_small: ContextVar[bool | None] = ContextVar("catalog_small", default=None)
+
+
+def measure_catalog(tables: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether every catalog table has at most ``max_rows`` rows (one job)."""
+    tallies = [tables[name].select(F.lit(name).alias("t")) for name in CATALOG_TABLES]
+    counts = reduce(DataFrame.unionByName, tallies).groupBy("t").count().collect()
+    return all(row["count"] <= max_rows for row in counts)
+
+
+@contextmanager
+def catalog_sized(small: bool) -> Iterator[None]:
+    """Use a measured catalog verdict for every lookup built in the block."""
+    token = _catalog_small.set(small)
+    try:
+        yield
+    finally:
+        _catalog_small.reset(token)
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    """``broadcast(df)`` when the lookup is known or measured to be small, else ``df``.
+
+    ``df`` must be derived from the catalog tables only.
+    """
+    known = _catalog_small.get()
+    if known is None:
+        known = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if known else df

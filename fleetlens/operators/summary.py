@@ -84,7 +84,7 @@ def device_summary(view: FleetView) -> DataFrame:
         view.current_status,
         view.scope,
         f.updates,
-        f.memberships,
+        view.device_collections,
         f.deployments,
         f.deployment_updates,
         view.excluded_ids,
@@ -92,7 +92,7 @@ def device_summary(view: FleetView) -> DataFrame:
     )
     dep = counts.deployment_counts(f.deployment_status, f.deployments, view.scope, view.excluded_ids)
     picks = rollups.rollup_picks(view.current_status, view.scope, view.rollups)
-    names = collections.update_collection_list(view.scope, f.memberships, f.collections, f.deployments)
+    names = collections.update_collection_list(view.memberships)
 
     rows = (
         base.join(health, "device_id", "left")

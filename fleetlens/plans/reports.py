@@ -10,7 +10,9 @@ of them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +35,12 @@ from fleetlens.operators import (
     scope,
     summary,
 )
+from fleetlens.operators import sizing
 from fleetlens.operators.context import FleetView
 from fleetlens.policy import STATUS_MISSING, Policy
 from fleetlens.session import run_dir
 from fleetlens.sources import catalog, snapshot, validation
-from fleetlens.sources.inventory import load_fleet
+from fleetlens.sources.inventory import load_fleet, read_table
 
 # Instant the bundled reports judge the fleet at: the end of the inventory
 # export's last day.
@@ -50,26 +53,43 @@ def view(spark: SparkSession, root: str, policy: Policy | None = None) -> FleetV
     return FleetView(load_fleet(spark, root), policy or DEFAULT_POLICY)
 
 
+def report(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Build a report with the catalog measured once for all its lookups."""
+
+    @wraps(fn)
+    def build(spark: SparkSession, root: str, *args, **kwargs) -> DataFrame:
+        catalog = {name: read_table(spark, root, name) for name in sizing.CATALOG_TABLES}
+        with sizing.catalog_sized(sizing.measure_catalog(catalog)):
+            return fn(spark, root, *args, **kwargs)
+
+    return build
+
+
 # Sources.
 
 
+@report
 def load_and_validate_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Validate every table, write clean and quarantined rows, report counts."""
     return validation.validate_inventory(spark, root, run_dir(spark, "validated"))
 
 
+@report
 def load_error_catalog(spark: SparkSession, root: str) -> DataFrame:
     return catalog.load_error_catalog(view(spark, root).fleet.error_catalog)
 
 
+@report
 def current_update_status(spark: SparkSession, root: str) -> DataFrame:
     return view(spark, root).current_status
 
 
+@report
 def current_device_health(spark: SparkSession, root: str) -> DataFrame:
     return view(spark, root).health
 
 
+@report
 def normalize_hotfix_dates(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     v = view(spark, root, policy)
     return hotfix.normalize_hotfix_dates(v.fleet.hotfixes, v.fleet.updates, v.policy.as_of, v.policy.month_index)
@@ -78,10 +98,12 @@ def normalize_hotfix_dates(spark: SparkSession, root: str, policy: Policy | None
 # The device summary and its snapshot.
 
 
+@report
 def device_compliance_summary(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     return summary.device_summary(view(spark, root, policy))
 
 
+@report
 def snapshot_device_summary(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     """Compute the summary once, store it with its computation instant, read it back."""
     s = summary.device_summary(view(spark, root, policy))
@@ -91,6 +113,7 @@ def snapshot_device_summary(spark: SparkSession, root: str, policy: Policy | Non
 # Indicators.
 
 
+@report
 def fleet_dashboard(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     v = view(spark, root, policy)
     return dashboard.fleet_dashboard(gaps.with_gap_flag(v, summary.device_summary(v)))
@@ -101,15 +124,17 @@ def _summary_kpi(spark, root, policy, name) -> DataFrame:
     return dashboard.kpi_rows(s, {name: dashboard.summary_indicators()[name]})
 
 
+@report
 def kpi_overall(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     return _summary_kpi(spark, root, policy, "overall")
 
 
+@report
 def kpi_install_errors(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     v = view(spark, root, policy)
     f = v.fleet
     per_device = counts.update_counts(
-        v.current_status, v.scope, f.updates, f.memberships, f.deployments,
+        v.current_status, v.scope, f.updates, v.device_collections, f.deployments,
         f.deployment_updates, v.excluded_ids, v.product_excluded_updates,
     )
     rows = v.scope.join(per_device, "device_id", "left")
@@ -122,10 +147,12 @@ def _rollup_kpi(spark, root, policy, name) -> DataFrame:
     return dashboard.kpi_rows(flags, {name: dashboard.summary_indicators()[name]})
 
 
+@report
 def kpi_last_rollup(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     return _rollup_kpi(spark, root, policy, "last_rollup")
 
 
+@report
 def kpi_current_rollup(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     return _rollup_kpi(spark, root, policy, "current_rollup")
 
@@ -136,35 +163,43 @@ def _health_kpi(spark, root, policy, name) -> DataFrame:
     return dashboard.kpi_rows(rows, {name: dashboard.summary_indicators()[name]})
 
 
+@report
 def kpi_pending_reboot(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     return _health_kpi(spark, root, policy, "pending_reboot")
 
 
+@report
 def kpi_scan_errors(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     return _health_kpi(spark, root, policy, "scan_errors")
 
 
+@report
 def kpi_undeployed(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     return gaps.kpi_undeployed(view(spark, root, policy))
 
 
+@report
 def recency_distribution(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     return dashboard.recency_distribution(summary.device_summary(view(spark, root, policy)))
 
 
+@report
 def stalest_devices(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     return dashboard.stalest_devices(summary.device_summary(view(spark, root, policy)))
 
 
+@report
 def device_count_in_scope(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     v = view(spark, root, policy)
     return scope.device_count_in_scope(v.fleet.memberships, v.policy.collection_ids)
 
 
+@report
 def top_update_install_errors(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     return errors.top_update_install_errors(view(spark, root, policy))
 
 
+@report
 def collection_compliance_board(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     return coverage.collection_compliance_board(view(spark, root, policy))
 
@@ -172,10 +207,12 @@ def collection_compliance_board(spark: SparkSession, root: str, policy: Policy |
 # Scope and pickers.
 
 
+@report
 def scope_devices(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     return view(spark, root, policy).scope
 
 
+@report
 def resolve_devices(spark: SparkSession, root: str) -> DataFrame:
     """Resolve every stored device name back to the devices carrying it."""
     d = view(spark, root).fleet.devices
@@ -183,10 +220,12 @@ def resolve_devices(spark: SparkSession, root: str) -> DataFrame:
     return scope.resolve_devices(d, names)
 
 
+@report
 def search_collections(spark: SparkSession, root: str, pattern: str = "All%") -> DataFrame:
     return scope.search_collections(view(spark, root).fleet.collections, pattern)
 
 
+@report
 def search_devices(spark: SparkSession, root: str, pattern: str = "%") -> DataFrame:
     return scope.search_devices(view(spark, root).fleet.devices, pattern)
 
@@ -194,11 +233,13 @@ def search_devices(spark: SparkSession, root: str, pattern: str = "%") -> DataFr
 # Exclusions.
 
 
+@report
 def exclusion_reasons(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     v = view(spark, root, policy)
     return exclusions.exclusion_reasons(v.fleet.deployments, v.policy.as_of)
 
 
+@report
 def product_exclusions(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     v = view(spark, root, policy)
     return exclusions.product_exclusions(
@@ -206,16 +247,19 @@ def product_exclusions(spark: SparkSession, root: str, policy: Policy | None = N
     )
 
 
+@report
 def excluded_deployments(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     v = view(spark, root, policy)
     f = v.fleet
     return exclusions.excluded_deployments(f.deployments, f.deployment_updates, f.update_categories, v.policy)
 
 
+@report
 def product_choices(spark: SparkSession, root: str) -> DataFrame:
     return exclusions.product_choices(view(spark, root).fleet.update_categories)
 
 
+@report
 def default_excluded_products(spark: SparkSession, root: str) -> DataFrame:
     return exclusions.default_excluded_products(view(spark, root).fleet.update_categories)
 
@@ -223,63 +267,72 @@ def default_excluded_products(spark: SparkSession, root: str) -> DataFrame:
 # Building blocks of the summary.
 
 
+@report
 def rollup_updates(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     return view(spark, root, policy).rollups
 
 
+@report
 def approved_updates(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     v = view(spark, root, policy)
     f = v.fleet
     return counts.approved_updates(
-        v.current_status, v.scope, f.memberships, f.deployments, f.deployment_updates, v.excluded_ids
+        v.current_status, v.scope, v.device_collections, f.deployments, f.deployment_updates, v.excluded_ids
     )
 
 
+@report
 def update_counts(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     v = view(spark, root, policy)
     f = v.fleet
     return counts.update_counts(
-        v.current_status, v.scope, f.updates, f.memberships, f.deployments,
+        v.current_status, v.scope, f.updates, v.device_collections, f.deployments,
         f.deployment_updates, v.excluded_ids, v.product_excluded_updates,
     )
 
 
+@report
 def deployment_counts(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     v = view(spark, root, policy)
     return counts.deployment_counts(v.fleet.deployment_status, v.fleet.deployments, v.scope, v.excluded_ids)
 
 
+@report
 def last_install(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     v = view(spark, root, policy)
     return hotfix.last_install(v.fleet.hotfixes, v.fleet.updates, v.policy.as_of, v.policy.month_index)
 
 
+@report
 def latest_rollup_status(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     v = view(spark, root, policy)
     return rollups.latest_rollup_status(v.current_status, v.scope, v.rollups)
 
 
+@report
 def rollup_flags(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     v = view(spark, root, policy)
     return rollups.rollup_flags(v.current_status, v.scope, v.rollups)
 
 
+@report
 def device_recency(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     v = view(spark, root, policy)
     return devices.device_recency(v.scope, v.fleet.devices, v.health, v.policy.as_of)
 
 
+@report
 def update_collection_list(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
-    v = view(spark, root, policy)
-    f = v.fleet
-    return collections.update_collection_list(v.scope, f.memberships, f.collections, f.deployments)
+    return collections.update_collection_list(view(spark, root, policy).memberships)
 
 
+@report
 def device_update_collections(spark: SparkSession, root: str) -> DataFrame:
     f = view(spark, root).fleet
     return collections.device_update_collections(f.devices, f.memberships, f.collections, f.deployments)
 
 
+@report
 def device_health_view(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     v = view(spark, root, policy)
     return devices.device_health_view(v.scope, v.fleet.devices, v.health)
@@ -288,38 +341,47 @@ def device_health_view(spark: SparkSession, root: str, policy: Policy | None = N
 # Drill-down lists.
 
 
+@report
 def devices_by_compliance(spark: SparkSession, root: str, state: int = 0) -> DataFrame:
     return lists.devices_by_compliance(summary.device_summary(view(spark, root)), state)
 
 
+@report
 def devices_by_install_bucket(spark: SparkSession, root: str, bucket: str = "C") -> DataFrame:
     return lists.devices_by_install_bucket(summary.device_summary(view(spark, root)), bucket)
 
 
+@report
 def devices_by_boot_bucket(spark: SparkSession, root: str, bucket: str = "C") -> DataFrame:
     return lists.devices_by_boot_bucket(view(spark, root), bucket)
 
 
+@report
 def devices_by_logon_bucket(spark: SparkSession, root: str, bucket: str = "C") -> DataFrame:
     return lists.devices_by_logon_bucket(view(spark, root), bucket)
 
 
+@report
 def devices_by_online_bucket(spark: SparkSession, root: str, bucket: str = "C") -> DataFrame:
     return lists.devices_by_online_bucket(view(spark, root), bucket)
 
 
+@report
 def devices_pending_reboot(spark: SparkSession, root: str) -> DataFrame:
     return lists.devices_pending_reboot(view(spark, root))
 
 
+@report
 def devices_by_last_rollup(spark: SparkSession, root: str, status: int = STATUS_MISSING) -> DataFrame:
     return lists.devices_by_last_rollup(view(spark, root), status)
 
 
+@report
 def devices_by_current_rollup(spark: SparkSession, root: str, status: int = STATUS_MISSING) -> DataFrame:
     return lists.devices_by_current_rollup(view(spark, root), status)
 
 
+@report
 def device_list_view(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     return lists.device_list_view(summary.device_summary(view(spark, root, policy)))
 
@@ -327,49 +389,60 @@ def device_list_view(spark: SparkSession, root: str, policy: Policy | None = Non
 # Per-device detail.
 
 
+@report
 def device_update_detail(spark: SparkSession, root: str) -> DataFrame:
     return detail.device_update_detail(view(spark, root))
 
 
+@report
 def missing_deployed(spark: SparkSession, root: str) -> DataFrame:
     return detail.missing_deployed(view(spark, root))
 
 
+@report
 def missing_not_deployed(spark: SparkSession, root: str) -> DataFrame:
     return detail.missing_not_deployed(view(spark, root))
 
 
+@report
 def missing_with_errors(spark: SparkSession, root: str) -> DataFrame:
     return detail.missing_with_errors(view(spark, root))
 
 
+@report
 def missing_updates(spark: SparkSession, root: str) -> DataFrame:
     return detail.missing_updates(view(spark, root))
 
 
+@report
 def missing_security(spark: SparkSession, root: str) -> DataFrame:
     return detail.missing_security(view(spark, root))
 
 
+@report
 def earliest_deadlines(spark: SparkSession, root: str) -> DataFrame:
     return detail.earliest_deadlines(view(spark, root))
 
 
+@report
 def device_deployment_state(spark: SparkSession, root: str) -> DataFrame:
     """Deployment list per device; by default only product exclusions apply."""
     return deployments.device_deployment_state(view(spark, root, DEFAULT_POLICY.with_(exclude_reasons=frozenset())))
 
 
+@report
 def maintenance_windows(spark: SparkSession, root: str) -> DataFrame:
     f = view(spark, root).fleet
     return collections.maintenance_windows(f.devices, f.memberships, f.collections)
 
 
+@report
 def deployment_compliance_rollup(spark: SparkSession, root: str) -> DataFrame:
     f = view(spark, root).fleet
     return coverage.deployment_compliance_rollup(f.deployments, f.deployment_status)
 
 
+@report
 def update_deployment_coverage(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     return coverage.update_deployment_coverage(view(spark, root, policy))
 
@@ -377,14 +450,17 @@ def update_deployment_coverage(spark: SparkSession, root: str, policy: Policy |
 # Error triage.
 
 
+@report
 def explain_errors(spark: SparkSession, root: str) -> DataFrame:
     return errors.explain_errors(view(spark, root))
 
 
+@report
 def install_errors(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     return errors.install_errors(view(spark, root, policy))
 
 
+@report
 def install_errors_for_update(spark: SparkSession, root: str, update_id: int | None = None) -> DataFrame:
     """Install errors for one update; by default the update failing on most devices."""
     v = view(spark, root)
@@ -395,23 +471,28 @@ def install_errors_for_update(spark: SparkSession, root: str, update_id: int | N
     return errors.install_errors(v, update_ids=[update_id])
 
 
+@report
 def install_errors_for_code(spark: SparkSession, root: str, code: int = -2145124329) -> DataFrame:
     return errors.install_errors(view(spark, root), code=code)
 
 
+@report
 def scan_errors(spark: SparkSession, root: str) -> DataFrame:
     return errors.scan_errors(view(spark, root))
 
 
+@report
 def scan_errors_for_code(spark: SparkSession, root: str, code: int = 0) -> DataFrame:
     return errors.scan_errors(view(spark, root), code=code)
 
 
+@report
 def error_hex_labels(spark: SparkSession, root: str) -> DataFrame:
     f = view(spark, root).fleet
     return errors.error_hex_labels(f.update_status, f.error_catalog)
 
 
+@report
 def update_details(spark: SparkSession, root: str) -> DataFrame:
     """Headings of every update that fails to install somewhere."""
     v = view(spark, root)
@@ -422,14 +503,17 @@ def update_details(spark: SparkSession, root: str) -> DataFrame:
 # Security gaps.
 
 
+@report
 def undeployed_gaps(spark: SparkSession, root: str, include_superseded: bool = True) -> DataFrame:
     return gaps.undeployed_gaps(view(spark, root), include_superseded)
 
 
+@report
 def gap_impact(spark: SparkSession, root: str) -> DataFrame:
     return gaps.gap_impact(view(spark, root))
 
 
+@report
 def gaps_by_title(spark: SparkSession, root: str) -> DataFrame:
     return gaps.gaps_by_title(view(spark, root))
 
@@ -437,19 +521,23 @@ def gaps_by_title(spark: SparkSession, root: str) -> DataFrame:
 # Device comparison; by default the lowest device ids of the fleet.
 
 
+@report
 def comparison_devices(spark: SparkSession, root: str, limit: int = 6) -> DataFrame:
     d = view(spark, root).fleet.devices
     return compare.comparison_devices(d, d.select("device_id"), limit)
 
 
+@report
 def compare_devices(spark: SparkSession, root: str, limit: int = 6, only_required: bool = False) -> DataFrame:
     v = view(spark, root)
     return compare.compare_devices(v, v.fleet.devices.select("device_id"), limit, only_required)
 
 
+@report
 def comparison_matrix(spark: SparkSession, root: str, limit: int = 6) -> DataFrame:
     return compare.comparison_matrix(compare_devices(spark, root, limit))
 
 
+@report
 def comparison_totals(spark: SparkSession, root: str, limit: int = 6) -> DataFrame:
     return compare.comparison_totals(compare_devices(spark, root, limit))

@@ -170,7 +170,7 @@ def test_device_in_two_collections_deploying_one_update_counts_once(spark):
     assert len(rows) == 1
     assert rows[0]["approved_all"] == 1
     assert rows[0]["update_collections"] == "Ops; R&D"
-    names = update_collection_list(view.scope, fleet.memberships, fleet.collections, fleet.deployments).collect()
+    names = update_collection_list(view.memberships).collect()
     assert [r["collections"] for r in names] == ["Ops; R&D"]
 
 
