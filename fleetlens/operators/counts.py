@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.reach import APPROVED, update_reach, with_reach
 from fleetlens.operators.sizing import broadcast_if_small
-from fleetlens.policy import COUNTED_ITEM_TYPES, STATUS_MISSING
 
 
 def failing(error_code) -> F.Column:
@@ -54,39 +53,6 @@ def approved_updates(
     )
 
 
-def update_counts(
-    current_status: DataFrame,
-    scope: DataFrame,
-    updates: DataFrame,
-    dev_collections: DataFrame,
-    deployments: DataFrame,
-    deployment_updates: DataFrame,
-    excluded_ids: DataFrame,
-    product_excluded_updates: DataFrame,
-) -> DataFrame:
-    """Per scoped device: approved, missing and failing update counts.
-
-    Counted rows are visible updates and bundles (not hidden, item type 1 or
-    8) that are not themselves an excluded-product update of some deployment.
-    Columns: ``device_id, approved_all, missing_approved, missing_all,
-    missing_approved_errors``.
-    """
-    counted_updates = updates.where(
-        ~F.coalesce(F.col("is_hidden"), F.lit(False)) & F.col("item_type").isin(*COUNTED_ITEM_TYPES)
-    ).select("update_id")
-    counted_updates = counted_updates.join(product_excluded_updates, "update_id", "left_anti")
-    rows = current_status.join(broadcast_if_small(counted_updates), "update_id", "left_semi")
-    flagged = approved_rows(rows, scope, dev_collections, deployments, deployment_updates, excluded_ids)
-    missing = F.col("status") == STATUS_MISSING
-    approved = F.col(APPROVED)
-    return flagged.groupBy("device_id").agg(
-        F.count_if(approved).alias("approved_all"),
-        F.count_if(approved & missing).alias("missing_approved"),
-        F.count_if(missing).alias("missing_all"),
-        F.count_if(approved & missing & failing(F.col("error_code"))).alias("missing_approved_errors"),
-    )
-
-
 def deployment_counts(
     deployment_status: DataFrame,
     deployments: DataFrame,

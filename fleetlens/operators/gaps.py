@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators.context import FleetView
 from fleetlens.operators.dashboard import kpi_rows
 from fleetlens.operators.detail import security_classes
+from fleetlens.operators.facts import device_update_facts
 from fleetlens.operators.reach import DEPLOYED
 from fleetlens.operators.sizing import broadcast_if_small
 from fleetlens.policy import STATUS_MISSING
@@ -72,27 +73,10 @@ def gaps_by_title(view: FleetView) -> DataFrame:
     )
 
 
-def gap_devices(view: FleetView) -> DataFrame:
-    """Distinct scoped devices with a non-superseded gap."""
-    f = view.fleet
-    security = (
-        security_classes(f.update_categories)
-        .select("update_id")
-        .distinct()
-        .join(f.updates.select("update_id", "is_superseded"), "update_id", "left")
-        .where(~F.coalesce(F.col("is_superseded"), F.lit(False)))
-        .select("update_id")
-    )
-    rows = view.current_status.select("device_id", "update_id", "status").join(
-        broadcast_if_small(security), "update_id", "left_semi"
-    )
-    return _undeployed_missing(view, rows).select("device_id").distinct()
-
-
 def with_gap_flag(view: FleetView, device_rows: DataFrame) -> DataFrame:
-    """Add ``has_gap`` to device-grain rows."""
-    flagged = gap_devices(view).withColumn("has_gap", F.lit(True))
-    return device_rows.join(flagged, "device_id", "left").withColumn(
+    """Add ``has_gap`` (a non-superseded undeployed security gap) to device rows."""
+    flags = device_update_facts(view).select("device_id", "has_gap")
+    return device_rows.join(flags, "device_id", "left").withColumn(
         "has_gap", F.coalesce(F.col("has_gap"), F.lit(False))
     )
 

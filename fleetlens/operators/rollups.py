@@ -82,23 +82,6 @@ def latest_rollup_status(
     )
 
 
-def rollup_picks(current_status: DataFrame, scope: DataFrame | None, rollups: DataFrame) -> DataFrame:
-    """Per device with rollup rows: the status of each cycle's pick.
-
-    Columns: ``device_id, current_pick, last_pick`` (NULL when the device has
-    no rollup row of that cycle). One aggregation, no window.
-    """
-    return (
-        _rollup_rows(current_status, scope, rollups)
-        .groupBy("device_id")
-        .agg(
-            _newest(F.col("is_current")).alias("c"),
-            _newest(~F.col("is_current")).alias("l"),
-        )
-        .select("device_id", F.col("c.status").alias("current_pick"), F.col("l.status").alias("last_pick"))
-    )
-
-
 def flag_columns(current_pick: Column, last_pick: Column) -> tuple[Column, Column]:
     """(current_rollup_status, last_rollup_status) from the two picks.
 
@@ -115,10 +98,13 @@ def flag_columns(current_pick: Column, last_pick: Column) -> tuple[Column, Colum
     )
 
 
-def rollup_flags(current_status: DataFrame, scope: DataFrame, rollups: DataFrame) -> DataFrame:
-    """Per scoped device: ``current_rollup_status`` and ``last_rollup_status``."""
-    picks = rollup_picks(current_status, scope, rollups)
+def rollup_flags(scope: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per scoped device: ``current_rollup_status`` and ``last_rollup_status``.
+
+    ``facts`` are the per-device facts of
+    :func:`fleetlens.operators.facts.device_update_facts`.
+    """
     cur, last = flag_columns(F.col("current_pick"), F.col("last_pick"))
-    return scope.join(picks, "device_id", "left").select(
+    return scope.join(facts.select("device_id", "current_pick", "last_pick"), "device_id", "left").select(
         "device_id", cur.alias("current_rollup_status"), last.alias("last_rollup_status")
     )

@@ -10,11 +10,12 @@ join shares one partitioning key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.recency import bucket, day_age, month_age
 from fleetlens.operators import collections, counts, hotfix, rollups
+from fleetlens.operators.facts import device_update_facts
 from fleetlens.operators.context import FleetView
 from fleetlens.policy import STATUS_INSTALLED
 
@@ -70,46 +71,39 @@ def overall_compliance(compliant, total, last_rollup_status) -> F.Column:
     return F.when(F.coalesce(ok, F.lit(False)), F.lit(1)).otherwise(F.lit(0))
 
 
-def device_summary(view: FleetView) -> DataFrame:
-    """The 37-column compliance summary of every scoped device."""
+def summary_rows(view: FleetView) -> DataFrame:
+    """The summary columns plus ``has_gap`` (an undeployed security gap)."""
     f, p = view.fleet, view.policy
     t = F.lit(p.as_of).cast("timestamp_ntz")
 
     base = f.devices.join(view.scope, "device_id", "left_semi")
-    health = view.health
     installs = hotfix.last_install(
         f.hotfixes.join(view.scope, "device_id", "left_semi"), f.updates, p.as_of, p.month_index
     )
-    upd = counts.update_counts(
-        view.current_status,
-        view.scope,
-        f.updates,
-        view.device_collections,
-        f.deployments,
-        f.deployment_updates,
-        view.excluded_ids,
-        view.product_excluded_updates,
-    )
+    facts = device_update_facts(view)
     dep = counts.deployment_counts(f.deployment_status, f.deployments, view.scope, view.excluded_ids)
-    picks = rollups.rollup_picks(view.current_status, view.scope, view.rollups)
     names = collections.update_collection_list(view.memberships)
 
     rows = (
-        base.join(health, "device_id", "left")
+        base.join(view.health, "device_id", "left")
         .join(installs, "device_id", "left")
-        .join(upd, "device_id", "left")
+        .join(facts, "device_id", "left")
         .join(dep, "device_id", "left")
-        .join(picks, "device_id", "left")
         .join(names, "device_id", "left")
     )
     cur, last = rollups.flag_columns(F.col("current_pick"), F.col("last_pick"))
+    has_counted = F.col("n_counted") > 0
+
+    def counted(name: str) -> Column:
+        return F.when(has_counted, F.col(name)).alias(name)
+
     online, logon, boot, install = (
         F.col("last_online"),
         F.col("last_logon"),
         F.col("last_boot"),
         F.col("last_install"),
     )
-    out = rows.select(
+    return rows.select(
         "device_name",
         "device_id",
         F.lit(1).alias("counter"),
@@ -140,12 +134,19 @@ def device_summary(view: FleetView) -> DataFrame:
         F.col("compliant").alias("deployments_compliant"),
         F.col("total").alias("deployments_total"),
         F.col("noncompliant").alias("deployments_noncompliant"),
-        "missing_all",
-        "missing_approved",
-        "approved_all",
-        F.coalesce(F.col("missing_approved_errors"), F.lit(0)).alias("missing_approved_errors"),
+        counted("missing_all"),
+        counted("missing_approved"),
+        counted("approved_all"),
+        F.coalesce(F.when(has_counted, F.col("missing_approved_errors")), F.lit(0)).alias(
+            "missing_approved_errors"
+        ),
         last.alias("last_rollup_status"),
         cur.alias("current_rollup_status"),
         F.col("collections").alias("update_collections"),
+        F.coalesce(F.col("has_gap"), F.lit(False)).alias("has_gap"),
     )
-    return out.select(*SUMMARY_COLUMNS)
+
+
+def device_summary(view: FleetView) -> DataFrame:
+    """The 37-column compliance summary of every scoped device."""
+    return summary_rows(view).select(*SUMMARY_COLUMNS)

@@ -28,6 +28,7 @@ from fleetlens.operators import (
     devices,
     errors,
     exclusions,
+    facts,
     gaps,
     hotfix,
     lists,
@@ -115,8 +116,7 @@ def snapshot_device_summary(spark: SparkSession, root: str, policy: Policy | Non
 
 @report
 def fleet_dashboard(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
-    v = view(spark, root, policy)
-    return dashboard.fleet_dashboard(gaps.with_gap_flag(v, summary.device_summary(v)))
+    return dashboard.fleet_dashboard(summary.summary_rows(view(spark, root, policy)))
 
 
 def _summary_kpi(spark, root, policy, name) -> DataFrame:
@@ -132,10 +132,8 @@ def kpi_overall(spark: SparkSession, root: str, policy: Policy | None = None) ->
 @report
 def kpi_install_errors(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     v = view(spark, root, policy)
-    f = v.fleet
-    per_device = counts.update_counts(
-        v.current_status, v.scope, f.updates, v.device_collections, f.deployments,
-        f.deployment_updates, v.excluded_ids, v.product_excluded_updates,
+    per_device = facts.device_update_facts(v).select(
+        "device_id", F.when(F.col("n_counted") > 0, F.col("missing_approved_errors")).alias("missing_approved_errors")
     )
     rows = v.scope.join(per_device, "device_id", "left")
     return dashboard.kpi_rows(rows, {"install_errors": dashboard.no_install_errors()})
@@ -143,7 +141,7 @@ def kpi_install_errors(spark: SparkSession, root: str, policy: Policy | None = N
 
 def _rollup_kpi(spark, root, policy, name) -> DataFrame:
     v = view(spark, root, policy)
-    flags = rollups.rollup_flags(v.current_status, v.scope, v.rollups)
+    flags = rollups.rollup_flags(v.scope, facts.device_update_facts(v))
     return dashboard.kpi_rows(flags, {name: dashboard.summary_indicators()[name]})
 
 
@@ -283,11 +281,10 @@ def approved_updates(spark: SparkSession, root: str, policy: Policy | None = Non
 
 @report
 def update_counts(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
-    v = view(spark, root, policy)
-    f = v.fleet
-    return counts.update_counts(
-        v.current_status, v.scope, f.updates, v.device_collections, f.deployments,
-        f.deployment_updates, v.excluded_ids, v.product_excluded_updates,
+    return (
+        facts.device_update_facts(view(spark, root, policy))
+        .where(F.col("n_counted") > 0)
+        .select("device_id", "approved_all", "missing_approved", "missing_all", "missing_approved_errors")
     )
 
 
@@ -312,7 +309,7 @@ def latest_rollup_status(spark: SparkSession, root: str, policy: Policy | None =
 @report
 def rollup_flags(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     v = view(spark, root, policy)
-    return rollups.rollup_flags(v.current_status, v.scope, v.rollups)
+    return rollups.rollup_flags(v.scope, facts.device_update_facts(v))
 
 
 @report
