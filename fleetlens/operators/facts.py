@@ -3,10 +3,12 @@
 The summary needs three things from a device's update states: the update
 counts, the newest-titled rollup of each cycle and whether a security update
 is missing without any deployment reaching the device. Each is a conditional
-aggregate over the same rows, so they are computed together: the current
-state (already hash-partitioned on ``device_id``) is joined to one broadcast
-lookup of per-update attributes, annotated with deployment reach, and
-aggregated once per device. The fact table is read and shuffled once for all
+aggregate over the same rows, so they are computed together. The current
+state meets two tables: one broadcast lookup per update (its attributes and
+the collections its deployments reach) and one device-grain table (the
+device's collections, restricted to scoped devices by an inner join, so the
+scope costs no join of its own). The rows are then aggregated once per
+device, partially before the shuffle. The fact table is read once for all
 three.
 """
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators.context import FleetView
 from fleetlens.operators.counts import failing
 from fleetlens.operators.detail import security_classes
-from fleetlens.operators.reach import APPROVED, DEPLOYED
+from fleetlens.operators.reach import APPROVED, DEPLOYED, reach_flags
 from fleetlens.operators.sizing import broadcast_if_small
 from fleetlens.policy import COUNTED_ITEM_TYPES, STATUS_MISSING
 
@@ -84,11 +86,17 @@ def device_update_facts(view: FleetView, scoped: bool = True) -> DataFrame:
     status of each cycle's newest-titled rollup (NULL when none); and
     ``has_gap``.
     """
-    rows = view.current_status.select("device_id", "update_id", "status", "error_code")
+    kinds = (APPROVED, DEPLOYED)
+    lookup = update_attributes(view).join(view.update_reach(*kinds), "update_id", "left")
+    collections = view.memberships
     if scoped:
-        rows = rows.join(view.scope, "device_id", "left_semi")
-    rows = rows.join(broadcast_if_small(update_attributes(view)), "update_id")
-    rows = view.with_reach(rows, APPROVED, DEPLOYED)
+        collections = collections.where(F.col("in_scope"))
+    rows = (
+        view.current_status.select("device_id", "update_id", "status", "error_code")
+        .join(broadcast_if_small(lookup), "update_id")
+        .join(collections.select("device_id", "_dev_collections"), "device_id", "inner" if scoped else "left")
+    )
+    rows = reach_flags(rows, kinds)
     counted, approved = F.col("counted"), F.col(APPROVED)
     missing = F.coalesce(F.col("status") == STATUS_MISSING, F.lit(False))
     return (

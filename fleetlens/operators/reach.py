@@ -92,6 +92,15 @@ def with_reach(
     joined = rows.join(broadcast_if_small(reach), "update_id", "left").join(
         dev_collections, "device_id", "left"
     )
+    return reach_flags(joined, kinds)
+
+
+def reach_flags(joined: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Turn joined reach arrays into the per-kind columns of :func:`with_reach`.
+
+    ``joined`` carries the update's ``_r_<kind>`` arrays and the device's
+    ``_dev_collections``; both are dropped from the result.
+    """
     mine = F.col("_dev_collections")
     out = joined
     for kind in kinds:

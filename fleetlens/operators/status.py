@@ -2,16 +2,19 @@
 
 The update state feed carries repeated rows and superseded older states; the
 client health feed can hold an older second report. Both are collapsed to the
-newest record per key with a hash aggregate over a struct whose field order
-encodes the tie-breaks (NULL sorts lowest in a struct comparison), so no sort
-of the whole table is needed.
+newest record per key with ``max`` over a struct whose field order encodes the
+tie-breaks (NULL sorts lowest in a struct comparison). Spark runs it as a
+sort-based aggregate (a struct buffer is not fixed-width), which sorts within
+partitions and spills as needed; no global sort or window is involved.
 
-The update state is hash-partitioned on ``device_id`` before the collapse.
-Its key (device, update) is never skewed, while ``update_id`` alone is: the
-current month's main rollup holds a large share of all rows. Partitioning on
-the device also lets later joins with device-grain tables (scope, devices,
-collection membership) reuse this partitioning instead of shuffling the
-largest table a second time.
+The collapse is a plain aggregate on (device, update), so Spark combines
+copies inside each map task before anything is shuffled: a group of copies
+that holds a large share of the feed leaves every task as one row. The
+shuffle then moves at most one row per key and task. ``update_id`` alone is
+never a grouping key of the raw feed, since the current month's main rollup
+holds a large share of all rows; later device-grain steps shuffle the
+collapsed state on ``device_id``, whose rows per key are bounded by the
+update catalog.
 """
 
 from __future__ import annotations
@@ -40,8 +43,7 @@ def current_update_status(update_status: DataFrame) -> DataFrame:
     """
     newest = F.max(F.struct("status_time", "status", "error_code", "enforcement_time"))
     return (
-        update_status.repartition("device_id")
-        .groupBy("device_id", "update_id")
+        update_status.groupBy("device_id", "update_id")
         .agg(newest.alias("s"))
         .select(
             "device_id",
