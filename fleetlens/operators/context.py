@@ -48,6 +48,10 @@ class FleetView:
     def health(self) -> DataFrame:
         return status.current_device_health(self.fleet.device_health)
 
+    def health_of(self, *fields: str) -> DataFrame:
+        """The newest health report per device, carrying only ``fields``."""
+        return status.current_device_health(self.fleet.device_health, fields)
+
     @cached_property
     def excluded_ids(self) -> DataFrame:
         f = self.fleet

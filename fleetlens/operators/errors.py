@@ -67,7 +67,7 @@ def install_errors(
 
 def scan_errors(view: FleetView, code: int | None = None) -> DataFrame:
     """Devices whose last scan failed, or ended with ``code`` (0 included)."""
-    rows = view.health.select("device_id", F.col("scan_error").alias("error_code"))
+    rows = view.health_of("scan_error").select("device_id", F.col("scan_error").alias("error_code"))
     if code is None:
         rows = rows.where(failing(F.col("error_code")))
     else:

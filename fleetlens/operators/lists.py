@@ -108,7 +108,7 @@ def devices_by_online_bucket(view: FleetView, bucket_name: str = "C") -> DataFra
     rows = (
         view.fleet.devices.join(view.scope, "device_id", "left_semi")
         .select("device_id", "device_name")
-        .join(view.health.select("device_id", "last_online"), "device_id", "left")
+        .join(view.health_of("last_online").select("device_id", "last_online"), "device_id", "left")
     )
     return _by_event_bucket(view, rows, "last_online", "months_since_online", bucket_name)
 
@@ -118,7 +118,7 @@ def devices_pending_reboot(view: FleetView) -> DataFrame:
     return (
         view.fleet.devices.join(view.scope, "device_id", "left_semi")
         .select("device_id", "device_name")
-        .join(view.health.select("device_id", "pending_reboot"), "device_id")
+        .join(view.health_of("pending_reboot").select("device_id", "pending_reboot"), "device_id")
         .where(F.col("pending_reboot") >= 1)
     )
 

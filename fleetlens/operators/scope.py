@@ -101,13 +101,15 @@ def search_collections(collections: DataFrame, pattern: str = "All%") -> DataFra
 def active_devices(devices: DataFrame) -> DataFrame:
     """Managed clients that are neither decommissioned nor obsolete.
 
-    A NULL in any of the three flags leaves the device out.
+    A NULL in any of the three flags leaves the device out: each flag is
+    compared with a literal, which is NULL for a NULL flag, and ``where``
+    drops rows whose condition is NULL. Plain comparisons reach the Parquet
+    scan as pushed filters.
     """
     return devices.where(
-        F.coalesce(
-            F.col("is_client") & ~F.col("is_decommissioned") & ~F.col("is_obsolete"),
-            F.lit(False),
-        )
+        (F.col("is_client") == F.lit(True))
+        & (F.col("is_decommissioned") == F.lit(False))
+        & (F.col("is_obsolete") == F.lit(False))
     )
 
 

@@ -56,11 +56,16 @@ def current_update_status(update_status: DataFrame) -> DataFrame:
     )
 
 
-def current_device_health(device_health: DataFrame) -> DataFrame:
-    """The newest health report of each device that has one."""
-    newest = F.max(F.struct("reported_at", *HEALTH_FIELDS))
+def current_device_health(device_health: DataFrame, fields: tuple[str, ...] = HEALTH_FIELDS) -> DataFrame:
+    """The newest health report of each device that has one.
+
+    ``fields`` names the report columns to carry; a report that reads two of
+    them passes just those, so the scan reads only them (columns packed into
+    the aggregate's struct cannot be pruned afterwards).
+    """
+    newest = F.max(F.struct("reported_at", *fields))
     return (
         device_health.groupBy("device_id")
         .agg(newest.alias("h"))
-        .select("device_id", "h.reported_at", *[f"h.{c}" for c in HEALTH_FIELDS])
+        .select("device_id", "h.reported_at", *[f"h.{c}" for c in fields])
     )

@@ -155,20 +155,20 @@ def kpi_current_rollup(spark: SparkSession, root: str, policy: Policy | None = N
     return _rollup_kpi(spark, root, policy, "current_rollup")
 
 
-def _health_kpi(spark, root, policy, name) -> DataFrame:
+def _health_kpi(spark, root, policy, name, field) -> DataFrame:
     v = view(spark, root, policy)
-    rows = v.scope.join(v.health, "device_id", "left")
+    rows = v.scope.join(v.health_of(field), "device_id", "left")
     return dashboard.kpi_rows(rows, {name: dashboard.summary_indicators()[name]})
 
 
 @report
 def kpi_pending_reboot(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
-    return _health_kpi(spark, root, policy, "pending_reboot")
+    return _health_kpi(spark, root, policy, "pending_reboot", "pending_reboot")
 
 
 @report
 def kpi_scan_errors(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
-    return _health_kpi(spark, root, policy, "scan_errors")
+    return _health_kpi(spark, root, policy, "scan_errors", "scan_error")
 
 
 @report
