@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from fleetlens.operators.context import FleetView
 from fleetlens.operators.detail import update_labels
 from fleetlens.operators.reach import TARGETED
-from fleetlens.operators.sizing import broadcast_if_small
 from fleetlens.policy import STATUS_INSTALLED, STATUS_MISSING
 
 COMPARE_COLUMNS = (
@@ -69,9 +68,8 @@ def compare_devices(
     if only_required:
         rows = rows.where(F.col("status") == STATUS_MISSING)
     titles = f.updates.select("update_id", "title")
-    labels = update_labels(f.update_categories).select("update_id")
-    rows = rows.join(broadcast_if_small(titles), "update_id").join(broadcast_if_small(labels), "update_id")
-    rows = view.with_reach(rows, TARGETED)
+    lookup = titles.join(update_labels(f.update_categories).select("update_id"), "update_id")
+    rows = view.with_update_lookup(rows, lookup, TARGETED)
     return rows.join(chosen, "device_id").select(
         "device_id",
         "device_name",

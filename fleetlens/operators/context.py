@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators import exclusions, reach, rollups, scope, status
+from fleetlens.operators.sizing import broadcast_if_small
 from fleetlens.policy import Policy
 from fleetlens.sources.inventory import Fleet
 
@@ -87,3 +88,19 @@ class FleetView:
 
     def with_reach(self, rows: DataFrame, *kinds: str) -> DataFrame:
         return reach.with_reach(rows, self.update_reach(*kinds), self.device_collections, kinds=kinds)
+
+    def with_update_lookup(self, rows: DataFrame, lookup: DataFrame, *kinds: str) -> DataFrame:
+        """Inner-join catalog-grain ``lookup`` and add the reach columns of ``kinds``.
+
+        The lookup (keyed by ``update_id``, derived from the catalog tables)
+        is joined with the update's reach arrays at catalog grain, so each
+        state row probes one broadcast table instead of one per lookup; then
+        the device's collections are joined on ``device_id``.
+        """
+        if not kinds:
+            return rows.join(broadcast_if_small(lookup), "update_id")
+        combined = lookup.join(self.update_reach(*kinds), "update_id", "left")
+        joined = rows.join(broadcast_if_small(combined), "update_id").join(
+            self.device_collections, "device_id", "left"
+        )
+        return reach.reach_flags(joined, kinds)

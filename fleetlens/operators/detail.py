@@ -63,12 +63,6 @@ def error_text(error_catalog: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def known_update_rows(view: FleetView, *update_columns: str) -> DataFrame:
-    """Current state rows whose update is in the catalog, with update columns."""
-    updates = view.fleet.updates.select("update_id", *update_columns)
-    return view.current_status.join(broadcast_if_small(updates), "update_id")
-
-
 DETAIL_COLUMNS = (
     "device_id",
     "update_id",
@@ -96,9 +90,9 @@ def device_update_detail(view: FleetView) -> DataFrame:
     not apply.
     """
     f = view.fleet
-    rows = known_update_rows(view, "title", "bulletin_id", "article_id", "date_posted", "info_url")
-    rows = rows.join(broadcast_if_small(update_labels(f.update_categories)), "update_id")
-    rows = view.with_reach(rows, TARGETED, DEADLINE)
+    updates = f.updates.select("update_id", "title", "bulletin_id", "article_id", "date_posted", "info_url")
+    lookup = updates.join(update_labels(f.update_categories), "update_id")
+    rows = view.with_update_lookup(view.current_status, lookup, TARGETED, DEADLINE)
     text = error_text(f.error_catalog, "error_description")
     rows = rows.join(broadcast_if_small(text), "error_code", "left")
     return rows.select(
@@ -113,8 +107,11 @@ def device_update_detail(view: FleetView) -> DataFrame:
     )
 
 
-def _missing(view: FleetView, *update_columns: str) -> DataFrame:
-    return known_update_rows(view, *update_columns).where(F.col("status") == STATUS_MISSING)
+def _missing(view: FleetView, *update_columns: str, kinds: tuple[str, ...] = ()) -> DataFrame:
+    """Missing current states of catalogued updates, with update columns and reach."""
+    missing = view.current_status.where(F.col("status") == STATUS_MISSING)
+    lookup = view.fleet.updates.select("update_id", *update_columns)
+    return view.with_update_lookup(missing, lookup, *kinds)
 
 
 def missing_updates(view: FleetView) -> DataFrame:
@@ -124,7 +121,7 @@ def missing_updates(view: FleetView) -> DataFrame:
 
 def missing_deployed(view: FleetView) -> DataFrame:
     """Missing updates that some update deployment targets at the device."""
-    rows = view.with_reach(_missing(view, "title"), TARGETED)
+    rows = _missing(view, "title", kinds=(TARGETED,))
     return rows.where(F.col(TARGETED)).select("device_id", "update_id", "title")
 
 
@@ -133,7 +130,7 @@ def missing_not_deployed(view: FleetView) -> DataFrame:
 
     The deadline column is always NULL: nothing schedules these updates.
     """
-    rows = view.with_reach(_missing(view, "title"), TARGETED)
+    rows = _missing(view, "title", kinds=(TARGETED,))
     return rows.where(~F.col(TARGETED)).select(
         "device_id", "update_id", "title", F.lit(None).cast("timestamp_ntz").alias("deadline")
     )
@@ -152,12 +149,11 @@ def missing_with_errors(view: FleetView) -> DataFrame:
 
 def missing_security(view: FleetView) -> DataFrame:
     """Missing updates classified as security or critical, one row per pair."""
-    security = security_classes(view.fleet.update_categories).select("update_id").distinct()
-    return (
-        _missing(view, "title")
-        .join(broadcast_if_small(security), "update_id", "left_semi")
-        .select("device_id", "update_id", "title")
-    )
+    f = view.fleet
+    security = security_classes(f.update_categories).select("update_id").distinct()
+    lookup = f.updates.select("update_id", "title").join(security, "update_id", "left_semi")
+    missing = view.current_status.where(F.col("status") == STATUS_MISSING)
+    return view.with_update_lookup(missing, lookup).select("device_id", "update_id", "title")
 
 
 def earliest_deadlines(view: FleetView) -> DataFrame:

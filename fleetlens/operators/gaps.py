@@ -30,9 +30,14 @@ GAP_COLUMNS = (
 )
 
 
-def _undeployed_missing(view: FleetView, rows: DataFrame) -> DataFrame:
-    missing = rows.where(F.col("status") == STATUS_MISSING).join(view.scope, "device_id", "left_semi")
-    return view.with_reach(missing, DEPLOYED).where(~F.col(DEPLOYED))
+def _undeployed_missing(view: FleetView, lookup: DataFrame) -> DataFrame:
+    """Missing states of scoped devices for updates in ``lookup`` that no deployment reaches."""
+    missing = (
+        view.current_status.select("device_id", "update_id", "status")
+        .where(F.col("status") == STATUS_MISSING)
+        .join(view.scope, "device_id", "left_semi")
+    )
+    return view.with_update_lookup(missing, lookup, DEPLOYED).where(~F.col(DEPLOYED))
 
 
 def undeployed_gaps(view: FleetView, include_superseded: bool = True) -> DataFrame:
@@ -42,11 +47,8 @@ def undeployed_gaps(view: FleetView, include_superseded: bool = True) -> DataFra
     if not include_superseded:
         updates = updates.where(~F.coalesce(F.col("is_superseded"), F.lit(False)))
     security = security_classes(f.update_categories).join(updates, "update_id")
-    rows = view.current_status.select("device_id", "update_id", "status").join(
-        broadcast_if_small(security), "update_id"
-    )
     devices = f.devices.select("device_id", "netbios_name")
-    return _undeployed_missing(view, rows).join(devices, "device_id").select(*GAP_COLUMNS)
+    return _undeployed_missing(view, security).join(devices, "device_id").select(*GAP_COLUMNS)
 
 
 def gap_impact(view: FleetView) -> DataFrame:
