@@ -7,7 +7,7 @@ deployments may install.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.exclusions import update_deployments
@@ -26,17 +26,21 @@ def update_collection_pairs(memberships: DataFrame, deployments: DataFrame) -> D
     )
 
 
+def name_list(names: Column) -> Column:
+    """An array of collection names as one string: sorted by code point and
+    joined with '; '; NULL when the array is empty or NULL."""
+    return F.when(F.size(names) > 0, F.array_join(F.sort_array(names), "; "))
+
+
 def update_collection_list(device_memberships: DataFrame) -> DataFrame:
     """Per scoped device: its update collections' names as one sorted string.
 
     Takes the per-device aggregate of
-    :func:`fleetlens.operators.scope.device_memberships`. Names are trimmed,
-    de-duplicated, sorted by code point and joined with '; '; NULL when the
-    device has none.
+    :func:`fleetlens.operators.scope.device_memberships`, whose names are
+    trimmed and de-duplicated.
     """
-    names = F.col("update_collection_names")
-    joined = F.when(F.size(names) > 0, F.array_join(F.sort_array(names), "; "))
-    return device_memberships.where(F.col("in_scope")).select("device_id", joined.alias("collections"))
+    names = name_list(F.col("update_collection_names"))
+    return device_memberships.where(F.col("in_scope")).select("device_id", names.alias("collections"))
 
 
 def device_update_collections(

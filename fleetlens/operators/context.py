@@ -38,8 +38,14 @@ class FleetView:
 
     @cached_property
     def scope(self) -> DataFrame:
-        """Distinct devices that are members of a selected collection."""
-        return self.memberships.where(F.col("in_scope")).select("device_id")
+        """Distinct devices that are members of a selected collection.
+
+        Filtered on ``collection_id`` at the scan and de-duplicated, so only
+        the selected collections' membership rows are shuffled. Every report
+        part that narrows to the scope plans this same subtree, and Spark
+        reuses its exchange rather than computing it once per part.
+        """
+        return scope.scope_devices(self.fleet.memberships, self.policy.collection_ids)
 
     @cached_property
     def current_status(self) -> DataFrame:

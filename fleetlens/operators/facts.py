@@ -5,11 +5,14 @@ counts, the newest-titled rollup of each cycle and whether a security update
 is missing without any deployment reaching the device. Each is a conditional
 aggregate over the same rows, so they are computed together. The current
 state meets two tables: one broadcast lookup per update (its attributes and
-the collections its deployments reach) and one device-grain table (the
-device's collections, restricted to scoped devices by an inner join, so the
-scope costs no join of its own). The rows are then aggregated once per
-device, partially before the shuffle. The fact table is read once for all
-three.
+the collections its deployments reach) and the per-device membership
+aggregate (the device's collections and update-collection names). For the
+scoped facts the state rows are left-joined onto the scoped devices'
+membership rows, so the scope costs no join of its own, every scoped device
+gets a row, and the membership aggregate is read once for the collections,
+the names and the scope of the facts. The rows are then aggregated per
+device on the partitioning of that join, with no further shuffle. The fact
+table is read once for all three.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ FACT_COLUMNS = (
     "current_pick",
     "last_pick",
     "has_gap",
+    "update_collection_names",
 )
 
 
@@ -78,24 +82,29 @@ def _newest_rollup(cond: Column) -> Column:
 
 
 def device_update_facts(view: FleetView, scoped: bool = True) -> DataFrame:
-    """One row per device with current update states (scoped devices by default).
+    """Per-device facts from current update state.
+
+    Scoped (the default): one row per device in scope, devices without
+    update states included (zero counts, NULL picks, no gap). Unscoped: one
+    row per device with update states.
 
     Columns: ``device_id``; ``n_counted`` and the four update counts over
     counted rows (``approved_all, missing_approved, missing_all,
     missing_approved_errors``); ``current_pick`` and ``last_pick``, the
-    status of each cycle's newest-titled rollup (NULL when none); and
-    ``has_gap``.
+    status of each cycle's newest-titled rollup (NULL when none);
+    ``has_gap``; and ``update_collection_names``, the trimmed names of the
+    device's collections that carry an update deployment.
     """
     kinds = (APPROVED, DEPLOYED)
     lookup = update_attributes(view).join(view.update_reach(*kinds), "update_id", "left")
-    collections = view.memberships
-    if scoped:
-        collections = collections.where(F.col("in_scope"))
-    rows = (
-        view.current_status.select("device_id", "update_id", "status", "error_code")
-        .join(broadcast_if_small(lookup), "update_id")
-        .join(collections.select("device_id", "_dev_collections"), "device_id", "inner" if scoped else "left")
+    states = view.current_status.select("device_id", "update_id", "status", "error_code").join(
+        broadcast_if_small(lookup), "update_id"
     )
+    members = view.memberships.select("device_id", "in_scope", "_dev_collections", "update_collection_names")
+    if scoped:
+        rows = members.where(F.col("in_scope")).drop("in_scope").join(states, "device_id", "left")
+    else:
+        rows = states.join(members.drop("in_scope"), "device_id", "left")
     rows = reach_flags(rows, kinds)
     counted, approved = F.col("counted"), F.col(APPROVED)
     missing = F.coalesce(F.col("status") == STATUS_MISSING, F.lit(False))
@@ -112,6 +121,7 @@ def device_update_facts(view: FleetView, scoped: bool = True) -> DataFrame:
             _newest_rollup(F.col("is_current")).alias("c"),
             _newest_rollup(~F.col("is_current")).alias("l"),
             F.bool_or(missing & F.col("gap_candidate") & ~F.col(DEPLOYED)).alias("has_gap"),
+            F.any_value("update_collection_names").alias("update_collection_names"),
         )
         .select(
             "device_id",
@@ -123,5 +133,6 @@ def device_update_facts(view: FleetView, scoped: bool = True) -> DataFrame:
             F.col("c.status").alias("current_pick"),
             F.col("l.status").alias("last_pick"),
             F.coalesce(F.col("has_gap"), F.lit(False)).alias("has_gap"),
+            "update_collection_names",
         )
     )

@@ -82,14 +82,12 @@ def summary_rows(view: FleetView) -> DataFrame:
     )
     facts = device_update_facts(view)
     dep = counts.deployment_counts(f.deployment_status, f.deployments, view.scope, view.excluded_ids)
-    names = collections.update_collection_list(view.memberships)
 
     rows = (
         base.join(view.health, "device_id", "left")
         .join(installs, "device_id", "left")
         .join(facts, "device_id", "left")
         .join(dep, "device_id", "left")
-        .join(names, "device_id", "left")
     )
     cur, last = rollups.flag_columns(F.col("current_pick"), F.col("last_pick"))
     has_counted = F.col("n_counted") > 0
@@ -142,7 +140,7 @@ def summary_rows(view: FleetView) -> DataFrame:
         ),
         last.alias("last_rollup_status"),
         cur.alias("current_rollup_status"),
-        F.col("collections").alias("update_collections"),
+        collections.name_list(F.col("update_collection_names")).alias("update_collections"),
         F.coalesce(F.col("has_gap"), F.lit(False)).alias("has_gap"),
     )
 
