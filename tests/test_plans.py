@@ -78,3 +78,26 @@ def test_error_report_prunes_unused_columns(spark, root_small, full_scan_text):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "device_health.parquet" in line)
     schema = re.search(r"ReadSchema: struct<([^>]*)>", scan).group(1)
     assert "signature_version" not in schema and "os_build" not in schema
+
+
+@pytest.fixture
+def static_reuse(spark):
+    """Plan without adaptive execution, so shared exchanges show up as reused."""
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_summary_reads_memberships_for_scope_and_sets_only(spark, root_small, full_scan_text, static_reuse):
+    plan = plan_text(reports.device_compliance_summary(spark, root_small))
+    scans = [
+        line
+        for line in plan.splitlines()
+        if "FileScan parquet" in line and "memberships.parquet" in line
+    ]
+    assert len(scans) == 2, "one scope scan, reused by every part, and one membership aggregate"
+    pushed = [re.search(r"PushedFilters: \[([^\]]*)\]", line).group(1) for line in scans]
+    assert any("EqualTo(collection_id" in p or "In(collection_id" in p for p in pushed)
+    assert "ReusedExchange" in plan
