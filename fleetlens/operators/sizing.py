@@ -7,14 +7,20 @@ deployments, deployment contents and the error catalog. Their size does not
 grow with the device count, but that is a property of the data, so it is
 measured rather than assumed:
 
-* :func:`measure_catalog` counts the catalog tables' rows in one job (Parquet
-  answers the counts from file footers) and :func:`catalog_sized` makes that
-  verdict the broadcast decision for every lookup built inside the block;
+* :func:`measure_catalog` measures the catalog tables' rows and bytes in one
+  job and :func:`catalog_sized` makes that verdict the broadcast decision for
+  every lookup built inside the block;
 * outside such a block, :func:`broadcast_if_small` measures the lookup
-  itself with a bounded count that stops after ``max_rows + 1`` rows.
-
-Above the bound no hint is given and Spark plans an ordinary shuffled join,
-with adaptive execution splitting skewed partitions.
+  itself, reading at most ``max_rows + 1`` rows.
+
+Both a row and a byte bound apply: a few wide rows (long titles, error
+texts) can be as large as many narrow ones. The byte figure is the data's
+own size (string and binary lengths, eight bytes for any other value), not
+its compressed size on disk. Each lookup carries only some columns of one
+or more catalog tables, so measuring whole tables over-counts; that errs
+towards not broadcasting. Above either bound no hint is given and Spark
+plans an ordinary shuffled join, with adaptive execution splitting skewed
+partitions.
 """
 
 from __future__ import annotations
@@ -24,12 +30,14 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-# Rows a lookup (or each catalog table behind the lookups) may have and still
-# be copied to every executor.
+# Rows and bytes a lookup (or each catalog table behind the lookups) may have
+# and still be copied to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 CATALOG_TABLES = (
     "updates",
@@ -43,11 +51,50 @@ CATALOG_TABLES = (
 _catalog_small: ContextVar[bool | None] = ContextVar("catalog_small", default=None)
 
 
-def measure_catalog(tables: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether every catalog table has at most ``max_rows`` rows (one job)."""
-    tallies = [tables[name].select(F.lit(name).alias("t")) for name in CATALOG_TABLES]
-    counts = reduce(DataFrame.unionByName, tallies).groupBy("t").count().collect()
-    return all(row["count"] <= max_rows for row in counts)
+def _value_bytes(column: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(column), F.lit(0))
+    if isinstance(data_type, ArrayType):
+        n = F.greatest(F.coalesce(F.size(column), F.lit(0)), F.lit(0))
+        if isinstance(data_type.elementType, StringType):
+            return n * 8 + F.coalesce(F.octet_length(F.array_join(column, "")), F.lit(0))
+        width = len(data_type.elementType.fields) if isinstance(data_type.elementType, StructType) else 1
+        return n * (8 * width)
+    if isinstance(data_type, StructType):
+        return F.lit(8 * len(data_type.fields))
+    return F.lit(8)
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """Approximate in-memory size of one row of ``df``: string and binary
+    lengths in bytes, array elements each counted, eight bytes for every
+    other value."""
+    sizes = [_value_bytes(F.col(f.name), f.dataType) for f in df.schema.fields]
+    return reduce(lambda a, b: a + b, sizes, F.lit(0)).cast("long")
+
+
+def _measured(df: DataFrame, label: str) -> DataFrame:
+    return df.select(F.lit(label).alias("t"), row_bytes(df).alias("b"))
+
+
+def _within(rows: int, size: int | None, max_rows: int, max_bytes: int) -> bool:
+    return rows <= max_rows and (size or 0) <= max_bytes
+
+
+def measure_catalog(
+    tables: dict[str, DataFrame],
+    max_rows: int = BROADCAST_MAX_ROWS,
+    max_bytes: int = BROADCAST_MAX_BYTES,
+) -> bool:
+    """Whether every catalog table is within both bounds (one job)."""
+    tallies = [_measured(tables[name], name) for name in CATALOG_TABLES]
+    totals = (
+        reduce(DataFrame.unionByName, tallies)
+        .groupBy("t")
+        .agg(F.count("*").alias("n"), F.sum("b").alias("b"))
+        .collect()
+    )
+    return all(_within(row["n"], row["b"], max_rows, max_bytes) for row in totals)
 
 
 @contextmanager
@@ -60,12 +107,16 @@ def catalog_sized(small: bool) -> Iterator[None]:
         _catalog_small.reset(token)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
     """``broadcast(df)`` when the lookup is known or measured to be small, else ``df``.
 
     ``df`` must be derived from the catalog tables only.
     """
     known = _catalog_small.get()
     if known is None:
-        known = df.limit(max_rows + 1).count() <= max_rows
+        head = _measured(df.limit(max_rows + 1), "lookup")
+        total = head.agg(F.count("*").alias("n"), F.sum("b").alias("b")).first()
+        known = _within(total["n"], total["b"], max_rows, max_bytes)
     return F.broadcast(df) if known else df
