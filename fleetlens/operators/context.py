@@ -86,6 +86,11 @@ class FleetView:
     def device_collections(self) -> DataFrame:
         return self.memberships.select("device_id", "_dev_collections")
 
+    @cached_property
+    def scoped_collections(self) -> DataFrame:
+        """The collection sets of scoped devices only; every scoped device has one."""
+        return self.memberships.where(F.col("in_scope")).select("device_id", "_dev_collections")
+
     def update_reach(self, *kinds: str) -> DataFrame:
         excluded = self.excluded_ids if reach.APPROVED in kinds else None
         return reach.update_reach(
@@ -95,18 +100,25 @@ class FleetView:
     def with_reach(self, rows: DataFrame, *kinds: str) -> DataFrame:
         return reach.with_reach(rows, self.update_reach(*kinds), self.device_collections, kinds=kinds)
 
-    def with_update_lookup(self, rows: DataFrame, lookup: DataFrame, *kinds: str) -> DataFrame:
+    def with_update_lookup(
+        self, rows: DataFrame, lookup: DataFrame, *kinds: str, scoped: bool = False
+    ) -> DataFrame:
         """Inner-join catalog-grain ``lookup`` and add the reach columns of ``kinds``.
 
         The lookup (keyed by ``update_id``, derived from the catalog tables)
         is joined with the update's reach arrays at catalog grain, so each
         state row probes one broadcast table instead of one per lookup; then
-        the device's collections are joined on ``device_id``.
+        the device's collections are joined on ``device_id``. With
+        ``scoped``, rows of devices outside the scope are dropped by that
+        same join: it is an inner join with the in-scope rows of the
+        membership aggregate, so the scope costs no join or scan of its own.
         """
         if not kinds:
-            return rows.join(broadcast_if_small(lookup), "update_id")
+            joined = rows.join(broadcast_if_small(lookup), "update_id")
+            return joined.join(self.scope, "device_id", "left_semi") if scoped else joined
         combined = lookup.join(self.update_reach(*kinds), "update_id", "left")
+        devices = self.scoped_collections if scoped else self.device_collections
         joined = rows.join(broadcast_if_small(combined), "update_id").join(
-            self.device_collections, "device_id", "left"
+            devices, "device_id", "inner" if scoped else "left"
         )
         return reach.reach_flags(joined, kinds)

@@ -24,10 +24,10 @@ def update_deployment_coverage(view: FleetView) -> DataFrame:
     """Per update: scoped devices reporting, installed, missing, and missing but targeted."""
     f = view.fleet
     titles = f.updates.select("update_id", "title")
-    rows = view.current_status.join(view.scope, "device_id", "left_semi")
     # Update ids are unique in the catalog, so this inner join keeps only
-    # catalogued updates without repeating a row.
-    rows = view.with_update_lookup(rows, titles.select("update_id"), TARGETED)
+    # catalogued updates without repeating a row; the scope is applied by
+    # the join with the devices' collection sets.
+    rows = view.with_update_lookup(view.current_status, titles.select("update_id"), TARGETED, scoped=True)
     missing = F.col("status") == STATUS_MISSING
     per_update = rows.groupBy("update_id").agg(
         F.count("*").alias("reporting"),

@@ -32,12 +32,10 @@ GAP_COLUMNS = (
 
 def _undeployed_missing(view: FleetView, lookup: DataFrame) -> DataFrame:
     """Missing states of scoped devices for updates in ``lookup`` that no deployment reaches."""
-    missing = (
-        view.current_status.select("device_id", "update_id", "status")
-        .where(F.col("status") == STATUS_MISSING)
-        .join(view.scope, "device_id", "left_semi")
+    missing = view.current_status.select("device_id", "update_id", "status").where(
+        F.col("status") == STATUS_MISSING
     )
-    return view.with_update_lookup(missing, lookup, DEPLOYED).where(~F.col(DEPLOYED))
+    return view.with_update_lookup(missing, lookup, DEPLOYED, scoped=True).where(~F.col(DEPLOYED))
 
 
 def undeployed_gaps(view: FleetView, include_superseded: bool = True) -> DataFrame:
@@ -85,4 +83,6 @@ def with_gap_flag(view: FleetView, device_rows: DataFrame) -> DataFrame:
 
 def kpi_undeployed(view: FleetView) -> DataFrame:
     """Scoped devices with and without a non-superseded undeployed security gap."""
-    return kpi_rows(with_gap_flag(view, view.scope), {"undeployed": ~F.col("has_gap")})
+    # The scoped facts hold one row per scoped device, so they are the rows.
+    flags = device_update_facts(view).select("device_id", "has_gap")
+    return kpi_rows(flags, {"undeployed": ~F.col("has_gap")})

@@ -98,13 +98,12 @@ def flag_columns(current_pick: Column, last_pick: Column) -> tuple[Column, Colum
     )
 
 
-def rollup_flags(scope: DataFrame, facts: DataFrame) -> DataFrame:
+def rollup_flags(facts: DataFrame) -> DataFrame:
     """Per scoped device: ``current_rollup_status`` and ``last_rollup_status``.
 
-    ``facts`` are the per-device facts of
-    :func:`fleetlens.operators.facts.device_update_facts`.
+    ``facts`` are the scoped per-device facts of
+    :func:`fleetlens.operators.facts.device_update_facts`, one row per
+    scoped device.
     """
     cur, last = flag_columns(F.col("current_pick"), F.col("last_pick"))
-    return scope.join(facts.select("device_id", "current_pick", "last_pick"), "device_id", "left").select(
-        "device_id", cur.alias("current_rollup_status"), last.alias("last_rollup_status")
-    )
+    return facts.select("device_id", cur.alias("current_rollup_status"), last.alias("last_rollup_status"))

@@ -132,16 +132,16 @@ def kpi_overall(spark: SparkSession, root: str, policy: Policy | None = None) ->
 @report
 def kpi_install_errors(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     v = view(spark, root, policy)
-    per_device = facts.device_update_facts(v).select(
+    # The scoped facts hold one row per scoped device, so they are the rows.
+    rows = facts.device_update_facts(v).select(
         "device_id", F.when(F.col("n_counted") > 0, F.col("missing_approved_errors")).alias("missing_approved_errors")
     )
-    rows = v.scope.join(per_device, "device_id", "left")
     return dashboard.kpi_rows(rows, {"install_errors": dashboard.no_install_errors()})
 
 
 def _rollup_kpi(spark, root, policy, name) -> DataFrame:
     v = view(spark, root, policy)
-    flags = rollups.rollup_flags(v.scope, facts.device_update_facts(v))
+    flags = rollups.rollup_flags(facts.device_update_facts(v))
     return dashboard.kpi_rows(flags, {name: dashboard.summary_indicators()[name]})
 
 
@@ -309,7 +309,7 @@ def latest_rollup_status(spark: SparkSession, root: str, policy: Policy | None =
 @report
 def rollup_flags(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     v = view(spark, root, policy)
-    return rollups.rollup_flags(v.scope, facts.device_update_facts(v))
+    return rollups.rollup_flags(facts.device_update_facts(v))
 
 
 @report
