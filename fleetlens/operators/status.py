@@ -2,10 +2,16 @@
 
 The update state feed carries repeated rows and superseded older states; the
 client health feed can hold an older second report. Both are collapsed to the
-newest record per key with ``max`` over a struct whose field order encodes the
-tie-breaks (NULL sorts lowest in a struct comparison). Spark runs it as a
-sort-based aggregate (a struct buffer is not fixed-width), which sorts within
-partitions and spills as needed; no global sort or window is involved.
+newest record per key: ``max`` of the record time, and for every other
+column ``max_by`` of it over the record time. Rows equal in key and time
+are copies of one record, so every column is taken from the same record.
+
+With fixed-width columns (all of the update state, the numeric health
+fields) each buffer is fixed-width and Spark runs the collapse as a hash
+aggregate: no sort of the feed on either side of the shuffle, and a sort
+only as the spill fallback. A ``max`` over a struct of the columns would
+force a sort-based aggregate, which sorts every map task's share of the feed
+before the partial aggregation and again after the shuffle.
 
 The collapse is a plain aggregate on (device, update), so Spark combines
 copies inside each map task before anything is shuffled: a group of copies
@@ -19,7 +25,7 @@ update catalog.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HEALTH_FIELDS = (
@@ -34,25 +40,25 @@ HEALTH_FIELDS = (
 )
 
 
+def newest(time: str, columns: tuple[str, ...]) -> list[Column]:
+    """Aggregates giving the newest record's ``time`` and ``columns``.
+
+    A NULL value of the newest record is kept; NULL times never win.
+    """
+    return [F.max(time).alias(time)] + [F.max_by(c, time).alias(c) for c in columns]
+
+
 def current_update_status(update_status: DataFrame) -> DataFrame:
     """One row per (device, update): its newest state.
 
-    The newest ``status_time`` wins; among equal times the higher status,
-    then the higher error code, then the later enforcement time (NULL lowest).
-    Status values other than missing and installed are kept as they are.
+    The newest ``status_time`` wins. Rows equal in device, update and time
+    are copies of one record. Status values other than missing and installed
+    are kept as they are.
     """
-    newest = F.max(F.struct("status_time", "status", "error_code", "enforcement_time"))
     return (
         update_status.groupBy("device_id", "update_id")
-        .agg(newest.alias("s"))
-        .select(
-            "device_id",
-            "update_id",
-            "s.status",
-            "s.error_code",
-            "s.enforcement_time",
-            "s.status_time",
-        )
+        .agg(*newest("status_time", ("status", "error_code", "enforcement_time")))
+        .select("device_id", "update_id", "status", "error_code", "enforcement_time", "status_time")
     )
 
 
@@ -60,12 +66,11 @@ def current_device_health(device_health: DataFrame, fields: tuple[str, ...] = HE
     """The newest health report of each device that has one.
 
     ``fields`` names the report columns to carry; a report that reads two of
-    them passes just those, so the scan reads only them (columns packed into
-    the aggregate's struct cannot be pruned afterwards).
+    them passes just those, so the scan reads only them. Rows equal in
+    device and report time are copies of one report.
     """
-    newest = F.max(F.struct("reported_at", *fields))
     return (
         device_health.groupBy("device_id")
-        .agg(newest.alias("h"))
-        .select("device_id", "h.reported_at", *[f"h.{c}" for c in fields])
+        .agg(*newest("reported_at", fields))
+        .select("device_id", "reported_at", *fields)
     )

@@ -51,6 +51,14 @@ def test_state_collapse_combines_before_its_shuffle(spark, root_small):
     exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(device_id" in line)
     below = next(line for line in lines[exchange + 1 :] if "Aggregate" in line)
     assert "partial_max" in below, "the collapse must aggregate map-side before shuffling"
+    above = [line for line in lines[:exchange] if "Aggregate" in line]
+    assert "HashAggregate" in below and "HashAggregate" in above[-1], "the collapse must not sort the feed"
+
+
+def test_numeric_health_fields_collapse_without_sorting(spark, root_small):
+    df = status.current_device_health(read_table(spark, root_small, "device_health"), ("pending_reboot",))
+    plan = plan_text(df)
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
 
 
 @pytest.mark.parametrize("name", HEADLINE)
