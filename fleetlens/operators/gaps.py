@@ -73,14 +73,6 @@ def gaps_by_title(view: FleetView) -> DataFrame:
     )
 
 
-def with_gap_flag(view: FleetView, device_rows: DataFrame) -> DataFrame:
-    """Add ``has_gap`` (a non-superseded undeployed security gap) to device rows."""
-    flags = device_update_facts(view).select("device_id", "has_gap")
-    return device_rows.join(flags, "device_id", "left").withColumn(
-        "has_gap", F.coalesce(F.col("has_gap"), F.lit(False))
-    )
-
-
 def kpi_undeployed(view: FleetView) -> DataFrame:
     """Scoped devices with and without a non-superseded undeployed security gap."""
     # The scoped facts hold one row per scoped device, so they are the rows.
