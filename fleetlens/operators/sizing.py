@@ -9,7 +9,9 @@ measured rather than assumed:
 
 * :func:`measure_catalog` measures the catalog tables' rows and bytes in one
   job and :func:`catalog_sized` makes that verdict the broadcast decision for
-  every lookup built inside the block;
+  every lookup built inside the block; given the measurement as a function,
+  it runs it at the first broadcast decision only, so a report without
+  lookups runs no measuring job;
 * outside such a block, :func:`broadcast_if_small` measures the lookup
   itself, reading at most ``max_rows + 1`` rows.
 
@@ -25,7 +27,7 @@ partitions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import reduce
@@ -48,7 +50,19 @@ CATALOG_TABLES = (
     "error_catalog",
 )
 
-_catalog_small: ContextVar[bool | None] = ContextVar("catalog_small", default=None)
+class _Verdict:
+    """A catalog verdict, given or measured once on first use."""
+
+    def __init__(self, verdict: bool | Callable[[], bool]):
+        self._verdict = verdict
+
+    def get(self) -> bool:
+        if callable(self._verdict):
+            self._verdict = bool(self._verdict())
+        return self._verdict
+
+
+_catalog_small: ContextVar[_Verdict | None] = ContextVar("catalog_small", default=None)
 
 
 def _value_bytes(column: Column, data_type: DataType) -> Column:
@@ -98,9 +112,13 @@ def measure_catalog(
 
 
 @contextmanager
-def catalog_sized(small: bool) -> Iterator[None]:
-    """Use a measured catalog verdict for every lookup built in the block."""
-    token = _catalog_small.set(small)
+def catalog_sized(small: bool | Callable[[], bool]) -> Iterator[None]:
+    """Use a measured catalog verdict for every lookup built in the block.
+
+    ``small`` is the verdict, or a function measuring it, called at most
+    once and only if a lookup in the block needs a decision.
+    """
+    token = _catalog_small.set(_Verdict(small))
     try:
         yield
     finally:
@@ -114,7 +132,8 @@ def broadcast_if_small(
 
     ``df`` must be derived from the catalog tables only.
     """
-    known = _catalog_small.get()
+    verdict = _catalog_small.get()
+    known = None if verdict is None else verdict.get()
     if known is None:
         head = _measured(df.limit(max_rows + 1), "lookup")
         total = head.agg(F.count("*").alias("n"), F.sum("b").alias("b")).first()

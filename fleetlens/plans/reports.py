@@ -55,12 +55,12 @@ def view(spark: SparkSession, root: str, policy: Policy | None = None) -> FleetV
 
 
 def report(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Build a report with the catalog measured once for all its lookups."""
+    """Build a report with the catalog measured at most once for all its lookups."""
 
     @wraps(fn)
     def build(spark: SparkSession, root: str, *args, **kwargs) -> DataFrame:
         catalog = {name: read_table(spark, root, name) for name in sizing.CATALOG_TABLES}
-        with sizing.catalog_sized(sizing.measure_catalog(catalog)):
+        with sizing.catalog_sized(lambda: sizing.measure_catalog(catalog)):
             return fn(spark, root, *args, **kwargs)
 
     return build

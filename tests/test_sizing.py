@@ -55,3 +55,19 @@ def test_catalog_measure_applies_both_bounds(spark):
     assert sizing.measure_catalog(tables)
     assert not sizing.measure_catalog(tables, max_rows=3)
     assert not sizing.measure_catalog(tables, max_bytes=40)
+
+
+def test_lazy_catalog_measure_runs_once_and_only_when_needed(spark):
+    calls = []
+
+    def measure() -> bool:
+        calls.append(1)
+        return True
+
+    with sizing.catalog_sized(measure):
+        pass
+    assert calls == []
+    with sizing.catalog_sized(measure):
+        assert hinted(sizing.broadcast_if_small(spark.range(3)))
+        assert hinted(sizing.broadcast_if_small(spark.range(4)))
+    assert calls == [1]
