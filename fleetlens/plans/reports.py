@@ -59,8 +59,11 @@ def report(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(fn)
     def build(spark: SparkSession, root: str, *args, **kwargs) -> DataFrame:
-        catalog = {name: read_table(spark, root, name) for name in sizing.CATALOG_TABLES}
-        with sizing.catalog_sized(lambda: sizing.measure_catalog(catalog)):
+        def measure() -> bool:
+            catalog = {name: read_table(spark, root, name) for name in sizing.CATALOG_TABLES}
+            return sizing.measure_catalog(catalog)
+
+        with sizing.catalog_sized(measure):
             return fn(spark, root, *args, **kwargs)
 
     return build

@@ -8,7 +8,7 @@ filters each operator needs down to the Parquet scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,25 +37,38 @@ def check_columns(spark: SparkSession, root: str, name: str) -> None:
         raise ValueError(f"table {name} at {root} lacks required columns {missing}")
 
 
-@dataclass(frozen=True)
 class Fleet:
-    """The inventory of one fleet, one lazy DataFrame per table."""
-
-    spark: SparkSession
-    updates: DataFrame
-    update_categories: DataFrame
-    collections: DataFrame
-    deployments: DataFrame
-    deployment_updates: DataFrame
-    error_catalog: DataFrame
-    devices: DataFrame
-    device_health: DataFrame
-    memberships: DataFrame
-    deployment_status: DataFrame
-    update_status: DataFrame
-    hotfixes: DataFrame
+    """The inventory of one fleet, one lazy DataFrame per table.
+
+    Tables are given as DataFrames, or bound on first use through
+    ``loader`` (a function of the table name), so a report declares scans
+    of only the tables it reads. Attributes are the table names of
+    :data:`fleetlens.schemas.TABLES`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        loader: Callable[[str], DataFrame] | None = None,
+        **tables: DataFrame,
+    ):
+        unknown = set(tables) - set(TABLES)
+        if unknown:
+            raise ValueError(f"unknown inventory tables {sorted(unknown)}")
+        self.spark = spark
+        self._loader = loader
+        self._tables = dict(tables)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in TABLES:
+            raise AttributeError(name)
+        if name not in self._tables:
+            if self._loader is None:
+                raise AttributeError(f"this fleet has no table {name}")
+            self._tables[name] = self._loader(name)
+        return self._tables[name]
 
 
 def load_fleet(spark: SparkSession, root: str) -> Fleet:
-    """Bind every inventory table under ``root`` with its declared schema."""
-    return Fleet(spark=spark, **{name: read_table(spark, root, name) for name in TABLES})
+    """Bind the inventory tables under ``root`` with their declared schemas."""
+    return Fleet(spark, loader=lambda name: read_table(spark, root, name))
