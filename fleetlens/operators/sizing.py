@@ -34,7 +34,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 # Rows and bytes a lookup (or each catalog table behind the lookups) may have
 # and still be copied to every executor.
@@ -65,26 +65,38 @@ class _Verdict:
 _catalog_small: ContextVar[_Verdict | None] = ContextVar("catalog_small", default=None)
 
 
-def _value_bytes(column: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, (StringType, BinaryType)):
-        return F.coalesce(F.octet_length(column), F.lit(0))
-    if isinstance(data_type, ArrayType):
-        n = F.greatest(F.coalesce(F.size(column), F.lit(0)), F.lit(0))
-        if isinstance(data_type.elementType, StringType):
-            return n * 8 + F.coalesce(F.octet_length(F.array_join(column, "")), F.lit(0))
-        width = len(data_type.elementType.fields) if isinstance(data_type.elementType, StructType) else 1
-        return n * (8 * width)
-    if isinstance(data_type, StructType):
-        return F.lit(8 * len(data_type.fields))
-    return F.lit(8)
-
-
 def row_bytes(df: DataFrame) -> Column:
     """Approximate in-memory size of one row of ``df``: string and binary
     lengths in bytes, array elements each counted, eight bytes for every
-    other value."""
-    sizes = [_value_bytes(F.col(f.name), f.dataType) for f in df.schema.fields]
-    return reduce(lambda a, b: a + b, sizes, F.lit(0)).cast("long")
+    other value.
+
+    All text (string columns and string arrays) is measured by one
+    ``octet_length`` of its concatenation, so the expression stays small
+    however wide the table is.
+    """
+    text: list[str] = []
+    parts: list[Column] = []
+    fixed = 0
+    for field in df.schema.fields:
+        c, t = F.col(field.name), field.dataType
+        if isinstance(t, StringType):
+            text.append(field.name)
+        elif isinstance(t, BinaryType):
+            parts.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif isinstance(t, ArrayType):
+            elem = t.elementType
+            width = len(elem.fields) if isinstance(elem, StructType) else 1
+            n = F.greatest(F.coalesce(F.size(c), F.lit(0)), F.lit(0))
+            parts.append(n * F.lit(8 * width))
+            if isinstance(elem, StringType):
+                text.append(field.name)
+        elif isinstance(t, StructType):
+            fixed += 8 * len(t.fields)
+        else:
+            fixed += 8
+    if text:
+        parts.append(F.octet_length(F.concat_ws("", *text)))
+    return reduce(lambda a, b: a + b, parts, F.lit(fixed)).cast("long")
 
 
 def _measured(df: DataFrame, label: str) -> DataFrame:
