@@ -14,7 +14,7 @@ import pytest
 
 from fleetlens.operators import status
 from fleetlens.plans import reports
-from fleetlens.sources.inventory import read_table
+from fleetlens.sources.inventory import Fleet, read_table
 
 HEADLINE = (
     "device_compliance_summary",
@@ -109,3 +109,18 @@ def test_summary_reads_memberships_for_scope_and_sets_only(spark, root_small, fu
     pushed = [re.search(r"PushedFilters: \[([^\]]*)\]", line).group(1) for line in scans]
     assert any("EqualTo(collection_id" in p or "In(collection_id" in p for p in pushed)
     assert "ReusedExchange" in plan
+
+
+def test_a_report_binds_only_the_tables_it_reads(spark, root_small, full_scan_text):
+    plan = plan_text(reports.scope_devices(spark, root_small))
+    tables = set(re.findall(r"/(\w+)\.parquet", plan))
+    assert tables == {"memberships"}
+
+
+def test_fleet_rejects_unknown_and_missing_tables(spark):
+    with pytest.raises(ValueError):
+        Fleet(spark, nonsense=spark.range(1))
+    fleet = Fleet(spark, devices=spark.range(1).withColumnRenamed("id", "device_id"))
+    assert fleet.devices.columns == ["device_id"]
+    with pytest.raises(AttributeError):
+        _ = fleet.memberships
