@@ -79,3 +79,21 @@ def test_results_do_not_depend_on_partitioning(spark, name):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert results[0] == results[1]
+
+
+KPIS = (
+    "kpi_overall",
+    "kpi_last_rollup",
+    "kpi_current_rollup",
+    "kpi_pending_reboot",
+    "kpi_scan_errors",
+    "kpi_install_errors",
+    "kpi_undeployed",
+)
+
+
+@pytest.mark.parametrize("name", KPIS)
+def test_indicator_counts_split_the_scoped_devices(spark, root, name):
+    scoped = reports.device_count_in_scope(spark, root).first()["devices"]
+    for row in getattr(reports, name)(spark, root).collect():
+        assert row["ok_count"] + row["bad_count"] == row["total"] <= scoped
