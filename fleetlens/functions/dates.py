@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 # decoded seconds to this origin.
 TICK_ORIGIN = "1601-01-01 00:00:00"
 TICKS_PER_SECOND = 10_000_000
+SECONDS_TO_YEAR_10000 = 265_046_774_400
 HEX_TICKS = r"^[0-9a-fA-F]{16}$"
 MONTH_DAY_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 YEAR_MONTH_DAY = r"^[0-9]{8}$"
@@ -37,11 +38,12 @@ def parse_hex_ticks(text: Column) -> Column:
     """16 hex digits of 100-ns ticks since 1601 to a timestamp, whole seconds.
 
     The input is screened first so that ``conv`` never sees a value it would
-    overflow on; values beyond the signed 64-bit range become NULL.
+    overflow on; values beyond the year 9999 become NULL.
     """
     screened = F.when(text.rlike(HEX_TICKS), text)
     ticks = F.conv(screened, 16, 10).try_cast("bigint")
-    seconds = F.floor(ticks / F.lit(TICKS_PER_SECOND))
+    seconds = F.call_function("div", ticks, F.lit(TICKS_PER_SECOND))
+    seconds = F.when(seconds < SECONDS_TO_YEAR_10000, seconds)
     return F.timestamp_add("SECOND", seconds, F.lit(TICK_ORIGIN).cast("timestamp_ntz"))
 
 

@@ -62,7 +62,7 @@ def device_update_collections(
         .join(per_device, "device_id", "left")
         .select(
             "device_id",
-            F.coalesce(F.size("ids"), F.lit(0)).cast("bigint").alias("n_collections"),
+            F.size(F.coalesce("ids", F.array())).cast("bigint").alias("n_collections"),
             F.explode_outer("ids").alias("collection_id"),
         )
         .join(broadcast_if_small(names), "collection_id", "left")

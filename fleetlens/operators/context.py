@@ -20,9 +20,11 @@ from fleetlens.sources.inventory import Fleet
 
 
 class FleetView:
-    def __init__(self, fleet: Fleet, policy: Policy):
+    def __init__(self, fleet: Fleet, policy: Policy, current_status: DataFrame | None = None):
+        """``current_status`` is a stored table of current update states; without it they are taken from the raw feed."""
         self.fleet = fleet
         self.policy = policy
+        self._current_status = current_status
 
     @property
     def spark(self):
@@ -49,6 +51,8 @@ class FleetView:
 
     @cached_property
     def current_status(self) -> DataFrame:
+        if self._current_status is not None:
+            return self._current_status
         return status.current_update_status(self.fleet.update_status)
 
     @cached_property

@@ -133,17 +133,9 @@ STALEST_COLUMNS = (
 def stalest_devices(summary: DataFrame, n: int = 10) -> DataFrame:
     """The devices longest without an installed update.
 
-    First every device whose install age reaches the n-th largest age (ties
-    at the cut are kept), then the n of those with the highest device ids,
-    listed by months since install. The cut is a scalar subquery, so no
-    global window or driver round trip is needed.
+    Ordered by days since install, the stalest first; of equally stale
+    devices the lower id comes first, also at the cut. Devices without any
+    known install are not listed.
     """
-    cut = (
-        summary.select("days_since_install")
-        .orderBy(F.desc("days_since_install"))
-        .limit(n)
-        .agg(F.min("days_since_install"))
-        .scalar()
-    )
-    top = summary.where(F.col("days_since_install") >= cut).orderBy(F.desc("device_id")).limit(n)
-    return top.select(*STALEST_COLUMNS).orderBy(F.desc("months_since_install"), F.desc("device_id"))
+    aged = summary.where(F.col("days_since_install").isNotNull()).select(*STALEST_COLUMNS)
+    return aged.orderBy(F.desc("days_since_install"), "device_id").limit(n)

@@ -703,3 +703,48 @@ COMPARISON_TOTALS_SQL = COMPARE + """
 SELECT device_id, os_label, CAST(sum(CASE WHEN installed THEN 1 ELSE 0 END) AS BIGINT) AS installed,
        CAST(sum(CASE WHEN targeted THEN 1 ELSE 0 END) AS BIGINT) AS targeted, CAST(sum(CASE WHEN required THEN 1 ELSE 0 END) AS BIGINT) AS required
 FROM compared GROUP BY device_id, os_label"""
+
+OVERDUE_UPDATES_SQL = """
+WITH current AS (
+    SELECT DISTINCT device_id, update_id, status, error_code FROM update_status
+    QUALIFY rank() OVER (PARTITION BY device_id, update_id ORDER BY status_time DESC) = 1
+), late AS (
+    SELECT c.device_id, c.update_id, c.error_code, min(d.deadline) AS deadline
+    FROM current c
+    JOIN deployment_updates u USING (update_id)
+    JOIN deployments d ON d.deployment_id = u.deployment_id AND d.deployment_type IN (1, 5) AND d.is_enabled AND d.deadline IS NOT NULL
+    JOIN memberships m ON m.collection_id = d.collection_id AND m.device_id = c.device_id
+    WHERE c.status = 2 AND c.device_id IN (SELECT device_id FROM memberships WHERE collection_id = 'SMS00001')
+    GROUP BY ALL HAVING min(d.deadline) < TIMESTAMP '2026-12-31'
+)
+SELECT device_id, any_value(device_name) AS device_name, count(*) AS overdue,
+    count(*) FILTER (WHERE error_code <> 0) AS failing, min(deadline) AS oldest_deadline,
+    date_diff('day', CAST(min(deadline) AS DATE), DATE '2026-12-31')::INT AS days_overdue
+FROM late JOIN devices USING (device_id) GROUP BY device_id
+"""
+
+ROLLUP_ADOPTION_SQL = """
+WITH current AS (
+    SELECT DISTINCT device_id, update_id, status, enforcement_time FROM update_status
+    WHERE device_id IN (SELECT device_id FROM memberships WHERE collection_id = 'SMS00001')
+    QUALIFY rank() OVER (PARTITION BY device_id, update_id ORDER BY status_time DESC) = 1
+), states AS (
+    SELECT update_id, title, status, date_diff('day', CAST(date_posted AS DATE), CAST(enforcement_time AS DATE))::INT AS days_after_release
+    FROM current JOIN updates USING (update_id)
+    WHERE regexp_matches(lower(trim(title)), '^[0-9]{4}-[0-9]{2} (cumulative update for windows|security monthly quality rollup|cumulative update for microsoft server operating system)')
+), installs AS (
+    SELECT update_id, title, days_after_release, count(*) AS installed FROM states WHERE status = 3 GROUP BY ALL
+)
+SELECT i.*, (sum(installed) OVER before)::BIGINT AS installed_so_far, r.reporting, 100.0 * sum(installed) OVER before / r.reporting AS adopted_pct
+FROM installs i JOIN (SELECT update_id, count(*) AS reporting FROM states GROUP BY update_id) r USING (update_id)
+WINDOW before AS (PARTITION BY i.update_id ORDER BY days_after_release NULLS LAST)
+"""
+
+ROLLUP_EVIDENCE_SQL = f"""
+WITH flags AS ({ROLLUP_FLAGS_SQL.strip().rstrip(";")}), rollups AS ({ROLLUP_UPDATES_SQL.strip().rstrip(";")}), inventory AS (
+    SELECT device_id, bool_or(lower(trim(hotfix_id)) IN (SELECT lower(kb) FROM rollups)) IS TRUE AS found FROM hotfixes GROUP BY device_id
+)
+SELECT device_id, device_name, last_rollup_status, if(found, 'inventory only', 'reported only') AS finding
+FROM flags JOIN inventory USING (device_id) JOIN devices USING (device_id)
+WHERE (last_rollup_status IS NOT DISTINCT FROM 3) <> found
+"""

@@ -10,7 +10,7 @@ of them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import wraps
 
@@ -29,6 +29,7 @@ from fleetlens.operators import (
     errors,
     exclusions,
     facts,
+    followup,
     gaps,
     hotfix,
     lists,
@@ -73,9 +74,9 @@ def report(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 @report
-def load_and_validate_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Validate every table, write clean and quarantined rows, report counts."""
-    return validation.validate_inventory(spark, root, run_dir(spark, "validated"))
+def load_and_validate_inventory(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validate every table, write clean and quarantined rows under ``out``, report counts."""
+    return validation.validate_inventory(spark, root, out or run_dir(spark, "validated"))
 
 
 @report
@@ -84,8 +85,17 @@ def load_error_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 @report
-def current_update_status(spark: SparkSession, root: str) -> DataFrame:
-    return view(spark, root).current_status
+def current_update_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the current update states to the new folder ``out`` and return the stored table.
+
+    Pass that table to :class:`~fleetlens.operators.context.FleetView`, and
+    its reports no longer read and collapse the raw feed. By default the
+    folder lies in the shared checkpoint folder.
+    """
+    out = out or run_dir(spark, "current_update_status")
+    states = view(spark, root).current_status
+    states.write.parquet(out)
+    return spark.read.schema(states.schema).parquet(out)
 
 
 @report
@@ -214,9 +224,11 @@ def scope_devices(spark: SparkSession, root: str, policy: Policy | None = None)
 
 
 @report
-def resolve_devices(spark: SparkSession, root: str) -> DataFrame:
-    """Resolve every stored device name back to the devices carrying it."""
+def resolve_devices(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> DataFrame:
+    """The devices that carry the given names; by default every stored name is resolved."""
     d = view(spark, root).fleet.devices
+    if names is not None:
+        return scope.resolve_devices(d, names)
     names = d.where(F.col("device_name").isNotNull()).select(F.col("device_name").alias("name"))
     return scope.resolve_devices(d, names)
 
@@ -342,43 +354,43 @@ def device_health_view(spark: SparkSession, root: str, policy: Policy | None = N
 
 
 @report
-def devices_by_compliance(spark: SparkSession, root: str, state: int = 0) -> DataFrame:
-    return lists.devices_by_compliance(summary.device_summary(view(spark, root)), state)
+def devices_by_compliance(spark: SparkSession, root: str, state: int = 0, policy: Policy | None = None) -> DataFrame:
+    return lists.devices_by_compliance(summary.device_summary(view(spark, root, policy)), state)
 
 
 @report
-def devices_by_install_bucket(spark: SparkSession, root: str, bucket: str = "C") -> DataFrame:
-    return lists.devices_by_install_bucket(summary.device_summary(view(spark, root)), bucket)
+def devices_by_install_bucket(spark: SparkSession, root: str, bucket: str = "C", policy: Policy | None = None) -> DataFrame:
+    return lists.devices_by_install_bucket(summary.device_summary(view(spark, root, policy)), bucket)
 
 
 @report
-def devices_by_boot_bucket(spark: SparkSession, root: str, bucket: str = "C") -> DataFrame:
-    return lists.devices_by_boot_bucket(view(spark, root), bucket)
+def devices_by_boot_bucket(spark: SparkSession, root: str, bucket: str = "C", policy: Policy | None = None) -> DataFrame:
+    return lists.devices_by_boot_bucket(view(spark, root, policy), bucket)
 
 
 @report
-def devices_by_logon_bucket(spark: SparkSession, root: str, bucket: str = "C") -> DataFrame:
-    return lists.devices_by_logon_bucket(view(spark, root), bucket)
+def devices_by_logon_bucket(spark: SparkSession, root: str, bucket: str = "C", policy: Policy | None = None) -> DataFrame:
+    return lists.devices_by_logon_bucket(view(spark, root, policy), bucket)
 
 
 @report
-def devices_by_online_bucket(spark: SparkSession, root: str, bucket: str = "C") -> DataFrame:
-    return lists.devices_by_online_bucket(view(spark, root), bucket)
+def devices_by_online_bucket(spark: SparkSession, root: str, bucket: str = "C", policy: Policy | None = None) -> DataFrame:
+    return lists.devices_by_online_bucket(view(spark, root, policy), bucket)
 
 
 @report
-def devices_pending_reboot(spark: SparkSession, root: str) -> DataFrame:
-    return lists.devices_pending_reboot(view(spark, root))
+def devices_pending_reboot(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
+    return lists.devices_pending_reboot(view(spark, root, policy))
 
 
 @report
-def devices_by_last_rollup(spark: SparkSession, root: str, status: int = STATUS_MISSING) -> DataFrame:
-    return lists.devices_by_last_rollup(view(spark, root), status)
+def devices_by_last_rollup(spark: SparkSession, root: str, status: int = STATUS_MISSING, policy: Policy | None = None) -> DataFrame:
+    return lists.devices_by_last_rollup(view(spark, root, policy), status)
 
 
 @report
-def devices_by_current_rollup(spark: SparkSession, root: str, status: int = STATUS_MISSING) -> DataFrame:
-    return lists.devices_by_current_rollup(view(spark, root), status)
+def devices_by_current_rollup(spark: SparkSession, root: str, status: int = STATUS_MISSING, policy: Policy | None = None) -> DataFrame:
+    return lists.devices_by_current_rollup(view(spark, root, policy), status)
 
 
 @report
@@ -461,9 +473,9 @@ def install_errors(spark: SparkSession, root: str, policy: Policy | None = None)
 
 
 @report
-def install_errors_for_update(spark: SparkSession, root: str, update_id: int | None = None) -> DataFrame:
+def install_errors_for_update(spark: SparkSession, root: str, update_id: int | None = None, policy: Policy | None = None) -> DataFrame:
     """Install errors for one update; by default the update failing on most devices."""
-    v = view(spark, root)
+    v = view(spark, root, policy)
     if update_id is None:
         worst = errors.top_update_install_errors(v, n=1).orderBy(F.desc("devices"), "update_id")
         first = worst.select("update_id").first()
@@ -472,18 +484,18 @@ def install_errors_for_update(spark: SparkSession, root: str, update_id: int | N
 
 
 @report
-def install_errors_for_code(spark: SparkSession, root: str, code: int = -2145124329) -> DataFrame:
-    return errors.install_errors(view(spark, root), code=code)
+def install_errors_for_code(spark: SparkSession, root: str, code: int = -2145124329, policy: Policy | None = None) -> DataFrame:
+    return errors.install_errors(view(spark, root, policy), code=code)
 
 
 @report
-def scan_errors(spark: SparkSession, root: str) -> DataFrame:
-    return errors.scan_errors(view(spark, root))
+def scan_errors(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
+    return errors.scan_errors(view(spark, root, policy))
 
 
 @report
-def scan_errors_for_code(spark: SparkSession, root: str, code: int = 0) -> DataFrame:
-    return errors.scan_errors(view(spark, root), code=code)
+def scan_errors_for_code(spark: SparkSession, root: str, code: int = 0, policy: Policy | None = None) -> DataFrame:
+    return errors.scan_errors(view(spark, root, policy), code=code)
 
 
 @report
@@ -493,9 +505,11 @@ def error_hex_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 @report
-def update_details(spark: SparkSession, root: str) -> DataFrame:
-    """Headings of every update that fails to install somewhere."""
+def update_details(spark: SparkSession, root: str, update_ids: Sequence[int] | None = None) -> DataFrame:
+    """Headings of the given updates; by default of every one that fails to install somewhere."""
     v = view(spark, root)
+    if update_ids is not None:
+        return errors.update_details(v.fleet.updates, v.fleet.updates.where(F.col("update_id").isin(*update_ids)).select("update_id"))
     failing = v.current_status.where(counts.failing(F.col("error_code"))).select("update_id")
     return errors.update_details(v.fleet.updates, failing)
 
@@ -504,33 +518,54 @@ def update_details(spark: SparkSession, root: str) -> DataFrame:
 
 
 @report
-def undeployed_gaps(spark: SparkSession, root: str, include_superseded: bool = True) -> DataFrame:
-    return gaps.undeployed_gaps(view(spark, root), include_superseded)
+def undeployed_gaps(spark: SparkSession, root: str, include_superseded: bool = True, policy: Policy | None = None) -> DataFrame:
+    return gaps.undeployed_gaps(view(spark, root, policy), include_superseded)
+
+
+@report
+def gap_impact(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
+    return gaps.gap_impact(view(spark, root, policy))
+
+
+@report
+def gaps_by_title(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
+    return gaps.gaps_by_title(view(spark, root, policy))
+
+
+# Follow-up.
+
+
+@report
+def overdue_updates(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
+    return followup.overdue_updates(view(spark, root, policy))
 
 
 @report
-def gap_impact(spark: SparkSession, root: str) -> DataFrame:
-    return gaps.gap_impact(view(spark, root))
+def rollup_adoption(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
+    return followup.rollup_adoption(view(spark, root, policy))
 
 
 @report
-def gaps_by_title(spark: SparkSession, root: str) -> DataFrame:
-    return gaps.gaps_by_title(view(spark, root))
+def rollup_evidence_audit(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
+    return followup.rollup_evidence_audit(view(spark, root, policy))
 
 
 # Device comparison; by default the lowest device ids of the fleet.
 
 
 @report
-def comparison_devices(spark: SparkSession, root: str, limit: int = 6) -> DataFrame:
+def comparison_devices(spark: SparkSession, root: str, limit: int = 6, device_ids: Sequence[int] | None = None) -> DataFrame:
     d = view(spark, root).fleet.devices
-    return compare.comparison_devices(d, d.select("device_id"), limit)
+    return compare.comparison_devices(d, d.select("device_id") if device_ids is None else device_ids, limit)
 
 
 @report
-def compare_devices(spark: SparkSession, root: str, limit: int = 6, only_required: bool = False) -> DataFrame:
+def compare_devices(
+    spark: SparkSession, root: str, limit: int = 6, only_required: bool = False, device_ids: Sequence[int] | None = None
+) -> DataFrame:
     v = view(spark, root)
-    return compare.compare_devices(v, v.fleet.devices.select("device_id"), limit, only_required)
+    chosen = v.fleet.devices.select("device_id") if device_ids is None else device_ids
+    return compare.compare_devices(v, chosen, limit, only_required)
 
 
 @report

@@ -118,6 +118,9 @@ def validate_inventory(spark: SparkSession, root: str, out: str) -> DataFrame:
             F.count_if(F.col("kind") == "rejected").alias("rows_rejected"),
         )
     )
+    # From the table names, so that a table without rows is reported too.
+    names = spark.range(1).select(F.explode(F.array(*map(F.lit, TABLES))).alias("table_name"))
+    counts = names.join(counts, "table_name", "left").fillna(0)
     return counts.select(
         "table_name",
         "rows_read",

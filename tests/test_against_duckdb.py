@@ -14,6 +14,9 @@ from tests.conftest import data_root
 from tests.frames import compare, duckdb_over
 
 CASES = {
+    "overdue_updates": (reports.overdue_updates, sql.OVERDUE_UPDATES_SQL),
+    "rollup_adoption": (reports.rollup_adoption, sql.ROLLUP_ADOPTION_SQL),
+    "rollup_evidence_audit": (reports.rollup_evidence_audit, sql.ROLLUP_EVIDENCE_SQL),
     "load_and_validate_inventory": (reports.load_and_validate_inventory, sql.INVENTORY_VALIDATION_SQL),
     "current_update_status": (reports.current_update_status, sql.CURRENT_UPDATE_STATUS_SQL),
     "current_device_health": (reports.current_device_health, sql.CURRENT_DEVICE_HEALTH_SQL),

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
+from fleetlens.functions.dates import parse_hex_ticks
 from fleetlens.operators import compare, dashboard, exclusions, scope, summary
 from fleetlens.operators.collections import update_collection_list
 from fleetlens.operators.context import FleetView
 from fleetlens.operators.gaps import kpi_undeployed, undeployed_gaps
+from fleetlens.plans import reports
 from fleetlens.policy import Policy
+from fleetlens.schemas import TABLES
+from fleetlens.sources.inventory import load_fleet, read_table
+from fleetlens.sources.validation import validate_inventory
 from tests.builders import make_fleet, ts
 
 AS_OF = datetime(2024, 3, 20, 12)
@@ -202,7 +209,7 @@ def test_superseded_gap_is_listed_but_not_counted(spark):
     assert (kpi["ok_count"], kpi["bad_count"], kpi["total"]) == (1, 0, 1)
 
 
-def test_stalest_keeps_ties_at_the_cut_then_highest_ids(spark):
+def test_stalest_device_comes_first_and_ties_at_the_cut_go_by_id(spark):
     # Device 1 is 500 days stale; devices 2 to 12 are 100 days stale.
     ages = [(1, 500)] + [(d, 100) for d in range(2, 13)]
     rows = [
@@ -214,8 +221,8 @@ def test_stalest_keeps_ties_at_the_cut_then_highest_ids(spark):
         f"{c} {'string' if c in ('device_name', 'os_name') else 'bigint'}" for c in dashboard.STALEST_COLUMNS
     )
     df = spark.createDataFrame([tuple(r.values()) for r in rows], schema)
-    got = sorted(r["device_id"] for r in dashboard.stalest_devices(df, 10).collect())
-    assert got == list(range(3, 13))
+    got = [r["device_id"] for r in dashboard.stalest_devices(df, 10).collect()]
+    assert got == list(range(1, 11))
 
 
 def test_kpi_counts_null_reboot_as_fine_and_empty_scope_has_null_shares(spark):
@@ -236,3 +243,36 @@ def test_comparison_takes_the_lowest_ids(spark):
 def test_default_products_fall_back_to_sentinel(spark):
     fleet = make_fleet(spark, update_categories=[{"update_id": 1, "category_type": "Product", "category_name": "Windows 11"}])
     assert [r[0] for r in exclusions.default_excluded_products(fleet.update_categories).collect()] == ["..nothing excluded"]
+
+
+def test_hex_dates_are_whole_seconds_and_end_with_the_year_9999(spark):
+    df = spark.createDataFrame([("01dc104a3fe6ffff",), ("7fffffffffffffff",)], "t string")
+    got = [r[0] for r in df.select(parse_hex_ticks(F.col("t"))).collect()]
+    assert got[0].second == 19 and got[1] is None
+
+
+def test_validation_reports_tables_without_rows(spark, root_small, tmp_path):
+    for name in TABLES:
+        rows = read_table(spark, root_small, name)
+        (rows.limit(0) if name == "error_catalog" else rows).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    got = {r["table_name"]: r for r in validate_inventory(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()}
+    assert set(got) == set(TABLES)
+    assert got["error_catalog"]["rows_read"] == got["error_catalog"]["rows_kept"] == 0
+
+
+def test_reports_on_stored_states_do_not_read_the_feed(spark, root_small, tmp_path):
+    stored = reports.current_update_status(spark, root_small, f"{tmp_path}/states")
+    fleet = load_fleet(spark, root_small)
+    from_feed, from_table = (FleetView(fleet, reports.DEFAULT_POLICY, states) for states in (None, stored))
+    assert sorted(map(tuple, undeployed_gaps(from_feed).collect())) == sorted(map(tuple, undeployed_gaps(from_table).collect()))
+    assert not any("update_status.parquet" in f for f in undeployed_gaps(from_table).inputFiles())
+
+
+def test_reports_take_the_callers_names_ids_and_scope(spark, root_small):
+    name, device = load_fleet(spark, root_small).devices.where("device_name is not null").select("device_name", "device_id").first()
+    assert {r["name"] for r in reports.resolve_devices(spark, root_small, [name]).collect()} == {name}
+    assert [r["device_id"] for r in reports.comparison_devices(spark, root_small, device_ids=[device]).collect()] == [device]
+    assert [r["update_id"] for r in reports.update_details(spark, root_small, [-1]).collect()] == []
+    nobody = Policy(as_of=reports.REPORT_AS_OF, collection_ids=())
+    assert reports.scan_errors(spark, root_small).count() > 0
+    assert reports.scan_errors(spark, root_small, policy=nobody).count() == 0
