@@ -106,4 +106,5 @@ def mix(docs: DataFrame, shares: DataFrame | None = None, block_chars: int = 65_
 def in_mixture_order(docs: DataFrame, shares: DataFrame | None = None, block_chars: int = 65_536) -> DataFrame:
     """All rows of ``docs`` with their columns, sorted as :func:`mix` places them; rows that share an id stay together."""
     places = mix(docs, shares, block_chars).groupBy(F.col("doc_id").alias("placed_id")).agg(F.min(F.struct("slot", "before")).alias("mixture_place"))
-    return docs.join(places, docs.doc_id.eqNullSafe(places.placed_id)).orderBy("mixture_place", "placed_id").select(*(docs[name] for name in docs.columns))
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(places, F.col("row.doc_id").eqNullSafe(F.col("placed_id"))).orderBy("mixture_place", "placed_id").select("row.*")

@@ -51,5 +51,5 @@ def with_ids(docs: DataFrame, ids: DataFrame, how: str, once: bool = False) -> D
     With ``once``, only one row of each id is returned.
     """
     key = lambda df: F.coalesce(df.doc_id, F.lit(-(2**63))).alias("listed_id")
-    found = docs.select("*", key(docs)).join(ids.select(key(ids)), "listed_id", how)
-    return (found.dropDuplicates(["listed_id"]) if once else found).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("row"), key(docs)).join(ids.select(key(ids)), "listed_id", how)
+    return (found.dropDuplicates(["listed_id"]) if once else found).select("row.*")
