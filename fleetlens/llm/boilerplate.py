@@ -36,6 +36,7 @@ def drop_site_lines(pages: DataFrame, ratio: float = 0.3, least: int = 3) -> Dat
     hashes = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
     seen = rows.select("host", F.explode(hashes).alias("line")).groupBy("host", "line").agg(F.count("*").alias("holding")).where(F.col("holding") >= least)
     common = seen.join(totals, "host").where(F.col("holding") > ratio * F.col("pages")).groupBy("host").agg(F.collect_list("line").alias("common"))
+    common = stored(common, "site-lines")  # its size is known then, and pages need not be shuffled for a short list
     found = rows.join(common, "host", "left").withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
     found = found.withColumn("kept", F.filter("lines", lambda line: ~F.array_contains("common", F.xxhash64(line))))
     return found.select("page_id", "host", F.array_join("kept", "\n").alias("text"), F.size("lines").cast("long").alias("n_lines"), (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"))
