@@ -11,7 +11,7 @@ import json
 import os
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetlens.llm import rans
+from fleetlens.llm.texts import ARROW
 
 FRAME_IDS = 1 << 21
 BLOCK_IDS = 1 << 19
@@ -186,11 +187,9 @@ def decode_frame(row: dict) -> np.ndarray:
     return np.concatenate(found)
 
 
-def read_tokens(frames: DataFrame) -> DataFrame:
-    """``doc_id``, ``start``, ``n_tokens`` and ``ids`` of every stored document.
-
-    ``start`` counts the ids of all documents stored before it.
-    """
+def _read(frames: DataFrame, name: str, kind: str, of_ids: Callable[[np.ndarray], object]) -> DataFrame:
+    """``doc_id``, ``start``, ``n_tokens`` and what ``of_ids`` makes of the ids, for every stored document."""
+    kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), ARROW[kind])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,18 +199,23 @@ def read_tokens(frames: DataFrame) -> DataFrame:
                 starts = ends - row["n_tokens"]
                 for first in range(0, len(ends), TEXTS):
                     some = slice(first, first + TEXTS)
-                    own = [ids[a:b].tobytes() for a, b in zip(starts[some], ends[some], strict=True)]
-                    n = len(own)
-                    yield pa.RecordBatch.from_arrays([pa.array([row["part"]] * n, pa.int32()), pa.array([row["frame"]] * n, pa.int32()), pa.array(row["doc_ids"][some], pa.int64()), pa.array(starts[some], pa.int64()), pa.array(row["n_tokens"][some], pa.int64()), pa.array(own, pa.binary())], names=["part", "frame", "doc_id", "inside", "n_tokens", "ids"])
+                    own = [of_ids(ids[a:b]) for a, b in zip(starts[some], ends[some], strict=True)]
+                    columns = ([row["part"]] * len(own), [row["frame"]] * len(own), row["doc_ids"][some], starts[some], row["n_tokens"][some], own)
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["part", "frame", "doc_id", "inside", "n_tokens", name])
 
     sizes = frames.select("part", "frame", F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b).alias("size"))
     parts = sizes.groupBy("part").agg(F.sum("size").alias("size"))
     earlier = lambda *keys: F.coalesce(F.sum("size").over(Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     offsets = sizes.withColumn("inside_part", earlier("part", "frame")).drop("size").join(parts.select("part", earlier("part").alias("before")), "part")
-    found = frames.mapInArrow(decode, "part int, frame int, doc_id long, inside long, n_tokens long, ids binary")
-    return found.join(offsets, ["part", "frame"]).select("doc_id", (F.col("before") + F.col("inside_part") + F.col("inside")).alias("start"), "n_tokens", "ids")
+    found = frames.mapInArrow(decode, f"part int, frame int, doc_id long, inside long, n_tokens long, {name} {kind}")
+    return found.join(offsets, ["part", "frame"]).select("doc_id", (F.col("before") + F.col("inside_part") + F.col("inside")).alias("start"), "n_tokens", name)
+
+
+def read_tokens(frames: DataFrame) -> DataFrame:
+    """``doc_id``, ``start`` (ids of all documents stored before it), ``n_tokens`` and ``ids`` (little-endian 32-bit numbers) of every stored document."""
+    return _read(frames, "ids", "binary", lambda ids: ids.tobytes())
 
 
 def token_digest(frames: DataFrame) -> DataFrame:
-    """:func:`read_tokens` with ``ids_crc32``, the CRC-32 of the ids as little-endian 32-bit numbers, in place of the ids."""
-    return read_tokens(frames).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    """:func:`read_tokens` with ``ids_crc32``, the unsigned CRC-32 of the ids, in their place."""
+    return _read(frames, "ids_crc32", "long", lambda ids: zlib.crc32(ids.tobytes()))
