@@ -125,10 +125,12 @@ def describe_groups(vectors: DataFrame, core: float = 0.75, rounds: int = 3) ->
     starts = centres.select("pool", *names, F.explode(F.array(F.lit(0), F.lit(1))).alias("start"))
     fits = starts.select("pool", "start", *(F.get(name, F.col("start")).alias(f"m{i}") for i, name in enumerate(names)), *(F.lit(0.0).alias(f"c{i}{j}") for i, j in pairs))
     for _ in range(rounds):
+        # Both small tables are stored, so that their size is known and no group's rows have to meet for a join.
         fits = stored(_factored(fits), "outlier-fits")
-        apart = vectors.join(fits, "pool").select("pool", "start", *names, F.log1p(_distance()).alias("distance"))
-        radius = apart.groupBy("pool", "start").agg((quantile(F.col("distance"), core) + 0.001).alias("radius"))
-        fits = apart.join(radius, ["pool", "start"]).where("distance <= radius").groupBy("pool", "start").agg(
+        distance = F.log1p(_distance())
+        radius = vectors.join(fits, "pool").groupBy("pool", "start").agg((quantile(distance, core) + 0.001).alias("radius"))
+        fits = stored(fits.join(radius, ["pool", "start"]), "outlier-fits")
+        fits = vectors.join(fits, "pool").where(distance <= F.col("radius")).groupBy("pool", "start").agg(
             *(F.avg(name).alias(f"m{i}") for i, name in enumerate(names)),
             *(F.covar_pop(names[i], names[j]).alias(f"c{i}{j}") for i, j in pairs),
         )
@@ -150,6 +152,7 @@ def judge(docs: DataFrame, cutoff: float = 6.5, least: int = 100) -> DataFrame:
     rows = stored(read.select("doc_id", "lang", "pool", "stats.*"), "outlier-statistics")
     rows = rows.withColumn("base_failed", base_failed({name: F.col(name) for name in rows.columns}))
     small = rows.where(~F.col("base_failed")).groupBy("pool").count().where(F.col("count") < least).select("pool", F.lit(True).alias("small"))
+    small = stored(small, "outlier-small-sources")
     rows = rows.join(small, "pool", "left").withColumn("pool", F.when(F.col("small"), F.col("lang")).otherwise(F.col("pool")))
     rows = rows.withColumns(vector({name: F.col(name) for name in rows.columns}))
     fits = describe_groups(rows.where(~F.col("base_failed")).select("pool", *SPREAD))
