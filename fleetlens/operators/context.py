@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators import exclusions, reach, rollups, scope, status
-from fleetlens.operators.sizing import broadcast_if_small
-from fleetlens.policy import Policy
+from fleetlens.operators.sizing import broadcast_if_small, fits
+from fleetlens.policy import ALL_SYSTEMS, Policy
 from fleetlens.sources.inventory import Fleet
 
 
@@ -55,6 +55,21 @@ class FleetView:
             return self._current_status
         return status.current_update_status(self.fleet.update_status)
 
+    @cached_property
+    def scoped_status(self) -> DataFrame:
+        """Current update states of the devices in scope, and perhaps of others.
+
+        For chosen collections with few members the raw feed is narrowed to
+        them before it is collapsed. A large scope would have to be shuffled
+        together with the raw feed, copies included, so it is left to the
+        report, which applies it to the collapsed rows either way.
+        """
+        chosen = self.policy.collection_ids
+        if self._current_status is not None or chosen is None or ALL_SYSTEMS in chosen or not fits(self.scope):
+            return self.current_status
+        feed = self.fleet.update_status.join(F.broadcast(self.scope), "device_id", "left_semi")
+        return status.current_update_status(feed)
+
     @cached_property
     def health(self) -> DataFrame:
         return status.current_device_health(self.fleet.device_health)

@@ -27,7 +27,7 @@ def update_deployment_coverage(view: FleetView) -> DataFrame:
     # Update ids are unique in the catalog, so this inner join keeps only
     # catalogued updates without repeating a row; the scope is applied by
     # the join with the devices' collection sets.
-    rows = view.with_update_lookup(view.current_status, titles.select("update_id"), TARGETED, scoped=True)
+    rows = view.with_update_lookup(view.scoped_status, titles.select("update_id"), TARGETED, scoped=True)
     missing = F.col("status") == STATUS_MISSING
     per_update = rows.groupBy("update_id").agg(
         F.count("*").alias("reporting"),

@@ -35,15 +35,16 @@ def explain_errors(view: FleetView) -> DataFrame:
 
 
 def _named_error_rows(view: FleetView, rows: DataFrame) -> DataFrame:
-    """Distinct (device name, code, text) of scoped devices in the device table."""
+    """Distinct (device name, code) of scoped devices in the device table, with the code's text."""
     names = view.fleet.devices.select("device_id", "device_name")
     text = error_text(view.fleet.error_catalog, *CATALOG_TEXT)
     return (
         rows.join(view.scope, "device_id", "left_semi")
         .join(names, "device_id")
+        .select("device_name", "error_code")
+        .distinct()
         .join(broadcast_if_small(text), "error_code", "left")
         .select(*ERROR_COLUMNS)
-        .distinct()
     )
 
 
@@ -55,7 +56,7 @@ def install_errors(
     ``update_ids`` restricts to some updates and ``code`` to one error code
     (code 0 gives nothing), both before the rows are de-duplicated.
     """
-    rows = view.current_status.where(
+    rows = view.scoped_status.where(
         (F.col("status") == STATUS_MISSING) & failing(F.col("error_code"))
     )
     if update_ids is not None:
@@ -101,7 +102,7 @@ def top_update_install_errors(view: FleetView, n: int = 10) -> DataFrame:
     """
     f = view.fleet
     pairs = (
-        view.current_status.where((F.col("status") == STATUS_MISSING) & failing(F.col("error_code")))
+        view.scoped_status.where((F.col("status") == STATUS_MISSING) & failing(F.col("error_code")))
         .join(view.scope, "device_id", "left_semi")
         .groupBy("update_id", "error_code")
         .agg(F.count("*").alias("devices"))

@@ -97,7 +97,7 @@ def device_update_facts(view: FleetView, scoped: bool = True) -> DataFrame:
     """
     kinds = (APPROVED, DEPLOYED)
     lookup = update_attributes(view).join(view.update_reach(*kinds), "update_id", "left")
-    states = view.current_status.select("device_id", "update_id", "status", "error_code").join(
+    states = (view.scoped_status if scoped else view.current_status).select("device_id", "update_id", "status", "error_code").join(
         broadcast_if_small(lookup), "update_id"
     )
     members = view.memberships.select("device_id", "in_scope", "_dev_collections", "update_collection_names")

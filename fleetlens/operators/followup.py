@@ -1,4 +1,4 @@
-"""Work lists for patch follow-up: overdue updates, rollout speed, and doubtful rollup reports."""
+"""Patch follow-up: overdue updates, rollout speed, what failing devices share, and doubtful rollup reports."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ def overdue_updates(view: FleetView) -> DataFrame:
     days_overdue``. Devices without an overdue update are not listed.
     """
     as_of = F.lit(view.policy.as_of).cast("timestamp_ntz")
-    missing = view.current_status.where(F.col("status") == STATUS_MISSING).join(view.scope, "device_id", "left_semi")
+    missing = view.scoped_status.where(F.col("status") == STATUS_MISSING).join(view.scope, "device_id", "left_semi")
     late = view.with_reach(missing.select("device_id", "update_id", "error_code"), DEADLINE).where(F.col("deadline") < as_of)
     per_device = late.groupBy("device_id").agg(
         F.count("*").alias("overdue"),
@@ -43,7 +43,7 @@ def rollup_adoption(view: FleetView) -> DataFrame:
     """
     title = r"^[0-9]{4}-(0[1-9]|1[0-2]) (" + "|".join(ROLLUP_STEMS) + ")"
     rollups = view.fleet.updates.where(norm(F.col("title")).rlike(title)).select("update_id", "title", "date_posted")
-    rows = view.current_status.join(view.scope, "device_id", "left_semi").join(broadcast_if_small(rollups), "update_id")
+    rows = view.scoped_status.join(view.scope, "device_id", "left_semi").join(broadcast_if_small(rollups), "update_id")
     days = F.date_diff("enforcement_time", "date_posted").alias("days_after_release")
     counted = rows.groupBy("update_id", "title", days).agg(F.count_if(F.col("status") == STATUS_INSTALLED).alias("installed"), F.count("*").alias("rows"))
     update = Window.partitionBy("update_id")
@@ -54,6 +54,31 @@ def rollup_adoption(view: FleetView) -> DataFrame:
     )
 
 
+def install_failure_hotspots(view: FleetView) -> DataFrame:
+    """What the devices that fail an update have in common.
+
+    One row per update, trait (operating system, build, client or agent
+    version) and value that a failing device has, NULL included: ``devices``
+    that report the update as missing or installed, those ``failing``, their
+    share in percent, and the share among the update's other devices (NULL
+    when there are none).
+    """
+    traits = {"os_name": "devices", "client_version": "devices", "os_build": "health", "agent_version": "health"}
+    devices = view.fleet.devices.select("device_id", *(t for t in traits if traits[t] == "devices"))
+    health = view.health_of(*(t for t in traits if traits[t] == "health")).drop("reported_at")
+    known = devices.join(view.scope, "device_id", "left_semi").join(health, "device_id", "left")
+    states = view.scoped_status.where(F.col("status").isin(STATUS_MISSING, STATUS_INSTALLED))
+    failed = (F.col("status") == STATUS_MISSING) & failing(F.col("error_code"))
+    # Devices alike in all traits are counted together before their traits are told apart.
+    alike = states.join(known, "device_id").groupBy("update_id", *traits).agg(F.count("*").alias("devices"), F.count_if(failed).alias("failing"))
+    each = F.explode(F.array(*(F.struct(F.lit(t).alias("trait"), F.col(t).alias("value")) for t in traits))).alias("t")
+    counts = alike.select("update_id", each, "devices", "failing").groupBy("update_id", "t.trait", "t.value").agg(F.sum("devices").alias("devices"), F.sum("failing").alias("failing"))
+    whole = Window.partitionBy("update_id", "trait")
+    others = {name: F.sum(name).over(whole) - F.col(name) for name in ("devices", "failing")}
+    share = counts.select("*", F.try_divide(100 * others["failing"], others["devices"]).alias("others_pct"))
+    return share.where("failing > 0").select("update_id", "trait", "value", "devices", "failing", (100 * F.col("failing") / F.col("devices")).alias("failing_pct"), "others_pct")
+
+
 def rollup_evidence_audit(view: FleetView) -> DataFrame:
     """Scoped devices whose reported rollup state and installed-hotfix inventory disagree.
 

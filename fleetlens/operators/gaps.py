@@ -32,7 +32,7 @@ GAP_COLUMNS = (
 
 def _undeployed_missing(view: FleetView, lookup: DataFrame) -> DataFrame:
     """Missing states of scoped devices for updates in ``lookup`` that no deployment reaches."""
-    missing = view.current_status.select("device_id", "update_id", "status").where(
+    missing = view.scoped_status.select("device_id", "update_id", "status").where(
         F.col("status") == STATUS_MISSING
     )
     return view.with_update_lookup(missing, lookup, DEPLOYED, scoped=True).where(~F.col(DEPLOYED))

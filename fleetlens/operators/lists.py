@@ -24,36 +24,39 @@ def flag(cond: Column) -> Column:
 
 
 def _installed_missing(status: Column) -> Column:
-    return F.when(status == STATUS_INSTALLED, "Installed").otherwise("Missing")
+    return F.when(status == STATUS_INSTALLED, "Installed").when(status.isNull(), "Unknown").otherwise("Missing")
 
 
 def device_list_view(summary: DataFrame) -> DataFrame:
-    """The twenty-column device list with labels and warning flags.
+    """The twenty-column device list, after each device's id, with warning flags.
 
-    Flags mark the cells a reader should look at; NULL never flags.
+    Flags mark the cells a reader should look at; NULL never flags. ``as_of``
+    tells which instant the list describes.
     """
     c = F.col
     return summary.select(
-        "device_name",
         "device_id",
-        "domain",
+        "device_name",
         "os_name",
-        "os_build",
+        "domain",
         "client_version",
-        yes_no(c("pending_reboot") >= 1).alias("reboot_pending"),
+        "os_build",
         "scan_error",
         "signature_age",
+        yes_no(c("pending_reboot") >= 1).alias("reboot_pending"),
         "days_since_online",
+        "days_since_logon",
+        "days_since_boot",
         "months_since_install",
-        "deployments_compliant",
-        "deployments_noncompliant",
+        "missing_all",
         "missing_approved",
         "missing_approved_errors",
+        "deployments_noncompliant",
         yes_no(c("overall_compliant") == 1).alias("compliant"),
         _installed_missing(c("last_rollup_status")).alias("last_rollup"),
         _installed_missing(c("current_rollup_status")).alias("current_rollup"),
-        "install_bucket",
         "update_collections",
+        "as_of",
         flag(c("scan_error") != 0).alias("flag_scan_error"),
         flag(c("signature_age") != 0).alias("flag_signature_age"),
         flag(c("missing_approved_errors") != 0).alias("flag_install_errors"),

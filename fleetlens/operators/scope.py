@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import matches_pattern, norm
@@ -17,12 +17,16 @@ from fleetlens.operators.sizing import broadcast_if_small
 from fleetlens.policy import UPDATE_DEPLOYMENT_TYPES
 
 
-def scope_devices(memberships: DataFrame, collection_ids: Sequence[str]) -> DataFrame:
+def selected(collection_ids: Sequence[str] | None) -> Column:
+    """Whether a membership row is of a selected collection; None selects every collection."""
+    if collection_ids is None:
+        return F.lit(True)
+    return F.col("collection_id").isin(*collection_ids) if collection_ids else F.lit(False)
+
+
+def scope_devices(memberships: DataFrame, collection_ids: Sequence[str] | None) -> DataFrame:
     """Distinct ``device_id`` of members of any selected collection."""
-    ids = list(collection_ids)
-    if not ids:
-        return memberships.where(F.lit(False)).select("device_id")
-    return memberships.where(F.col("collection_id").isin(*ids)).select("device_id").distinct()
+    return memberships.where(selected(collection_ids)).select("device_id").distinct()
 
 
 def collection_roles(deployments: DataFrame, collections: DataFrame) -> DataFrame:
@@ -39,7 +43,7 @@ def device_memberships(
     memberships: DataFrame,
     deployments: DataFrame,
     collections: DataFrame,
-    collection_ids: Sequence[str],
+    collection_ids: Sequence[str] | None,
 ) -> DataFrame:
     """Everything the reports need from collection membership, per device.
 
@@ -50,14 +54,12 @@ def device_memberships(
     groups are bounded by the number of collections, and the result is
     hash-partitioned on ``device_id`` like every other device-grain input.
     """
-    ids = list(collection_ids)
     roles = broadcast_if_small(collection_roles(deployments, collections))
-    selected = F.col("collection_id").isin(*ids) if ids else F.lit(False)
     return (
         memberships.join(roles, "collection_id", "left")
         .groupBy("device_id")
         .agg(
-            F.bool_or(selected).alias("in_scope"),
+            F.bool_or(selected(collection_ids)).alias("in_scope"),
             F.collect_set(F.when(F.col("_updates").isNotNull(), F.col("collection_id"))).alias(
                 "_dev_collections"
             ),
@@ -66,7 +68,7 @@ def device_memberships(
     )
 
 
-def device_count_in_scope(memberships: DataFrame, collection_ids: Sequence[str]) -> DataFrame:
+def device_count_in_scope(memberships: DataFrame, collection_ids: Sequence[str] | None) -> DataFrame:
     """One row, ``devices``: the size of the scope (0 for an empty selection)."""
     return scope_devices(memberships, collection_ids).agg(F.count("*").alias("devices"))
 

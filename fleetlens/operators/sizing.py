@@ -137,6 +137,13 @@ def catalog_sized(small: bool | Callable[[], bool]) -> Iterator[None]:
         _catalog_small.reset(token)
 
 
+def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether ``df`` is within both bounds, by a job that reads at most ``max_rows + 1`` of its rows."""
+    head = _measured(df.limit(max_rows + 1), "lookup")
+    total = head.agg(F.count("*").alias("n"), F.sum("b").alias("b")).first()
+    return _within(total["n"], total["b"], max_rows, max_bytes)
+
+
 def broadcast_if_small(
     df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
 ) -> DataFrame:
@@ -147,7 +154,5 @@ def broadcast_if_small(
     verdict = _catalog_small.get()
     known = None if verdict is None else verdict.get()
     if known is None:
-        head = _measured(df.limit(max_rows + 1), "lookup")
-        total = head.agg(F.count("*").alias("n"), F.sum("b").alias("b")).first()
-        known = _within(total["n"], total["b"], max_rows, max_bytes)
+        known = fits(df, max_rows, max_bytes)
     return F.broadcast(df) if known else df

@@ -748,3 +748,35 @@ SELECT device_id, device_name, last_rollup_status, if(found, 'inventory only', '
 FROM flags JOIN inventory USING (device_id) JOIN devices USING (device_id)
 WHERE (last_rollup_status IS NOT DISTINCT FROM 3) <> found
 """
+
+INSTALL_FAILURE_HOTSPOTS_SQL = """
+WITH current AS (
+    SELECT DISTINCT device_id, update_id, status, error_code FROM update_status
+    WHERE device_id IN (SELECT device_id FROM memberships WHERE collection_id = 'SMS00001')
+    QUALIFY rank() OVER (PARTITION BY device_id, update_id ORDER BY status_time DESC) = 1
+), health AS (
+    SELECT DISTINCT device_id, os_build, agent_version FROM device_health
+    QUALIFY rank() OVER (PARTITION BY device_id ORDER BY reported_at DESC) = 1
+), rows AS (
+    SELECT c.update_id, coalesce(c.status = 2 AND c.error_code <> 0, false) AS fails, t.trait,
+        CASE t.trait WHEN 'os_name' THEN d.os_name WHEN 'client_version' THEN d.client_version
+            WHEN 'os_build' THEN h.os_build ELSE h.agent_version END AS value
+    FROM current c JOIN devices d USING (device_id) LEFT JOIN health h USING (device_id)
+    CROSS JOIN (VALUES ('os_name'), ('client_version'), ('os_build'), ('agent_version')) t(trait)
+    WHERE c.status IN (2, 3)
+), totals AS (
+    SELECT update_id, trait, count(*) AS n, count(*) FILTER (WHERE fails) AS f FROM rows GROUP BY ALL
+), grouped AS (
+    SELECT update_id, trait, value, count(*) AS devices, count(*) FILTER (WHERE fails) AS failing FROM rows GROUP BY ALL
+)
+SELECT update_id, trait, value, devices, failing, 100.0 * failing / devices AS failing_pct,
+    CASE WHEN n > devices THEN 100.0 * (f - failing) / (n - devices) END AS others_pct
+FROM grouped JOIN totals USING (update_id, trait) WHERE failing > 0
+"""
+
+WATCH_INSTALL_FAILURES_SQL = """
+SELECT update_id, CAST(status_time AS DATE) AS day, count(DISTINCT device_id) AS reporting,
+    count(DISTINCT device_id) FILTER (WHERE status = 2 AND error_code <> 0) AS failing,
+    100.0 * failing / reporting AS failing_pct
+FROM update_status GROUP BY ALL
+"""

@@ -23,6 +23,7 @@ from fleetlens.operators import (
     counts,
     coverage,
     dashboard,
+    delivery,
     deployments,
     detail,
     devices,
@@ -36,13 +37,14 @@ from fleetlens.operators import (
     rollups,
     scope,
     summary,
+    watch,
 )
 from fleetlens.operators import sizing
 from fleetlens.operators.context import FleetView
 from fleetlens.policy import STATUS_MISSING, Policy
 from fleetlens.session import run_dir
 from fleetlens.sources import catalog, snapshot, validation
-from fleetlens.sources.inventory import load_fleet, read_table
+from fleetlens.sources.inventory import load_fleet, read_table, stream_table
 
 # Instant the bundled reports judge the fleet at: the end of the inventory
 # export's last day.
@@ -118,10 +120,33 @@ def device_compliance_summary(spark: SparkSession, root: str, policy: Policy | N
 
 
 @report
-def snapshot_device_summary(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
-    """Compute the summary once, store it with its computation instant, read it back."""
+def snapshot_device_summary(spark: SparkSession, root: str, policy: Policy | None = None, out: str | None = None) -> DataFrame:
+    """Compute the summary once, store it with its computation instant in the new folder ``out``, read it back.
+
+    The reports that take ``stored`` accept that table, and then compute no summary of their own.
+    """
     s = summary.device_summary(view(spark, root, policy))
-    return snapshot.snapshot_summary(s, run_dir(spark, "device_summary"), datetime.now())
+    return snapshot.snapshot_summary(s, out or run_dir(spark, "device_summary"), datetime.now())
+
+
+def _summary(spark: SparkSession, root: str, policy: Policy | None, stored: DataFrame | None) -> DataFrame:
+    """The summary that a report is based on: the ``stored`` one, which has its own policy, or a new one."""
+    if stored is None:
+        return summary.device_summary(view(spark, root, policy))
+    if policy is not None:
+        raise ValueError("a stored summary already has its policy; give one or the other")
+    return stored
+
+
+@report
+def collection_report_delivery(spark: SparkSession, root: str, policy: Policy | None = None, out: str | None = None) -> DataFrame:
+    """Write a device list for every collection to the new folder ``out``, and return one row for each list.
+
+    The policy's collections are not used: the summary covers the members of all of them.
+    """
+    v = view(spark, root, (policy or DEFAULT_POLICY).with_(collection_ids=None))
+    once = snapshot.snapshot_summary(summary.device_summary(v), run_dir(spark, "device_summary"), datetime.now())
+    return delivery.deliver_collection_lists(once, v.fleet.memberships, v.fleet.collections, out or run_dir(spark, "collection_lists"))
 
 
 # Indicators.
@@ -132,14 +157,9 @@ def fleet_dashboard(spark: SparkSession, root: str, policy: Policy | None = None
     return dashboard.fleet_dashboard(summary.summary_rows(view(spark, root, policy)))
 
 
-def _summary_kpi(spark, root, policy, name) -> DataFrame:
-    s = summary.device_summary(view(spark, root, policy))
-    return dashboard.kpi_rows(s, {name: dashboard.summary_indicators()[name]})
-
-
 @report
-def kpi_overall(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
-    return _summary_kpi(spark, root, policy, "overall")
+def kpi_overall(spark: SparkSession, root: str, policy: Policy | None = None, stored: DataFrame | None = None) -> DataFrame:
+    return dashboard.kpi_rows(_summary(spark, root, policy, stored), {"overall": dashboard.overall_ok()})
 
 
 @report
@@ -190,13 +210,17 @@ def kpi_undeployed(spark: SparkSession, root: str, policy: Policy | None = None)
 
 
 @report
-def recency_distribution(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
-    return dashboard.recency_distribution(summary.device_summary(view(spark, root, policy)))
+def recency_distribution(
+    spark: SparkSession, root: str, policy: Policy | None = None, stored: DataFrame | None = None
+) -> DataFrame:
+    return dashboard.recency_distribution(_summary(spark, root, policy, stored))
 
 
 @report
-def stalest_devices(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
-    return dashboard.stalest_devices(summary.device_summary(view(spark, root, policy)))
+def stalest_devices(
+    spark: SparkSession, root: str, policy: Policy | None = None, stored: DataFrame | None = None
+) -> DataFrame:
+    return dashboard.stalest_devices(_summary(spark, root, policy, stored))
 
 
 @report
@@ -290,7 +314,7 @@ def approved_updates(spark: SparkSession, root: str, policy: Policy | None = Non
     v = view(spark, root, policy)
     f = v.fleet
     return counts.approved_updates(
-        v.current_status, v.scope, v.device_collections, f.deployments, f.deployment_updates, v.excluded_ids
+        v.scoped_status, v.scope, v.device_collections, f.deployments, f.deployment_updates, v.excluded_ids
     )
 
 
@@ -318,7 +342,7 @@ def last_install(spark: SparkSession, root: str, policy: Policy | None = None) -
 @report
 def latest_rollup_status(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     v = view(spark, root, policy)
-    return rollups.latest_rollup_status(v.current_status, v.scope, v.rollups)
+    return rollups.latest_rollup_status(v.scoped_status, v.scope, v.rollups)
 
 
 @report
@@ -354,13 +378,17 @@ def device_health_view(spark: SparkSession, root: str, policy: Policy | None = N
 
 
 @report
-def devices_by_compliance(spark: SparkSession, root: str, state: int = 0, policy: Policy | None = None) -> DataFrame:
-    return lists.devices_by_compliance(summary.device_summary(view(spark, root, policy)), state)
+def devices_by_compliance(
+    spark: SparkSession, root: str, state: int = 0, policy: Policy | None = None, stored: DataFrame | None = None
+) -> DataFrame:
+    return lists.devices_by_compliance(_summary(spark, root, policy, stored), state)
 
 
 @report
-def devices_by_install_bucket(spark: SparkSession, root: str, bucket: str = "C", policy: Policy | None = None) -> DataFrame:
-    return lists.devices_by_install_bucket(summary.device_summary(view(spark, root, policy)), bucket)
+def devices_by_install_bucket(
+    spark: SparkSession, root: str, bucket: str = "C", policy: Policy | None = None, stored: DataFrame | None = None
+) -> DataFrame:
+    return lists.devices_by_install_bucket(_summary(spark, root, policy, stored), bucket)
 
 
 @report
@@ -394,8 +422,10 @@ def devices_by_current_rollup(spark: SparkSession, root: str, status: int = STAT
 
 
 @report
-def device_list_view(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
-    return lists.device_list_view(summary.device_summary(view(spark, root, policy)))
+def device_list_view(
+    spark: SparkSession, root: str, policy: Policy | None = None, stored: DataFrame | None = None
+) -> DataFrame:
+    return lists.device_list_view(_summary(spark, root, policy, stored))
 
 
 # Per-device detail.
@@ -545,6 +575,18 @@ def rollup_adoption(spark: SparkSession, root: str, policy: Policy | None = None
     return followup.rollup_adoption(view(spark, root, policy))
 
 
+@report
+def install_failure_hotspots(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
+    return followup.install_failure_hotspots(view(spark, root, policy))
+
+
+def watch_install_failures(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Count all update states that have arrived since the last run with the same ``out``, and return the daily counts."""
+    out = out or run_dir(spark, "install_failures")
+    watch.watch_failures(stream_table(spark, root, "update_status"), out, availableNow=True).awaitTermination()
+    return watch.watched_failures(spark, out)
+
+
 @report
 def rollup_evidence_audit(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     return followup.rollup_evidence_audit(view(spark, root, policy))

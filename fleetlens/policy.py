@@ -55,12 +55,13 @@ class Policy:
     """Parameters of one evaluation of the fleet.
 
     ``as_of`` is the instant ages and future-dated deployments are judged
-    against; ``month_index`` moves only the patch cycle back (1 is the
+    against; ``collection_ids`` of None selects the members of every
+    collection; ``month_index`` moves only the patch cycle back (1 is the
     previous cycle), not the ages.
     """
 
     as_of: datetime
-    collection_ids: tuple[str, ...] = (ALL_SYSTEMS,)
+    collection_ids: tuple[str, ...] | None = (ALL_SYSTEMS,)
     exclude_products: tuple[str, ...] = ANTIMALWARE_PRODUCTS
     exclude_reasons: frozenset[int] = field(
         default_factory=lambda: frozenset({REASON_NO_DEADLINE, REASON_DISABLED})

@@ -24,6 +24,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """An inventory table as a stream of its files; new files are picked up as they arrive."""
+    # Written as a pattern, the path may name a single file as well as a folder.
+    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(root, f"{{{name}}}"))
+
+
 def check_columns(spark: SparkSession, root: str, name: str) -> None:
     """Fail when the stored table lacks a declared column.
 

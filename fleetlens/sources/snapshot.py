@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 
 def snapshot_summary(summary: DataFrame, path: str, computed_at: datetime) -> DataFrame:
-    """Write ``summary`` with a ``computed_at`` column and return the stored copy.
+    """Write ``summary`` with a ``computed_at`` column to the new folder ``path`` and return the stored copy.
 
     Reading back the written table cuts the lineage, so later reports scan
     the snapshot instead of recomputing the summary.
     """
     stamped = summary.withColumn("computed_at", F.lit(computed_at).cast("timestamp_ntz"))
-    stamped.write.mode("overwrite").parquet(path)
+    stamped.write.parquet(path)
     return summary.sparkSession.read.parquet(path)
 
 

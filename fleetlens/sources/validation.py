@@ -80,7 +80,7 @@ def validate_inventory(spark: SparkSession, root: str, out: str) -> DataFrame:
     for name in TABLES:
         tagged = _rejection_reason(raw[name], name, raw)
         kept = tagged.where(F.col("_reason").isNull()).drop("_reason").distinct()
-        kept.write.mode("overwrite").parquet(table_path(out, name))
+        kept.write.parquet(table_path(out, name))
         rejected_parts.append(
             tagged.where(F.col("_reason").isNotNull()).select(
                 F.lit(name).alias("table_name"),
@@ -88,7 +88,7 @@ def validate_inventory(spark: SparkSession, root: str, out: str) -> DataFrame:
                 F.to_json(F.struct(*[F.col(c) for c in raw[name].columns])).alias("row"),
             )
         )
-    reduce(DataFrame.unionByName, rejected_parts).write.mode("overwrite").partitionBy(
+    reduce(DataFrame.unionByName, rejected_parts).write.partitionBy(
         "table_name"
     ).parquet(quarantine_path)
 

@@ -30,8 +30,11 @@ def _value(v):
         return int(v) if v.is_integer() else round(v, 6)
     if isinstance(v, pd.Timestamp):
         return None if pd.isna(v) else v.to_pydatetime().isoformat(sep=" ")
-    if isinstance(v, (datetime, date)):
-        return v.isoformat(sep=" ") if isinstance(v, datetime) else v.isoformat()
+    if isinstance(v, datetime):
+        return v.isoformat(sep=" ")
+    if isinstance(v, date):
+        # DuckDB hands dates to pandas as timestamps at midnight.
+        return f"{v.isoformat()} 00:00:00"
     if hasattr(v, "item"):
         return _value(v.item())
     if isinstance(v, (list, tuple)):

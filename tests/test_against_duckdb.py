@@ -14,6 +14,8 @@ from tests.conftest import data_root
 from tests.frames import compare, duckdb_over
 
 CASES = {
+    "install_failure_hotspots": (reports.install_failure_hotspots, sql.INSTALL_FAILURE_HOTSPOTS_SQL),
+    "watch_install_failures": (reports.watch_install_failures, sql.WATCH_INSTALL_FAILURES_SQL),
     "overdue_updates": (reports.overdue_updates, sql.OVERDUE_UPDATES_SQL),
     "rollup_adoption": (reports.rollup_adoption, sql.ROLLUP_ADOPTION_SQL),
     "rollup_evidence_audit": (reports.rollup_evidence_audit, sql.ROLLUP_EVIDENCE_SQL),
