@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.texts import stored, with_ids
+from fleetlens.operators.sizing import broadcast_if_small
 
 BLANKS = "[ \\t-\\r]+"
 SYMBOLS = "#*$%&|<>"
@@ -22,6 +23,15 @@ WINDOW = 8
 SPREAD = {"word_size": 0.10, "symbol_rate": 0.08, "repeat_rate": 0.08, "line_rate": 0.10}
 
 
+#: Largest table of sources that is copied to every executor, in bytes; a larger one is joined by shuffling.
+COPIED = 32 * 1024 * 1024
+
+
+def per_source(df: DataFrame, job: str) -> DataFrame:
+    """``df``, which has a row or two for each source, stored and measured, so that no source's documents have to meet for a join."""
+    return broadcast_if_small(stored(df, job), max_bytes=COPIED)
+
+
 def let(value: Column, body) -> Column:
     """``body`` of a value that is worked out once, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
@@ -125,18 +135,17 @@ def describe_groups(vectors: DataFrame, core: float = 0.75, rounds: int = 3) ->
     starts = centres.select("pool", *names, F.explode(F.array(F.lit(0), F.lit(1))).alias("start"))
     fits = starts.select("pool", "start", *(F.get(name, F.col("start")).alias(f"m{i}") for i, name in enumerate(names)), *(F.lit(0.0).alias(f"c{i}{j}") for i, j in pairs))
     for _ in range(rounds):
-        # Both small tables are stored, so that their size is known and no group's rows have to meet for a join.
-        fits = stored(_factored(fits), "outlier-fits")
+        fits = per_source(_factored(fits), "outlier-fits")
         distance = F.log1p(_distance())
         radius = vectors.join(fits, "pool").groupBy("pool", "start").agg((quantile(distance, core) + 0.001).alias("radius"))
-        fits = stored(fits.join(radius, ["pool", "start"]), "outlier-fits")
+        fits = per_source(fits.join(radius, ["pool", "start"]), "outlier-fits")
         fits = vectors.join(fits, "pool").where(distance <= F.col("radius")).groupBy("pool", "start").agg(
             *(F.avg(name).alias(f"m{i}") for i, name in enumerate(names)),
             *(F.covar_pop(names[i], names[j]).alias(f"c{i}{j}") for i, j in pairs),
         )
     fits = _factored(fits)
     best = fits.groupBy("pool").agg(F.min_by(F.struct(*fits.columns[2:]), F.struct("log_det", "start")).alias("fit"))
-    return stored(best.select("pool", "fit.*"), "outlier-fits")
+    return per_source(best.select("pool", "fit.*"), "outlier-fits")
 
 
 def judge(docs: DataFrame, cutoff: float = 6.5, least: int = 100) -> DataFrame:
@@ -152,7 +161,7 @@ def judge(docs: DataFrame, cutoff: float = 6.5, least: int = 100) -> DataFrame:
     rows = stored(read.select("doc_id", "lang", "pool", "stats.*"), "outlier-statistics")
     rows = rows.withColumn("base_failed", base_failed({name: F.col(name) for name in rows.columns}))
     small = rows.where(~F.col("base_failed")).groupBy("pool").count().where(F.col("count") < least).select("pool", F.lit(True).alias("small"))
-    small = stored(small, "outlier-small-sources")
+    small = per_source(small, "outlier-small-sources")
     rows = rows.join(small, "pool", "left").withColumn("pool", F.when(F.col("small"), F.col("lang")).otherwise(F.col("pool")))
     rows = rows.withColumns(vector({name: F.col(name) for name in rows.columns}))
     fits = describe_groups(rows.where(~F.col("base_failed")).select("pool", *SPREAD))
