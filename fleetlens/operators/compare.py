@@ -1,8 +1,8 @@
 """Side-by-side comparison of a few devices.
 
 A comparison is capped to a handful of devices (the lowest ids among those
-asked for), so its device set has a size bound set by the caller and is
-broadcast.
+asked for). Spark knows the cap when it plans the joins, and copies so small a
+device set to every executor.
 """
 
 from __future__ import annotations
@@ -29,15 +29,15 @@ COMPARE_COLUMNS = (
 )
 
 
-def comparison_devices(
-    devices: DataFrame, device_ids: Sequence[int] | DataFrame, limit: int = 6
-) -> DataFrame:
-    """The ``limit`` lowest listed ids present in the device table."""
-    if isinstance(device_ids, DataFrame):
-        chosen = devices.join(device_ids.select("device_id").distinct(), "device_id", "left_semi")
-    else:
-        chosen = devices.where(F.col("device_id").isin(*list(device_ids)))
-    return chosen.select("device_id", "device_name").orderBy("device_id").limit(limit)
+def _chosen(devices: DataFrame, device_ids: Sequence[int] | None, limit: int) -> DataFrame:
+    if device_ids is not None:
+        devices = devices.where(F.col("device_id").isin(*device_ids))
+    return devices.orderBy("device_id").limit(limit)
+
+
+def comparison_devices(devices: DataFrame, device_ids: Sequence[int] | None = None, limit: int = 6) -> DataFrame:
+    """The ``limit`` lowest of the given ids that the device table has; None stands for all of its ids."""
+    return _chosen(devices.select("device_id", "device_name"), device_ids, limit)
 
 
 def os_label(os_name, service_pack) -> F.Column:
@@ -47,7 +47,7 @@ def os_label(os_name, service_pack) -> F.Column:
 
 def compare_devices(
     view: FleetView,
-    device_ids: Sequence[int] | DataFrame,
+    device_ids: Sequence[int] | None = None,
     limit: int = 6,
     only_required: bool = False,
 ) -> DataFrame:
@@ -57,13 +57,8 @@ def compare_devices(
     per-device view; updates lacking either do not appear.
     """
     f = view.fleet
-    chosen = (
-        comparison_devices(f.devices, device_ids, limit)
-        .join(f.devices.select("device_id", "os_name", "service_pack"), "device_id")
-        .select("device_id", "device_name", os_label(F.col("os_name"), F.col("service_pack")).alias("os_label"))
-    )
-    # At most ``limit`` rows.
-    chosen = F.broadcast(chosen)
+    label = os_label(F.col("os_name"), F.col("service_pack")).alias("os_label")
+    chosen = _chosen(f.devices.select("device_id", "device_name", label), device_ids, limit)
     rows = view.current_status.join(chosen.select("device_id"), "device_id", "left_semi")
     if only_required:
         rows = rows.where(F.col("status") == STATUS_MISSING)
@@ -82,16 +77,16 @@ def compare_devices(
     )
 
 
-def comparison_matrix(cmp: DataFrame) -> DataFrame:
-    """One row per update title, three flag columns per compared device.
+def comparison_matrix(cmp: DataFrame, device_ids: Sequence[int]) -> DataFrame:
+    """One row per update title, three flag columns for each of ``device_ids``.
 
     Columns are named ``<device_id>_installed``, ``<device_id>_targeted`` and
     ``<device_id>_required``; ids rather than names, since two devices can
-    share a name.
+    share a name. Flags are NULL where a device doesn't report on the update.
     """
     return (
         cmp.groupBy("title")
-        .pivot("device_id")
+        .pivot("device_id", list(device_ids))
         .agg(
             F.bool_or("installed").alias("installed"),
             F.bool_or("targeted").alias("targeted"),

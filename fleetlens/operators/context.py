@@ -85,18 +85,6 @@ class FleetView:
             f.deployments, f.deployment_updates, f.update_categories, self.policy
         )
 
-    @cached_property
-    def product_excluded_updates(self) -> DataFrame:
-        """Distinct updates that exclude a deployment by their product."""
-        f = self.fleet
-        return (
-            exclusions.product_exclusions(
-                f.deployment_updates, f.update_categories, self.policy.exclude_products
-            )
-            .select("update_id")
-            .distinct()
-        )
-
     @cached_property
     def rollups(self) -> DataFrame:
         return rollups.rollup_updates(self.fleet.updates, self.policy.as_of, self.policy.month_index)

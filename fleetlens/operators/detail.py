@@ -10,7 +10,7 @@ lists are filters of the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import in_names
@@ -40,13 +40,15 @@ def update_labels(update_categories: DataFrame) -> DataFrame:
     return vendors.join(classes, "update_id")
 
 
+def is_security_class() -> Column:
+    """Whether a category row classifies its update as security or critical."""
+    return (F.col("category_type") == "UpdateClassification") & in_names(F.col("category_name"), SECURITY_CLASSIFICATIONS)
+
+
 def security_classes(update_categories: DataFrame) -> DataFrame:
     """(update, classification) for security and critical classifications."""
     return (
-        update_categories.where(
-            (F.col("category_type") == "UpdateClassification")
-            & in_names(F.col("category_name"), SECURITY_CLASSIFICATIONS)
-        )
+        update_categories.where(is_security_class())
         .select("update_id", F.col("category_name").alias("classification"))
         .distinct()
     )

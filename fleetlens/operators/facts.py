@@ -20,10 +20,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.text import in_names
 from fleetlens.operators.context import FleetView
 from fleetlens.operators.counts import failing
-from fleetlens.operators.detail import security_classes
+from fleetlens.operators.detail import is_security_class
 from fleetlens.operators.reach import APPROVED, DEPLOYED, reach_flags
+from fleetlens.operators.rollups import rollup_cycle
 from fleetlens.operators.sizing import broadcast_if_small
 from fleetlens.policy import COUNTED_ITEM_TYPES, STATUS_MISSING
 
@@ -50,30 +52,29 @@ def update_attributes(view: FleetView) -> DataFrame:
     ``gap_candidate``: a non-superseded security or critical update (an update
     absent from the catalog but classified counts as not superseded).
     """
-    f = view.fleet
-    updates = f.updates.select("update_id", "is_hidden", "item_type", "is_superseded")
-    security = security_classes(f.update_categories).select("update_id").distinct().withColumn("_sec", F.lit(True))
-    excluded = view.product_excluded_updates.withColumn("_excluded_product", F.lit(True))
-    rollups = view.rollups.select("update_id", "is_current", F.lower("title").alias("_title"))
-    ids = updates.select("update_id").unionByName(security.select("update_id")).distinct()
-    attrs = (
-        ids.join(updates, "update_id", "left")
-        .join(security, "update_id", "left")
-        .join(excluded, "update_id", "left")
-        .join(rollups, "update_id", "left")
+    f, policy = view.fleet, view.policy
+    false = F.lit(False)
+    cycle = rollup_cycle(F.col("title"), policy.as_of, policy.month_index)
+    updates = f.updates.select(
+        "update_id",
+        (F.col("item_type").isin(*COUNTED_ITEM_TYPES) & ~F.coalesce("is_hidden", false)).alias("_countable"),
+        F.coalesce("is_superseded", false).alias("_superseded"),
+        cycle.alias("is_current"),
+        F.when(cycle.isNotNull(), F.lower("title")).alias("_title"),
     )
-    counted = (
-        F.col("item_type").isin(*COUNTED_ITEM_TYPES)
-        & ~F.coalesce(F.col("is_hidden"), F.lit(False))
-        & F.col("_excluded_product").isNull()
+    classes = f.update_categories.groupBy("update_id").agg(
+        F.bool_or(is_security_class()).alias("_security"),
+        F.bool_or(in_names(F.col("category_name"), policy.exclude_products)).alias("_product"),
     )
-    gap = F.col("_sec").isNotNull() & ~F.coalesce(F.col("is_superseded"), F.lit(False))
+    deployed = f.deployment_updates.select("update_id", F.lit(True).alias("_in_deployment")).distinct()
+    attrs = updates.join(classes, "update_id", "full").join(deployed, "update_id", "left")
+    excluded = F.coalesce("_product", false) & F.coalesce("_in_deployment", false)
     return attrs.select(
         "update_id",
-        F.coalesce(counted, F.lit(False)).alias("counted"),
+        (F.coalesce("_countable", false) & ~excluded).alias("counted"),
         "is_current",
         "_title",
-        gap.alias("gap_candidate"),
+        (F.coalesce("_security", false) & ~F.coalesce("_superseded", false)).alias("gap_candidate"),
     )
 
 

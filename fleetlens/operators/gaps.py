@@ -59,7 +59,9 @@ def gap_impact(view: FleetView) -> DataFrame:
     """
     gaps = undeployed_gaps(view, include_superseded=True)
     per_update = gaps.groupBy("update_id").agg(F.count("*").alias("affected"))
-    return gaps.join(broadcast_if_small(per_update), "update_id").select(
+    # Gaps are joined with the catalog, so there is one count for each of its updates at most.
+    counts = broadcast_if_small(per_update, no_larger_than=view.fleet.updates)
+    return gaps.join(counts, "update_id").select(
         "device_id", "update_id", "classification", "title", "affected"
     )
 

@@ -31,12 +31,17 @@ def _is_rollup_of(title: Column, cycle: Column) -> Column:
     )
 
 
+def rollup_cycle(title: Column, as_of: datetime, month_index: int = 0) -> Column:
+    """True for a rollup of the current cycle, false for one of the last, NULL for any other update."""
+    t = F.lit(as_of).cast("timestamp_ntz")
+    last = F.when(_is_rollup_of(title, last_cycle(t, month_index)), False)
+    return F.when(_is_rollup_of(title, current_cycle(t, month_index)), True).otherwise(last)
+
+
 def rollup_catalog(updates: DataFrame, as_of: datetime, month_index: int = 0) -> DataFrame:
     """Updates that are rollups of the current or last cycle, with ``is_current``."""
-    t = F.lit(as_of).cast("timestamp_ntz")
-    cur = _is_rollup_of(F.col("title"), current_cycle(t, month_index))
-    last = _is_rollup_of(F.col("title"), last_cycle(t, month_index))
-    return updates.where(cur | last).select("update_id", "article_id", "title", cur.alias("is_current"))
+    cycle = rollup_cycle(F.col("title"), as_of, month_index)
+    return updates.select("update_id", "article_id", "title", cycle.alias("is_current")).where("is_current IS NOT NULL")
 
 
 def rollup_updates(updates: DataFrame, as_of: datetime, month_index: int = 0) -> DataFrame:

@@ -36,8 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
-# Rows and bytes a lookup (or each catalog table behind the lookups) may have
-# and still be copied to every executor.
+# Rows and bytes a lookup may have and still be copied to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
@@ -112,7 +111,10 @@ def measure_catalog(
     max_rows: int = BROADCAST_MAX_ROWS,
     max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> bool:
-    """Whether every catalog table is within both bounds (one job)."""
+    """Whether each catalog table is within the row bound, and all together within that of bytes (one job).
+
+    A lookup may join columns of several tables, so their sizes are added up.
+    """
     tallies = [_measured(tables[name], name) for name in CATALOG_TABLES]
     totals = (
         reduce(DataFrame.unionByName, tallies)
@@ -120,7 +122,7 @@ def measure_catalog(
         .agg(F.count("*").alias("n"), F.sum("b").alias("b"))
         .collect()
     )
-    return all(_within(row["n"], row["b"], max_rows, max_bytes) for row in totals)
+    return _within(max((row["n"] for row in totals), default=0), sum(row["b"] for row in totals), max_rows, max_bytes)
 
 
 @contextmanager
@@ -145,14 +147,19 @@ def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BRO
 
 
 def broadcast_if_small(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+    df: DataFrame,
+    max_rows: int = BROADCAST_MAX_ROWS,
+    max_bytes: int = BROADCAST_MAX_BYTES,
+    no_larger_than: DataFrame | None = None,
 ) -> DataFrame:
     """``broadcast(df)`` when the lookup is known or measured to be small, else ``df``.
 
-    ``df`` must be derived from the catalog tables only.
+    ``df`` must be derived from the catalog tables only, or have no more and
+    no wider rows than the catalog table ``no_larger_than``, which is then
+    measured in its place.
     """
     verdict = _catalog_small.get()
     known = None if verdict is None else verdict.get()
     if known is None:
-        known = fits(df, max_rows, max_bytes)
+        known = fits(df if no_larger_than is None else no_larger_than, max_rows, max_bytes)
     return F.broadcast(df) if known else df

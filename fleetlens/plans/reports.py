@@ -53,8 +53,13 @@ REPORT_AS_OF = datetime(2026, 12, 31)
 DEFAULT_POLICY = Policy(as_of=REPORT_AS_OF)
 
 
-def view(spark: SparkSession, root: str, policy: Policy | None = None) -> FleetView:
-    return FleetView(load_fleet(spark, root), policy or DEFAULT_POLICY)
+def view(spark: SparkSession, root: str, policy: Policy | None = None, names: Sequence[str] | None = None) -> FleetView:
+    """The fleet under ``root``; with ``names``, only the devices that carry one of them."""
+    fleet = load_fleet(spark, root)
+    if names is not None:
+        ids = scope.resolve_devices(fleet.devices, names).select("device_id").distinct()
+        fleet = fleet.of_devices(F.broadcast(ids) if sizing.fits(ids) else ids)
+    return FleetView(fleet, policy or DEFAULT_POLICY)
 
 
 def report(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -363,8 +368,8 @@ def update_collection_list(spark: SparkSession, root: str, policy: Policy | None
 
 
 @report
-def device_update_collections(spark: SparkSession, root: str) -> DataFrame:
-    f = view(spark, root).fleet
+def device_update_collections(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> DataFrame:
+    f = view(spark, root, names=names).fleet
     return collections.device_update_collections(f.devices, f.memberships, f.collections, f.deployments)
 
 
@@ -428,53 +433,56 @@ def device_list_view(
     return lists.device_list_view(_summary(spark, root, policy, stored))
 
 
-# Per-device detail.
+# Per-device detail: of every device, or of those that carry one of the given ``names``.
 
 
 @report
-def device_update_detail(spark: SparkSession, root: str) -> DataFrame:
-    return detail.device_update_detail(view(spark, root))
+def device_update_detail(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> DataFrame:
+    return detail.device_update_detail(view(spark, root, names=names))
 
 
 @report
-def missing_deployed(spark: SparkSession, root: str) -> DataFrame:
-    return detail.missing_deployed(view(spark, root))
+def missing_deployed(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> DataFrame:
+    return detail.missing_deployed(view(spark, root, names=names))
 
 
 @report
-def missing_not_deployed(spark: SparkSession, root: str) -> DataFrame:
-    return detail.missing_not_deployed(view(spark, root))
+def missing_not_deployed(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> DataFrame:
+    return detail.missing_not_deployed(view(spark, root, names=names))
 
 
 @report
-def missing_with_errors(spark: SparkSession, root: str) -> DataFrame:
-    return detail.missing_with_errors(view(spark, root))
+def missing_with_errors(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> DataFrame:
+    return detail.missing_with_errors(view(spark, root, names=names))
 
 
 @report
-def missing_updates(spark: SparkSession, root: str) -> DataFrame:
-    return detail.missing_updates(view(spark, root))
+def missing_updates(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> DataFrame:
+    return detail.missing_updates(view(spark, root, names=names))
 
 
 @report
-def missing_security(spark: SparkSession, root: str) -> DataFrame:
-    return detail.missing_security(view(spark, root))
+def missing_security(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> DataFrame:
+    return detail.missing_security(view(spark, root, names=names))
 
 
 @report
-def earliest_deadlines(spark: SparkSession, root: str) -> DataFrame:
-    return detail.earliest_deadlines(view(spark, root))
+def earliest_deadlines(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> DataFrame:
+    return detail.earliest_deadlines(view(spark, root, names=names))
 
 
 @report
-def device_deployment_state(spark: SparkSession, root: str) -> DataFrame:
+def device_deployment_state(
+    spark: SparkSession, root: str, policy: Policy | None = None, names: Sequence[str] | None = None
+) -> DataFrame:
     """Deployment list per device; by default only product exclusions apply."""
-    return deployments.device_deployment_state(view(spark, root, DEFAULT_POLICY.with_(exclude_reasons=frozenset())))
+    policy = policy or DEFAULT_POLICY.with_(exclude_reasons=frozenset())
+    return deployments.device_deployment_state(view(spark, root, policy, names))
 
 
 @report
-def maintenance_windows(spark: SparkSession, root: str) -> DataFrame:
-    f = view(spark, root).fleet
+def maintenance_windows(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> DataFrame:
+    f = view(spark, root, names=names).fleet
     return collections.maintenance_windows(f.devices, f.memberships, f.collections)
 
 
@@ -597,24 +605,23 @@ def rollup_evidence_audit(spark: SparkSession, root: str, policy: Policy | None
 
 @report
 def comparison_devices(spark: SparkSession, root: str, limit: int = 6, device_ids: Sequence[int] | None = None) -> DataFrame:
-    d = view(spark, root).fleet.devices
-    return compare.comparison_devices(d, d.select("device_id") if device_ids is None else device_ids, limit)
+    return compare.comparison_devices(view(spark, root).fleet.devices, device_ids, limit)
 
 
 @report
 def compare_devices(
     spark: SparkSession, root: str, limit: int = 6, only_required: bool = False, device_ids: Sequence[int] | None = None
 ) -> DataFrame:
-    v = view(spark, root)
-    chosen = v.fleet.devices.select("device_id") if device_ids is None else device_ids
-    return compare.compare_devices(v, chosen, limit, only_required)
+    return compare.compare_devices(view(spark, root), device_ids, limit, only_required)
 
 
 @report
-def comparison_matrix(spark: SparkSession, root: str, limit: int = 6) -> DataFrame:
-    return compare.comparison_matrix(compare_devices(spark, root, limit))
+def comparison_matrix(spark: SparkSession, root: str, limit: int = 6, device_ids: Sequence[int] | None = None) -> DataFrame:
+    """The comparison by update title. A first job looks up its devices (``limit`` at most), which name the columns."""
+    ids = [row.device_id for row in comparison_devices(spark, root, limit, device_ids).collect()]
+    return compare.comparison_matrix(compare_devices(spark, root, limit, device_ids=ids), ids)
 
 
 @report
-def comparison_totals(spark: SparkSession, root: str, limit: int = 6) -> DataFrame:
-    return compare.comparison_totals(compare_devices(spark, root, limit))
+def comparison_totals(spark: SparkSession, root: str, limit: int = 6, device_ids: Sequence[int] | None = None) -> DataFrame:
+    return compare.comparison_totals(compare_devices(spark, root, limit, device_ids=device_ids))

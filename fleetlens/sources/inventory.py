@@ -74,6 +74,15 @@ class Fleet:
             self._tables[name] = self._loader(name)
         return self._tables[name]
 
+    def of_devices(self, ids: DataFrame) -> Fleet:
+        """The same fleet with the rows of some devices only, those whose ``device_id`` is in ``ids``."""
+
+        def narrowed(name: str) -> DataFrame:
+            table = getattr(self, name)
+            return table.join(ids, "device_id", "left_semi") if "device_id" in table.columns else table
+
+        return Fleet(self.spark, loader=narrowed)
+
 
 def load_fleet(spark: SparkSession, root: str) -> Fleet:
     """Bind the inventory tables under ``root`` with their declared schemas."""

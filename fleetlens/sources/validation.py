@@ -14,24 +14,15 @@ quarantine table with the table name, the reason and the row as JSON.
 
 from __future__ import annotations
 
-from functools import reduce
-
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql import types as T
-
-from fleetlens.schemas import KEYS, REFERENCES, SCHEMAS, TABLES
+from fleetlens.schemas import KEYS, REFERENCES, TABLES
 from fleetlens.sources.inventory import check_columns, read_table, table_path
 
 QUARANTINE = "quarantine"
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("reason", T.StringType()),
-        T.StructField("row", T.StringType()),
-        T.StructField("table_name", T.StringType()),
-    ]
-)
+COUNTS = "table_name string, rows_read long, rows_kept long, rows_duplicate long, rows_rejected long"
 
 
 def _rejection_reason(df: DataFrame, name: str, raw: dict[str, DataFrame]) -> DataFrame:
@@ -65,66 +56,34 @@ def validate_inventory(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Validate every table under ``root`` and write the results under ``out``.
 
     Writes ``out/<table>.parquet`` with the kept rows of each table and
-    ``out/quarantine`` (partitioned by ``table_name``) with rejected rows.
-    Returns one row per table: ``table_name, rows_read, rows_kept,
-    rows_duplicate, rows_rejected``, where read = kept + duplicate +
-    rejected.
+    ``out/quarantine`` (partitioned by ``table_name``) with each distinct
+    rejected row and its number of ``copies``. Returns one row per table:
+    ``table_name, rows_read, rows_kept, rows_duplicate, rows_rejected``,
+    where read = kept + duplicate + rejected.
+
+    Each table is read, checked and shuffled once: equal rows are counted
+    together, and both outputs and the counts are taken from the result,
+    which Spark keeps on the executors' disks meanwhile and computes again
+    where it is lost.
     """
     for name in TABLES:
         check_columns(spark, root, name)
     raw = {name: read_table(spark, root, name) for name in TABLES}
     out = out.rstrip("/")
-    quarantine_path = f"{out}/{QUARANTINE}"
-
-    rejected_parts = []
-    for name in TABLES:
-        tagged = _rejection_reason(raw[name], name, raw)
-        kept = tagged.where(F.col("_reason").isNull()).drop("_reason").distinct()
-        kept.write.parquet(table_path(out, name))
-        rejected_parts.append(
-            tagged.where(F.col("_reason").isNotNull()).select(
-                F.lit(name).alias("table_name"),
-                F.col("_reason").alias("reason"),
-                F.to_json(F.struct(*[F.col(c) for c in raw[name].columns])).alias("row"),
-            )
-        )
-    reduce(DataFrame.unionByName, rejected_parts).write.partitionBy(
-        "table_name"
-    ).parquet(quarantine_path)
-
-    # Counts come from the written tables; Parquet answers them from footers
-    # and the partition directories without decoding rows.
-    # Explicit schemas: an empty result is written without part files.
-    quarantined = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
-    tallies = []
+    counts = []
     for name in TABLES:
-        tallies.append(raw[name].select(F.lit(name).alias("table_name"), F.lit("read").alias("kind")))
-        tallies.append(
-            spark.read.schema(SCHEMAS[name]).parquet(table_path(out, name)).select(
-                F.lit(name).alias("table_name"), F.lit("kept").alias("kind")
-            )
-        )
-    tallies.append(
-        quarantined.where(F.col("table_name").isin(*TABLES)).select(
-            "table_name", F.lit("rejected").alias("kind")
-        )
-    )
-    counts = (
-        reduce(DataFrame.unionByName, tallies)
-        .groupBy("table_name")
-        .agg(
-            F.count_if(F.col("kind") == "read").alias("rows_read"),
-            F.count_if(F.col("kind") == "kept").alias("rows_kept"),
-            F.count_if(F.col("kind") == "rejected").alias("rows_rejected"),
+        columns = raw[name].columns
+        checked = _rejection_reason(raw[name], name, raw).groupBy(*columns, "_reason").agg(F.count("*").alias("_copies"))
+        checked.persist(StorageLevel.DISK_ONLY)
+        kept, copies = F.col("_reason").isNull(), F.col("_copies")
+        checked.where(kept).select(*columns).write.parquet(table_path(out, name))
+        checked.where(~kept).select(
+            F.col("_reason").alias("reason"), F.to_json(F.struct(*columns)).alias("row"), copies.alias("copies")
+        ).write.parquet(f"{out}/{QUARANTINE}/table_name={name}")
+        total = lambda value: F.coalesce(F.sum(value), F.lit(0))
+        tally = checked.agg(
+            total(copies), F.count_if(kept), total(F.when(kept, copies - 1)), total(F.when(~kept, copies))
         )
-    )
-    # From the table names, so that a table without rows is reported too.
-    names = spark.range(1).select(F.explode(F.array(*map(F.lit, TABLES))).alias("table_name"))
-    counts = names.join(counts, "table_name", "left").fillna(0)
-    return counts.select(
-        "table_name",
-        "rows_read",
-        "rows_kept",
-        (F.col("rows_read") - F.col("rows_kept") - F.col("rows_rejected")).alias("rows_duplicate"),
-        "rows_rejected",
-    )
+        counts.append((name, *tally.first()))
+        checked.unpersist()
+    return spark.createDataFrame(counts, COUNTS)

@@ -55,6 +55,16 @@ def test_device_list_labels_and_flags(spark, stored):
     assert not any(blank[name] for name in blank.asDict() if name.startswith("flag_"))
 
 
+def test_drill_downs_list_the_devices_that_the_indicators_count(spark, root_small, stored):
+    overall = reports.kpi_overall(spark, root_small, stored=stored).first()
+    listed = [reports.devices_by_compliance(spark, root_small, state, stored=stored).collect() for state in (1, 0)]
+    assert [len(rows) for rows in listed] == [overall["ok_count"], overall["bad_count"]]
+    assert [{r["compliant"] for r in rows} for rows in listed] == [{"Yes"}, {"No"}]
+    counted = {r["bucket"]: r["devices"] for r in reports.recency_distribution(spark, root_small, stored=stored).where("metric = 'install'").collect()}
+    for bucket in "ABC":
+        assert reports.devices_by_install_bucket(spark, root_small, bucket, stored=stored).count() == counted[bucket]
+
+
 def test_every_collection_gets_a_list_of_its_members(spark, root_small, tmp_path):
     manifest = {r["collection_id"]: r for r in reports.collection_report_delivery(spark, root_small, out=f"{tmp_path}/lists").collect()}
     fleet = load_fleet(spark, root_small)

@@ -276,3 +276,48 @@ def test_reports_take_the_callers_names_ids_and_scope(spark, root_small):
     nobody = Policy(as_of=reports.REPORT_AS_OF, collection_ids=())
     assert reports.scan_errors(spark, root_small).count() > 0
     assert reports.scan_errors(spark, root_small, policy=nobody).count() == 0
+
+
+def test_per_device_reports_of_some_names(spark, root_small):
+    devices = load_fleet(spark, root_small).devices
+    names = [r[0] for r in devices.where("device_name is not null").orderBy("device_id").select("device_name").limit(40).collect()]
+    ids = [r["device_id"] for r in reports.resolve_devices(spark, root_small, names).collect()]
+    for report in (reports.device_update_detail, reports.missing_updates, reports.device_deployment_state, reports.device_update_collections, reports.maintenance_windows):
+        expected = report(spark, root_small).where(F.col("device_id").isin(ids)).collect()
+        assert expected and sorted(map(repr, report(spark, root_small, names=names).collect())) == sorted(map(repr, expected))
+        assert report(spark, root_small, names=[]).count() == 0
+
+
+def test_comparison_matrix_has_three_flags_for_each_device(spark):
+    labels = [("Company", "Contoso"), ("UpdateClassification", "Security Updates")]
+    fleet = make_fleet(
+        spark,
+        devices=[{"device_id": i, "device_name": "same name"} for i in (1, 2, 3)],
+        memberships=[{"collection_id": "ALL", "device_id": 1}],
+        updates=[{"update_id": 7, "title": "seven"}, {"update_id": 8, "title": "eight"}],
+        update_categories=[{"update_id": u, "category_type": kind, "category_name": name} for u in (7, 8) for kind, name in labels],
+        deployments=[_deployment(50)],
+        deployment_updates=[{"deployment_id": 50, "update_id": 7}],
+        update_status=[_status(1, 7, 3), _status(2, 7, 2), _status(1, 8, 2)],
+    )
+    ids = [1, 2, 3]
+    rows = {r["title"]: r for r in compare.comparison_matrix(compare.compare_devices(FleetView(fleet, POLICY), ids), ids).collect()}
+    flags = lambda title, device: tuple(rows[title][f"{device}_{flag}"] for flag in ("installed", "targeted", "required"))
+    assert flags("seven", 1) == (True, True, False) and flags("seven", 2) == (False, False, True)
+    assert flags("eight", 1) == (False, False, True) and flags("eight", 2) == flags("seven", 3) == (None, None, None)
+
+
+def test_rejected_rows_are_stored_once_with_their_copies(spark, tmp_path):
+    fleet = make_fleet(
+        spark,
+        devices=[{"device_id": 1}],
+        updates=[{"update_id": 7}],
+        update_status=[_status(1, 7, 2), _status(1, 7, 2), _status(5, 7, 2), _status(5, 7, 2), _status(1, 9, 3)],
+    )
+    for name in TABLES:
+        getattr(fleet, name).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    counts = {r["table_name"]: tuple(r)[1:] for r in validate_inventory(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()}
+    assert counts["update_status"] == (5, 1, 1, 3) and counts["hotfixes"] == (0, 0, 0, 0)
+    rejected = spark.read.parquet(f"{tmp_path}/out/quarantine").where("table_name = 'update_status'").collect()
+    assert {(r["reason"], r["copies"]) for r in rejected} == {("unknown device_id", 2), ("unknown update_id", 1)}
+    assert read_table(spark, f"{tmp_path}/out", "update_status").count() == 1
