@@ -4,6 +4,9 @@ Every document gets a vector of writing statistics. Within each language and sou
 covariance determinant describes the ordinary documents: starting from robust centres, the closest
 three quarters are kept and described anew until the description settles, and of several starts the
 tightest wins. Documents far from it by Mahalanobis distance are rejected.
+
+A small source says little about how its documents vary, so its covariances are blended with those
+that sources of its language have on average. Its centre stays its own, whatever its size.
 """
 
 from __future__ import annotations
@@ -122,8 +125,21 @@ def _factored(fits: DataFrame) -> DataFrame:
     return fits.withColumn("log_det", log_det).drop(*(f"c{i}{j}" for i in range(len(SPREAD)) for j in range(i + 1)))
 
 
-def describe_groups(vectors: DataFrame, core: float = 0.75, rounds: int = 3) -> DataFrame:
-    """Minimum-covariance-determinant centre ``mi`` and factor ``lij`` of each ``pool`` of ``vectors``.
+def _steadied(fits: DataFrame, steady: int) -> DataFrame:
+    """Blends each group's covariances ``cij`` of ``n`` rows with its language's, which count as ``steady`` rows.
+
+    The language's are taken within its groups, so that differences between their centres don't widen them.
+    """
+    names = [f"c{i}{j}" for i in range(len(SPREAD)) for j in range(i + 1)]
+    # A group's own centre takes up one of its rows. Languages whose groups have one row each have no covariances.
+    free = F.greatest(F.sum(F.col("n") - 1), F.lit(1))
+    shared = fits.groupBy("lang").agg(*((F.sum(F.col("n") * F.col(name)) / free).alias(f"lang_{name}") for name in names))
+    blended = {name: (F.col("n") * F.col(name) + steady * F.col(f"lang_{name}")) / (F.col("n") + steady) for name in names}
+    return fits.join(shared, "lang").withColumns(blended).drop("n", *(f"lang_{name}" for name in names))
+
+
+def describe_groups(vectors: DataFrame, core: float = 0.75, rounds: int = 3, steady: int = 30) -> DataFrame:
+    """Minimum-covariance-determinant centre ``mi`` and factor ``lij`` of each ``pool`` of ``vectors``, each within one ``lang``.
 
     The starts are the medians and the lower quartiles, with the least spreads. Each round is two
     aggregates: a quantile of the distances, and the moments of the rows within it. Quantiles are
@@ -131,40 +147,39 @@ def describe_groups(vectors: DataFrame, core: float = 0.75, rounds: int = 3) ->
     """
     names, pairs = list(SPREAD), [(i, j) for i in range(len(SPREAD)) for j in range(i + 1)]
     quantile = lambda value, share: F.percentile(F.round(value, 3), F.lit(share))
-    centres = vectors.groupBy("pool").agg(*(F.array(quantile(F.col(name), 0.5), quantile(F.col(name), 0.25)).alias(name) for name in names))
-    starts = centres.select("pool", *names, F.explode(F.array(F.lit(0), F.lit(1))).alias("start"))
-    fits = starts.select("pool", "start", *(F.get(name, F.col("start")).alias(f"m{i}") for i, name in enumerate(names)), *(F.lit(0.0).alias(f"c{i}{j}") for i, j in pairs))
+    centres = vectors.groupBy("lang", "pool").agg(*(F.array(quantile(F.col(name), 0.5), quantile(F.col(name), 0.25)).alias(name) for name in names))
+    vectors = vectors.drop("lang")
+    starts = centres.select("lang", "pool", *names, F.explode(F.array(F.lit(0), F.lit(1))).alias("start"))
+    fits = starts.select("lang", "pool", "start", *(F.get(name, F.col("start")).alias(f"m{i}") for i, name in enumerate(names)), *(F.lit(0.0).alias(f"c{i}{j}") for i, j in pairs))
     for _ in range(rounds):
         fits = per_source(_factored(fits), "outlier-fits")
         distance = F.log1p(_distance())
         radius = vectors.join(fits, "pool").groupBy("pool", "start").agg((quantile(distance, core) + 0.001).alias("radius"))
         fits = per_source(fits.join(radius, ["pool", "start"]), "outlier-fits")
-        fits = vectors.join(fits, "pool").where(distance <= F.col("radius")).groupBy("pool", "start").agg(
+        moments = vectors.join(fits, "pool").where(distance <= F.col("radius")).groupBy("lang", "pool", "start").agg(
+            F.count("*").alias("n"),
             *(F.avg(name).alias(f"m{i}") for i, name in enumerate(names)),
             *(F.covar_pop(names[i], names[j]).alias(f"c{i}{j}") for i, j in pairs),
         )
+        fits = _steadied(stored(moments, "outlier-moments"), steady)
     fits = _factored(fits)
-    best = fits.groupBy("pool").agg(F.min_by(F.struct(*fits.columns[2:]), F.struct("log_det", "start")).alias("fit"))
+    best = fits.groupBy("pool").agg(F.min_by(F.struct(*fits.columns[3:]), F.struct("log_det", "start")).alias("fit"))
     return per_source(best.select("pool", "fit.*"), "outlier-fits")
 
 
-def judge(docs: DataFrame, cutoff: float = 6.5, least: int = 100) -> DataFrame:
+def judge(docs: DataFrame, cutoff: float = 6.5) -> DataFrame:
     """``doc_id``, the statistics, ``base_failed``, ``distance`` and ``kept`` for every row of ``docs``.
 
     A document is kept if it passes the base rules and lies within ``cutoff`` robust standard
-    distances of its language and source; null is a language or source like any other. Sources with
-    fewer than ``least`` documents of a language are described together. Documents that fail the
-    base rules take no part in the description, and have no distance.
+    distances of its language and source; null is a language or source like any other. Documents that
+    fail the base rules take no part in the description, and have no distance.
     """
     key = lambda *names: F.concat_ws("\x01", *(F.coalesce(F.col(name).cast("string"), F.lit("\x02")) for name in names))
     read = docs.select("doc_id", key("lang").alias("lang"), key("lang", "source").alias("pool"), statistics(F.col("text").cast("string")).alias("stats"))
     rows = stored(read.select("doc_id", "lang", "pool", "stats.*"), "outlier-statistics")
     rows = rows.withColumn("base_failed", base_failed({name: F.col(name) for name in rows.columns}))
-    small = rows.where(~F.col("base_failed")).groupBy("pool").count().where(F.col("count") < least).select("pool", F.lit(True).alias("small"))
-    small = per_source(small, "outlier-small-sources")
-    rows = rows.join(small, "pool", "left").withColumn("pool", F.when(F.col("small"), F.col("lang")).otherwise(F.col("pool")))
     rows = rows.withColumns(vector({name: F.col(name) for name in rows.columns}))
-    fits = describe_groups(rows.where(~F.col("base_failed")).select("pool", *SPREAD))
+    fits = describe_groups(rows.where(~F.col("base_failed")).select("lang", "pool", *SPREAD))
     apart = rows.join(fits, "pool", "left").withColumn("distance", F.when(~F.col("base_failed"), F.sqrt(_distance())))
     kept = ~F.col("base_failed") & (F.col("distance") <= cutoff)
     return apart.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "distance")

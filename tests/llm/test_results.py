@@ -52,6 +52,14 @@ def test_outliers_leave_ordinary_documents(spark):
     assert {r.doc_id for r in found if not r.kept} == {1000 + i for i in range(20)}
 
 
+def test_small_sources_are_judged_by_their_own_style(spark):
+    table = lambda seed: " | ".join(prose(seed, 100).split())
+    rows = [(i, prose(i, 100), "en", "plain") for i in range(300)] + [(1000 + i, table(i), "en", "tables") for i in range(99)]
+    rows += [(2000 + i, table(i), "en", "few tables") for i in range(5)] + [(3000 + i, prose(i, 100), "en", "few") for i in range(12)] + [(4000, table(1), "en", "few")]
+    found = outliers.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in found if not r.kept} == {4000}
+
+
 def test_every_prefix_of_a_period_is_within_one_block(spark):
     shares = {"a": 50, "b": 25, "c": 1, "d": 10, "e": 14}
     plan = mixing.period_plan(spark.createDataFrame(list(shares.items()), "stream string, share long")).orderBy("slot").collect()
