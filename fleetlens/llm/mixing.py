@@ -1,4 +1,4 @@
-"""Interleaving sources to target weights by proportionate-fair scheduling, in DataFrame functions only.
+"""Interleaving sources to target weights by proportionate-fair scheduling.
 
 Each source's text is cut into blocks of equal size, and the mixture into slots of one block. A
 source with weight w may place its block k from slot ``floor(k / w)`` on and must have placed it by
@@ -6,11 +6,14 @@ source with weight w may place its block k from slot ``floor(k / w)`` on and mus
 number of slots every source is less than one block away from its target.
 
 Weights are whole shares of a period, and the plan of one period repeats. Only that plan is worked
-out slot by slot; every document then finds its own slot from the text that precedes it in its source.
+out slot by slot, from the sources' weights; every document then finds its own slot from the text that precedes it in its source.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from heapq import heappop, heappush
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,48 +22,53 @@ from fleetlens.llm.texts import stored
 #: Slices of the hash range, in each of which the running total of a stream is taken on its own.
 SLICES = 4096
 REST = "\x03rest"
-
-#: The slots of a period: which stream places which of its blocks. A stream with all its blocks placed is released in the next period.
-PERIOD_SQL = """
-aggregate(
-    sequence(0L, period - 1),
-    named_struct('placed', transform(shares, n -> 0L), 'slots', cast(array() as array<struct<deadline: bigint, i: int, release: bigint, k: bigint>>)),
-    (state, slot) -> transform(
-        array(array_min(filter(
-            transform(shares, (n, i) -> named_struct(
-                'deadline', ((state.placed[i] + 1) * period + n - 1) div n,
-                'i', i,
-                'release', (state.placed[i] * period) div n,
-                'k', state.placed[i])),
-            block -> block.release <= slot))),
-        next -> named_struct(
-            'placed', transform(state.placed, (n, i) -> if(i = next.i, n + 1, n)),
-            'slots', concat(state.slots, array(next))))[0],
-    state -> state.slots)
-"""
+PLAN_SCHEMA = "stream string, share long, period long, slot long, k long, release long, deadline long"
 
 
-def tempered_shares(sizes: DataFrame, exponent: float = 0.5, period: int = 1000, streams: int = 100) -> DataFrame:
+def tempered_shares(sizes: DataFrame, exponent: float = 0.5, period: int = 1000) -> DataFrame:
     """``stream`` and its whole ``share``, from the ``source`` and ``size`` of each source.
 
     Weights follow the size to the power ``exponent``: 1 keeps the natural mixture, 0 gives each
-    source the same. Every stream gets one share at least. Beyond the ``streams`` largest, the
-    sources form one stream together, which bounds the plan but leaves nothing out.
+    source the same. Every source is a stream of its own and gets one share at least. With many
+    sources the period grows to ten slots for each, so that those shares stay close to the weights.
     """
-    largest = sizes.orderBy(F.desc("size"), "source").limit(streams).select("source", F.col("source").alias("stream"))
-    named = sizes.join(largest, "source", "left").select(F.coalesce("stream", F.lit(REST)).alias("stream"), "size")
-    weights = named.groupBy("stream").agg(F.pow(F.sum("size"), F.lit(exponent)).alias("weight"))
-    total = F.sum("weight").over(Window.partitionBy(F.lit(0)))
-    return weights.select("stream", F.greatest(F.lit(1), F.round(period * F.col("weight") / total)).cast("long").alias("share"))
+    weights = sizes.select(F.col("source").alias("stream"), F.pow("size", F.lit(exponent)).alias("weight"))
+    every = Window.partitionBy(F.lit(0))
+    slots = F.greatest(F.lit(period), 10 * F.count("*").over(every))
+    return weights.select("stream", F.greatest(F.lit(1), F.round(slots * F.col("weight") / F.sum("weight").over(every))).cast("long").alias("share"))
+
+
+def period_slots(shares: list[int]) -> Iterator[tuple[int, int, int, int]]:
+    """For each slot of a period, the stream whose block it takes, that block's number, release and deadline.
+
+    A stream's next block waits until its release, then among the released ones for the earliest
+    deadline, so a slot costs the logarithm of the number of streams.
+    """
+    period = sum(shares)
+    waiting: dict[int, list[tuple[int, int, int, int]]] = {}
+    released: list[tuple[int, int, int, int]] = []
+
+    def wait(i: int, k: int, slot: int) -> None:
+        release, deadline = k * period // shares[i], -(-(k + 1) * period // shares[i])
+        waiting.setdefault(max(release, slot), []).append((deadline, i, release, k))
+
+    for i in range(len(shares)):
+        wait(i, 0, 0)
+    for slot in range(period):
+        for block in waiting.pop(slot, ()):
+            heappush(released, block)
+        deadline, i, release, k = heappop(released)
+        yield i, k, release, deadline
+        wait(i, k + 1, slot + 1)
 
 
 def period_plan(shares: DataFrame) -> DataFrame:
     """One row for each slot of a period: ``stream``, its block ``k``, ``slot``, ``release``, ``deadline``, ``share`` and ``period``."""
-    one = shares.agg(F.array_sort(F.collect_list(F.struct("stream", "share"))).alias("all"), F.sum("share").alias("period"))
-    listed = one.select("all", "period", F.col("all.share").alias("shares")).where("period > 0")
-    slots = listed.select("all", "period", F.posexplode(F.expr(PERIOD_SQL)).alias("slot", "block"))
-    chosen = F.get("all", F.col("block.i"))
-    return slots.select(chosen["stream"].alias("stream"), chosen["share"].alias("share"), "period", F.col("slot").cast("long").alias("slot"), "block.k", "block.release", "block.deadline")
+    streams = sorted((row.stream, row.share) for row in shares.select("stream", "share").collect())  # one row for each source
+    period = sum(share for _, share in streams)
+    slots = period_slots([share for _, share in streams])
+    rows = [(*streams[i], period, slot, k, release, deadline) for slot, (i, k, release, deadline) in enumerate(slots)]
+    return shares.sparkSession.createDataFrame(rows, PLAN_SCHEMA)
 
 
 def _source(source: Column) -> Column:

@@ -70,6 +70,17 @@ def test_every_prefix_of_a_period_is_within_one_block(spark):
         assert all(abs(placed[s] - (row.slot + 1) * n / 100) < 1 for s, n in shares.items())
 
 
+def test_every_source_has_its_own_target(spark):
+    rows = [(200 * n + i, "x" * 99, f"s{n}") for n in range(150) for i in range(4)]
+    placed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_chars=100).collect()
+    seen = Counter()
+    for row in sorted(placed, key=lambda r: r.slot):
+        assert row.release <= row.slot < row.deadline
+        seen[row.source] += 1
+        assert seen[row.source] - 1 == row.slot // 150
+    assert len(placed) == len({row.slot for row in placed}) == 600
+
+
 def test_license_phrases_and_suppression():
     found = licenses.scan("CC-BY. GNU Lesser General Public License, version 2.1; All\nrights reserved")
     assert found[:5] == (13, 3, 0, 10, "cc-by,gpl,reserved")
