@@ -17,12 +17,12 @@ from fleetlens.llm.texts import map_texts
 
 #: Words are runs of ASCII letters and digits and of anything beyond ASCII, in UTF-8, with A-Z as a-z.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-_GAP, _BEFORE, _AFTER = r"[^0-9a-z\x80-\xff]+", r"(?<![0-9a-z\x80-\xff])", r"(?![0-9a-z\x80-\xff])"
+_GAP, _BEFORE, _AFTER = r"(?:[^0-9a-z\x80-\xff]+)", r"(?<![0-9a-z\x80-\xff])", r"(?![0-9a-z\x80-\xff])"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """``pattern`` has one blank between words, whatever stands there in the text. ``confidence`` is also the priority."""
+    """``pattern`` has one blank between words, whatever stands there in the text; " ?" lets them be joined too. ``confidence`` is also the priority."""
 
     label: str
     keywords: frozenset[bytes]
@@ -73,7 +73,7 @@ CREATIVE_COMMONS = [
     ("by-nd", "by nd", "attribution no ?deriv(?:ative)?s(?: works)?"),
     ("by-nc", "by nc", "attribution non ?commercial"),
     ("by-nc-sa", "by nc sa", "attribution non ?commercial share ?alike"),
-    ("by-nc-nd", "by nc nd", "attribution non ?commercial no ?deriv(?:ative)?s(?: works)?"),
+    ("by-nc-nd", "by nc nd", "attribution (?:non ?commercial no ?deriv(?:ative)?s(?: works)?|no ?deriv(?:ative)?s non ?commercial)"),
 ]
 CREATIVE_COMMONS_VERSIONS = "1.0 2.0 2.5 3.0 4.0"
 

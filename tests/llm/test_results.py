@@ -81,6 +81,15 @@ def test_every_source_has_its_own_target(spark):
     assert len(placed) == len({row.slot for row in placed}) == 600
 
 
+def test_official_creative_commons_names():
+    names = {"by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nd": "Attribution-NoDerivatives", "by-nc": "Attribution-NonCommercial"}
+    names |= {"by-nc-sa": "Attribution-NonCommercial-ShareAlike", "by-nc-nd": "Attribution-NonCommercial-NoDerivatives"}
+    for label, name in [*names.items(), ("by-nc-nd", "Attribution-NoDerivs-NonCommercial"), ("by-nc", "Attribution Non-Commercial")]:
+        assert licenses.scan(f"Creative Commons {name}")[5] == f"cc-{label}"
+        for ending in ("4.0", "License 4.0", "4.0 International License"):
+            assert licenses.scan(f"Creative Commons {name} {ending}")[5] == f"cc-{label}-4.0"
+
+
 def test_license_phrases_and_suppression():
     found = licenses.scan("CC-BY. GNU Lesser General Public License, version 2.1; All\nrights reserved")
     assert found[:5] == (13, 3, 0, 10, "cc-by,gpl,reserved")
