@@ -22,10 +22,10 @@ def text_lines(html: Column) -> Column:
     return F.filter(lines, lambda line: line != "")
 
 
-def drop_site_lines(pages: DataFrame, ratio: float = 0.3, least: int = 3) -> DataFrame:
+def drop_site_lines(pages: DataFrame, ratio: float = 0.3) -> DataFrame:
     """``page_id``, ``host``, ``text``, ``n_lines`` and ``n_dropped`` of every row of ``pages``.
 
-    A line goes if more than ``ratio`` of the host's pages hold it, and at least ``least`` of them.
+    A line goes if more than ``ratio`` of the host's pages hold it; one that a single page holds stays.
     Pages without a readable host form a site of their own. Lines are compared by 64-bit hash. Pages
     are counted before anything meets by host, and a host has at most 1 / ``ratio`` times as many
     such lines as its pages have on average, so a site of any size leaves a short list.
@@ -34,7 +34,7 @@ def drop_site_lines(pages: DataFrame, ratio: float = 0.3, least: int = 3) -> Dat
     rows = stored(pages.select("page_id", host.alias("host"), text_lines(F.col("html")).alias("lines")), "page-lines")
     totals = rows.groupBy("host").agg(F.count("*").alias("pages"))
     hashes = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
-    seen = rows.select("host", F.explode(hashes).alias("line")).groupBy("host", "line").agg(F.count("*").alias("holding")).where(F.col("holding") >= least)
+    seen = rows.select("host", F.explode(hashes).alias("line")).groupBy("host", "line").agg(F.count("*").alias("holding")).where(F.col("holding") > 1)
     common = seen.join(totals, "host").where(F.col("holding") > ratio * F.col("pages")).groupBy("host").agg(F.collect_list("line").alias("common"))
     common = stored(common, "site-lines")  # its size is known then, and pages need not be shuffled for a short list
     found = rows.join(common, "host", "left").withColumn("common", F.coalesce("common", F.array().cast("array<long>")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.llm import boilerplate, decontaminate, licenses, mixing, outliers, personal, quality, secrets, simhash, tokens
 
@@ -58,3 +59,11 @@ def test_site_lines(spark):
     assert got[9].text == "Menu & more\nown line 9"
     assert (got[10].text, got[11].text) == ("", "")
     assert boilerplate.drop_site_lines(pages.limit(0)).count() == 0
+
+
+def test_lines_of_small_sites(spark):
+    shared = {"two": 2, "four": 4, "seven": 7}
+    rows = [(f"https://{host}.example/{i}", f"<p>{'Menu' if i < 2 else 'other'}{'' if i < 2 else i}</p><p>own {i}</p>") for host, n in shared.items() for i in range(n)]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    dropped = {r.host: r.n for r in boilerplate.drop_site_lines(pages).groupBy("host").agg(F.sum("n_dropped").alias("n")).collect()}
+    assert dropped == {"two.example": 2, "four.example": 2, "seven.example": 0}
