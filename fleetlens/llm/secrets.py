@@ -49,19 +49,18 @@ def matches(text: Column, pattern: str, group: int, least: int, kind: str, rank:
     return let(extract(0), placed)
 
 
-def training_samples(docs: DataFrame, documents: int = 20_000) -> DataFrame:
-    """``sample`` and whether it is ``random``: credentials and ordinary words of some documents, and encoded digests.
+def training_samples(docs: DataFrame) -> DataFrame:
+    """``sample`` and whether it is ``random``: credentials and ordinary words of all documents, and encoded digests.
 
-    About ``documents`` of them are read, evenly by a hash of their id; two tables of 128 by 128 need no more.
+    There is a digest for every ten documents, 2,000 at least, so that their part doesn't depend on the corpus's size.
     """
-    share = min(1.0, documents / max(1, docs.count()))
-    texts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(share * 1_000_000)).select(F.col("text").cast("string").alias("text"))
+    texts = docs.select(F.col("text").cast("string").alias("text"))
     pattern, group, _ = BASE["assign"]
     secret = texts.select(F.explode(F.regexp_extract_all("text", F.lit(pattern), F.lit(group))).alias("sample"), F.lit(True).alias("random"))
     words = texts.where(~F.col("text").rlike(pattern)).select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_]{8,}"), F.lit(0))).alias("sample"), F.lit(False).alias("random"))
     joined = words.select(F.concat("sample", F.initcap("sample")).alias("sample"), "random")  # as identifiers join words
     digest = F.sha2(F.col("id").cast("string"), 256)
-    digests = docs.sparkSession.range(2000).select(F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("sample"), F.lit(True).alias("random"))
+    digests = docs.sparkSession.range(max(2000, docs.count() // 10)).select(F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("sample"), F.lit(True).alias("random"))
     return secret.union(words).union(joined).union(digests)
 
 
@@ -71,7 +70,9 @@ def train(samples: DataFrame, smoothing: float = 1.0) -> list[float]:
     Entry ``128 * first + second``. Samples that are null or have one character add nothing.
     """
     pairs = F.transform(F.sequence(F.lit(1), F.length("sample") - 1), lambda i: pair(F.col("sample"), i))
-    counted = samples.where(F.length("sample") > 1).select(F.explode(pairs).alias("pair"), "random").where("pair is not null").groupBy("pair").agg(F.count_if("random").alias("random"), F.count_if(~F.col("random")).alias("other"))
+    distinct = samples.where(F.length("sample") > 1).groupBy("sample", "random").agg(F.count("*").alias("n"))  # words repeat a lot
+    number = lambda kind: F.sum(F.when(kind, F.col("n")).otherwise(0))
+    counted = distinct.select(F.explode(pairs).alias("pair"), "random", "n").where("pair is not null").groupBy("pair").agg(number(F.col("random")).alias("random"), number(~F.col("random")).alias("other"))
     counts = {row.pair: (row.random, row.other) for row in counted.collect()}  # at most 128 * 128 rows
     ratios = []
     for first in range(128):

@@ -181,6 +181,13 @@ def test_fingerprints_and_components(spark):
     assert {p: found.get(p, p) for p in prints} == root
 
 
+def test_every_document_shapes_the_secret_model(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("ordinary").alias("text"))
+    samples = secrets.training_samples(docs)
+    assert {r.sample: r["count"] for r in samples.where("not random").groupBy("sample").count().collect()} == {"ordinary": 30_000, "ordinaryOrdinary": 30_000}
+    assert samples.where("random").count() == 6_000
+
+
 def test_secrets_against_patterns_and_random_tokens(spark):
     assign = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
     others = [("access", re.compile("AKIA[A-Z0-9]+"), 16), ("hex", re.compile("[0-9a-f]+"), 32)]
