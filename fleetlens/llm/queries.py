@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlens.llm import boilerplate, decontaminate, licenses, mixing, outliers, personal, quality, secrets, simhash, tokens
+from fleetlens.llm import boilerplate, bytebpe, decontaminate, licenses, mixing, outliers, periods, personal, phrases, quality, secrets, simhash, tokens
 from fleetlens.session import run_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 END_ID = 2
 
 
@@ -17,9 +19,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,3 +75,21 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials and random tokens in each document."""
     documents = table(spark, folder, "documents")
     return secrets.scan_secrets(documents, secrets.train(secrets.training_samples(documents)))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def byte_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of each document's byte-level token ids, and of the bytes that those decode to."""
+    ranks = tokenizer_path(RANK_FILE)
+    found = bytebpe.decode(bytebpe.encode(table(spark, folder, "documents"), ranks), ranks)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def repeated_stretches(documents: DataFrame) -> DataFrame:
+    """The most often repeated stretch of words in each document, with checksums of all runs and of the text without the repeats."""
+    return periods.strongest_run(periods.periodic_runs(documents))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.session import run_dir
 
-ARROW = {"long": pa.int64(), "double": pa.float64(), "string": pa.string(), "boolean": pa.bool_(), "int": pa.int32(), "binary": pa.binary(), "array<float>": pa.list_(pa.float32())}
+ARROW = {"long": pa.int64(), "double": pa.float64(), "string": pa.string(), "boolean": pa.bool_(), "int": pa.int32(), "binary": pa.binary(), "array<float>": pa.list_(pa.float32()), "array<int>": pa.list_(pa.int32())}
 ROWS = 256
 
 
@@ -35,13 +35,14 @@ def map_texts(docs: DataFrame, compute: Callable[[list[str]], list[tuple]], colu
     return docs.select(docs.doc_id.cast("long").alias("doc_id"), docs.text.cast("string").alias("text")).mapInArrow(run, schema)
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, *parts: str) -> DataFrame:
     """``df`` written to a new folder of the cluster's shared checkpoint folder and read back.
 
-    What reads it later neither repeats the work nor depends on the executors that did it.
+    What reads it later neither repeats the work nor depends on the executors that did it. A reader that
+    asks for one value of the columns ``parts`` reads only its files.
     """
     path = f"{run_dir(df.sparkSession, job)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=list(parts) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
