@@ -11,7 +11,9 @@ phrase in too early, which costs work but changes no count, and it never keeps o
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -98,12 +100,18 @@ def count_phrases(texts: list[bytes], lang: str, words: _Words, longest: int, si
             yield size, pc.binary_join_element_wise(*(names.take(grouped[key].combine_chunks()) for key in keys), pa.scalar(b" ", pa.binary())), grouped["count_all"].combine_chunks()
 
 
+@lru_cache(maxsize=2)
+def _unpacked(table: bytes) -> np.ndarray:
+    """Kept by a Python worker for the tasks of a scan."""
+    return np.frombuffer(zlib.decompress(table), np.uint8)
+
+
 def _scan(shard: DataFrame, longest: int, single: bool, seen: np.ndarray, recent: np.ndarray) -> DataFrame:
     """The counts of one shard, summed."""
-    held = shard.sparkSession.sparkContext.broadcast((seen, recent))
+    held = shard.sparkSession.sparkContext.broadcast([zlib.compress(table.tobytes(), 1) for table in (seen, recent)])  # most bits are 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words()
+        words, tables = _Words(), [_unpacked(table) for table in held.value]
         for batch in batches:
             langs, raw = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for lang in dict.fromkeys(langs):
@@ -116,7 +124,7 @@ def _scan(shard: DataFrame, longest: int, single: bool, seen: np.ndarray, recent
                         continue
                     if len(words) > CACHED_WORDS:
                         words = _Words()
-                    for length, phrases, counts in count_phrases(own, lang, words, longest, single, *held.value):
+                    for length, phrases, counts in count_phrases(own, lang, words, longest, single, *tables):
                         columns = [pa.repeat(pa.scalar(lang, pa.string()), len(phrases)), phrases.cast(pa.string()), pa.repeat(pa.scalar(length, pa.int32()), len(phrases)), counts.cast(pa.int64())]
                         yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "n"])
                     own, size = [], 0
