@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.texts import stored
+from fleetlens.session import run_dir
 
 #: Bytes of text whose words are counted at once, unless a single text is longer.
 SPAN = 8_000_000
@@ -152,7 +153,7 @@ def _table(phrases: DataFrame) -> np.ndarray:
     return table.view(np.uint8)
 
 
-def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards: int = 4) -> tuple[DataFrame, DataFrame]:
+def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards: int = 2) -> tuple[DataFrame, DataFrame]:
     """Words and phrases that occur ``least`` times or more in a language, and the number of words of each language.
 
     Returns ``lang, phrase, size, f`` and ``lang, n``. Phrases have up to ``longest`` words, joined by one
@@ -162,36 +163,29 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     dealt = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), text.alias("text"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"))
     corpus = stored(dealt, "phrase-shards", "shard")
-    seen, recent, steps = np.zeros(BITS // 8, np.uint8), [], []
-    while len(steps) < shards or any(table.any() for table in recent):
-        step = len(steps)
-        shard = corpus.where(F.col("shard") == step % shards)
+    base, reader = run_dir(docs.sparkSession, "phrase-counts"), docs.sparkSession.read.schema(f"{COUNTS}, step int")
+    counted = lambda since, until: reader.option("basePath", base).parquet(*(f"{base}/step={step}" for step in range(max(0, since), until)))
+    seen, recent, step = np.zeros(BITS // 8, np.uint8), [], 0
+    while step < shards or any(table.any() for table in recent):
         latest = np.bitwise_or.reduce(recent) if recent else seen
-        steps.append(stored(_scan(shard, longest, step < shards, seen, latest), "phrase-counts").withColumn("step", F.lit(step)))
+        _scan(corpus.where(F.col("shard") == step % shards), longest, step < shards, seen, latest).write.parquet(f"{base}/step={step}")
         # Any so many steps in a row hold each shard once, so a sum over them never counts one twice.
-        window = _all(steps[-shards - 1 :]).where((F.col("size") < longest) & ((F.col("size") > 1) | F.lit(step < shards)))
-        total = lambda since, until: F.coalesce(F.sum(F.when(F.col("step").between(since, until), F.col("n"))), F.lit(0))
-        sums = window.groupBy("lang", "phrase").agg(total(step - shards + 1, step).alias("now"), total(step - shards, step - 1).alias("before"))
+        open_sizes = F.col("size").between(1 if step < shards else 2, longest - 1)
+        total = lambda since: F.sum(F.when((F.col("step") >= since) & (F.col("step") < since + shards), F.col("n")).otherwise(0))
+        sums = counted(step - shards, step + 1).where(open_sizes).groupBy("lang", "phrase").agg(total(step - shards + 1).alias("now"), total(step - shards).alias("before"))
         fresh = _table(sums.where((F.col("now") >= least) & (F.col("before") < least)))
-        seen, recent = seen | fresh, [*recent, fresh][-shards:]
-    counts = _all(steps)
-    number = [F.coalesce(F.max(F.when(F.col("step") % shards == shard, F.col("n"))), F.lit(0)) for shard in range(shards)]
+        seen, recent, step = seen | fresh, [*recent, fresh][-shards:], step + 1
+    counts = counted(0, step)
+    number = [F.max(F.when(F.col("step") % shards == shard, F.col("n")).otherwise(0)) for shard in range(shards)]
     found = counts.groupBy("lang", "phrase", "size").agg(sum(number[1:], number[0]).alias("f")).where(F.col("f") >= least)
     return stored(found, "frequent-phrases"), counts.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
 
 
-def _all(tables: list[DataFrame]) -> DataFrame:
-    out = tables[0]
-    for table in tables[1:]:
-        out = out.union(table)
-    return out
-
-
 def _part(first: Column, length: Column) -> Column:
     return F.array_join(F.slice("words", first, length), " ")
 
 
-def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int | None = 2000, absorb: int = 100, shards: int = 4) -> DataFrame:
+def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int | None = 2000, absorb: int = 100, shards: int = 2) -> DataFrame:
     """The phrases of each language whose words attract each other most: ``lang, rank, phrase, a, l, r, n, score``.
 
     ``a`` is how often the phrase occurs, ``l`` and ``r`` how often its two parts do, ``n`` the number of words of the
