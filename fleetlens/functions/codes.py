@@ -16,6 +16,11 @@ def error_hex(code: Column) -> Column:
     return F.concat(F.lit("0x"), F.upper(F.hex(code.cast("bigint").bitwiseAND(F.lit(LOW_32_BITS)))))
 
 
+def search_url(code: Column, engine: str = "https://duckduckgo.com/?q=") -> Column:
+    """A web search for the code's hex text, for codes that the error catalog doesn't explain; NULL for no error."""
+    return F.when(code != 0, F.concat(F.lit(engine + "windows+update+error+"), error_hex(code)))
+
+
 def in_int_range(code: Column) -> Column:
     """Whether the code fits a signed 32-bit integer."""
     return code.between(-(2**31), 2**31 - 1)

@@ -65,3 +65,10 @@ def parse_rollup_install_date(text: Column, imputed: Column) -> Column:
     """
     t = F.trim(text)
     return F.when(t.isNull() | (t == ""), imputed).otherwise(parse_calendar_date(t))
+
+
+def micros(time: Column) -> Column:
+    """Microseconds from 1970-01-01 to a timestamp without time zone, whatever the session's zone."""
+    second = F.extract(F.lit("SECOND"), time) * 1_000_000
+    days = F.date_diff(time, F.lit("1970-01-01").cast("date")).cast("long")
+    return ((days * 24 + F.hour(time)) * 60 + F.minute(time)) * 60_000_000 + second.cast("long")

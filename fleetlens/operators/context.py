@@ -70,6 +70,16 @@ class FleetView:
         feed = self.fleet.update_status.join(F.broadcast(self.scope), "device_id", "left_semi")
         return status.current_update_status(feed)
 
+    def states_of(self, updates: DataFrame) -> DataFrame:
+        """Current update states of only the given ``updates``, a catalog-sized list.
+
+        The raw feed is narrowed to them before it is collapsed, so states of other updates are never shuffled.
+        """
+        chosen = broadcast_if_small(updates.select("update_id").distinct())
+        if self._current_status is not None:
+            return self._current_status.join(chosen, "update_id", "left_semi")
+        return status.current_update_status(self.fleet.update_status.join(chosen, "update_id", "left_semi"))
+
     @cached_property
     def health(self) -> DataFrame:
         return status.current_device_health(self.fleet.device_health)
@@ -89,6 +99,11 @@ class FleetView:
     def rollups(self) -> DataFrame:
         return rollups.rollup_updates(self.fleet.updates, self.policy.as_of, self.policy.month_index)
 
+    @cached_property
+    def rollup_picks(self) -> DataFrame:
+        """Per device in scope, the state of each cycle's newest rollup."""
+        return rollups.rollup_picks(self.states_of(self.rollups), self.scope, self.rollups)
+
     @cached_property
     def device_collections(self) -> DataFrame:
         return self.memberships.select("device_id", "_dev_collections")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from fleetlens.functions.codes import deployment_state
 from fleetlens.operators import rollups
 from fleetlens.operators.context import FleetView
-from fleetlens.operators.facts import device_update_facts
 from fleetlens.operators.reach import TARGETED
 from fleetlens.operators.sizing import broadcast_if_small
 from fleetlens.policy import STATUS_INSTALLED, STATUS_MISSING
@@ -43,7 +42,7 @@ def update_deployment_coverage(view: FleetView) -> DataFrame:
 def collection_compliance_board(view: FleetView) -> DataFrame:
     """Per collection with members: devices, current rollup ok, last rollup ok."""
     f = view.fleet
-    picks = device_update_facts(view, scoped=False)
+    picks = rollups.rollup_picks(view.states_of(view.rollups), None, view.rollups)
     cur, last = rollups.flag_columns(F.col("current_pick"), F.col("last_pick"))
     # Distinct (collection, device) pairs: a repeated membership row must not
     # count a device twice. The pair is never a hot key, and the counts per

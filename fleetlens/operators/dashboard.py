@@ -137,5 +137,5 @@ def stalest_devices(summary: DataFrame, n: int = 10) -> DataFrame:
     devices the lower id comes first, also at the cut. Devices without any
     known install are not listed.
     """
-    aged = summary.where(F.col("days_since_install").isNotNull()).select(*STALEST_COLUMNS)
+    aged = summary.where(F.col("last_install").isNotNull()).select(*STALEST_COLUMNS)
     return aged.orderBy(F.desc("days_since_install"), "device_id").limit(n)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fleetlens.functions.text import norm
 from fleetlens.operators.context import FleetView
 from fleetlens.operators.counts import failing
-from fleetlens.operators.facts import device_update_facts
 from fleetlens.operators.reach import DEADLINE
 from fleetlens.operators.rollups import rollup_flags
 from fleetlens.operators.sizing import broadcast_if_small
@@ -43,7 +42,7 @@ def rollup_adoption(view: FleetView) -> DataFrame:
     """
     title = r"^[0-9]{4}-(0[1-9]|1[0-2]) (" + "|".join(ROLLUP_STEMS) + ")"
     rollups = view.fleet.updates.where(norm(F.col("title")).rlike(title)).select("update_id", "title", "date_posted")
-    rows = view.scoped_status.join(view.scope, "device_id", "left_semi").join(broadcast_if_small(rollups), "update_id")
+    rows = view.states_of(rollups).join(view.scope, "device_id", "left_semi").join(broadcast_if_small(rollups), "update_id")
     days = F.date_diff("enforcement_time", "date_posted").alias("days_after_release")
     counted = rows.groupBy("update_id", "title", days).agg(F.count_if(F.col("status") == STATUS_INSTALLED).alias("installed"), F.count("*").alias("rows"))
     update = Window.partitionBy("update_id")
@@ -89,7 +88,7 @@ def rollup_evidence_audit(view: FleetView) -> DataFrame:
     rollups = view.rollups.select(norm(F.col("kb")).alias("kb"), F.lit(True).alias("is_rollup")).distinct()
     hotfixes = view.fleet.hotfixes.select("device_id", norm(F.col("hotfix_id")).alias("kb"))
     found = hotfixes.join(broadcast_if_small(rollups), "kb", "left").groupBy("device_id").agg(F.coalesce(F.bool_or("is_rollup"), F.lit(False)).alias("in_inventory"))
-    flags = rollup_flags(device_update_facts(view)).select("device_id", "last_rollup_status")
+    flags = rollup_flags(view.rollup_picks).select("device_id", "last_rollup_status")
     reported = F.coalesce(F.col("last_rollup_status") == STATUS_INSTALLED, F.lit(False))
     names = view.fleet.devices.select("device_id", "device_name")
     rows = flags.join(found, "device_id").where(reported != F.col("in_inventory")).join(names, "device_id")

@@ -14,7 +14,6 @@ from fleetlens.functions.codes import yes_no
 from fleetlens.functions.recency import bucket, month_age
 from fleetlens.operators import rollups
 from fleetlens.operators.context import FleetView
-from fleetlens.operators.facts import device_update_facts
 from fleetlens.policy import STATUS_INSTALLED
 
 
@@ -127,7 +126,7 @@ def devices_pending_reboot(view: FleetView) -> DataFrame:
 
 
 def _rollup_list(view: FleetView, status: int, column: str) -> DataFrame:
-    picks = device_update_facts(view)
+    picks = view.rollup_picks
     cur, last = rollups.flag_columns(F.col("current_pick"), F.col("last_pick"))
     value = cur if column == "current_rollup_status" else last
     return (

@@ -87,6 +87,17 @@ def latest_rollup_status(
     )
 
 
+def rollup_picks(rollup_states: DataFrame, scope: DataFrame | None, rollups: DataFrame) -> DataFrame:
+    """Per device, the status of each cycle's newest-titled rollup: ``device_id, current_pick, last_pick``.
+
+    Every device of ``scope`` has a row, without rollup states one with NULLs. Without a scope, devices with rollup states have one.
+    """
+    current = F.col("is_current")
+    rows = _rollup_rows(rollup_states, scope, rollups).groupBy("device_id").agg(_newest(current).alias("c"), _newest(~current).alias("l"))
+    picks = rows.select("device_id", F.col("c.status").alias("current_pick"), F.col("l.status").alias("last_pick"))
+    return picks if scope is None else scope.join(picks, "device_id", "left")
+
+
 def flag_columns(current_pick: Column, last_pick: Column) -> tuple[Column, Column]:
     """(current_rollup_status, last_rollup_status) from the two picks.
 
@@ -103,12 +114,11 @@ def flag_columns(current_pick: Column, last_pick: Column) -> tuple[Column, Colum
     )
 
 
-def rollup_flags(facts: DataFrame) -> DataFrame:
-    """Per scoped device: ``current_rollup_status`` and ``last_rollup_status``.
+def rollup_flags(picks: DataFrame) -> DataFrame:
+    """Per device: ``current_rollup_status`` and ``last_rollup_status``.
 
-    ``facts`` are the scoped per-device facts of
-    :func:`fleetlens.operators.facts.device_update_facts`, one row per
-    scoped device.
+    ``picks`` has the ``current_pick`` and ``last_pick`` of each device, as
+    :func:`rollup_picks` and the summary's per-device facts do.
     """
     cur, last = flag_columns(F.col("current_pick"), F.col("last_pick"))
-    return facts.select("device_id", cur.alias("current_rollup_status"), last.alias("last_rollup_status"))
+    return picks.select("device_id", cur.alias("current_rollup_status"), last.alias("last_rollup_status"))

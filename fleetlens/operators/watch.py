@@ -10,6 +10,9 @@ changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +35,18 @@ def daily_failures(states: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def disk_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep what they remember on the executors' disks, since it outgrows their memory."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def watch_failures(states: DataFrame, out: str, **trigger) -> StreamingQuery:
     """Start keeping the daily counts of the stream ``states`` below ``out``.
 
@@ -44,7 +59,8 @@ def watch_failures(states: DataFrame, out: str, **trigger) -> StreamingQuery:
         counts.write.mode("append").parquet(f"{out}/counts")
 
     writer = daily_failures(states).writeStream.outputMode("update").foreachBatch(append)
-    return writer.option("checkpointLocation", f"{out}/progress").trigger(**trigger).start()
+    with disk_state(states.sparkSession):
+        return writer.option("checkpointLocation", f"{out}/progress").trigger(**trigger).start()
 
 
 def watched_failures(spark: SparkSession, out: str) -> DataFrame:

@@ -206,7 +206,7 @@ ERROR_CATALOG_CHECK_SQL = """
 SELECT error_code,
        '0x' || hex(error_code & 4294967295) AS code_hex,
        error_hex AS catalog_hex,
-       coalesce(upper(trim(error_hex)) = '0x' || hex(error_code & 4294967295), false) AS hex_matches,
+       coalesce(upper(trim(error_hex)) = '0X' || hex(error_code & 4294967295), false) AS hex_matches,
        error_code BETWEEN -2147483648 AND 2147483647 AS in_int_range,
        coalesce(length(trim(error_url)) > 0, false) AS has_url
 FROM error_catalog"""
@@ -780,3 +780,63 @@ SELECT update_id, CAST(status_time AS DATE) AS day, count(DISTINCT device_id) AS
     100.0 * failing / reporting AS failing_pct
 FROM update_status GROUP BY ALL
 """
+
+DEADLINE_COMPLIANCE_SQL = """
+WITH d AS (SELECT * FROM deployments WHERE is_enabled AND deployment_type IN (1, 5) AND deadline < TIMESTAMP '2026-12-31'),
+s AS (SELECT DISTINCT device_id, update_id, coalesce(status, -1) AS status, status_time,
+             CASE WHEN status = 3 AND enforcement_time < status_time THEN enforcement_time ELSE status_time END AS since
+      FROM update_status),
+due AS (SELECT DISTINCT d.deployment_id, d.deadline, s.device_id, s.update_id
+        FROM d JOIN deployment_updates USING (deployment_id) JOIN s USING (update_id)
+        JOIN memberships m ON m.collection_id = d.collection_id AND m.device_id = s.device_id),
+judged AS (SELECT deployment_id, device_id, update_id,
+                  arg_max(status, epoch_us(since)::HUGEINT * 10000000000000000 + epoch_us(status_time)) FILTER (WHERE since <= deadline) AS then_status,
+                  arg_max(status, status_time) AS now_status
+           FROM due JOIN s USING (device_id, update_id) GROUP BY ALL),
+counted AS (SELECT deployment_id, count(*) AS due, count(*) FILTER (WHERE then_status = 3) AS in_time,
+                   count(*) FILTER (WHERE coalesce(then_status, -1) <> 3 AND now_status = 3) AS late
+            FROM judged GROUP BY deployment_id)
+SELECT deployment_id, deployment_name, deadline, due, in_time, late, due - in_time - late AS open, 100 * in_time / due AS in_time_pct
+FROM counted JOIN d USING (deployment_id)"""
+
+FINISHED_DEPLOYMENTS_SQL = """
+WITH d AS (SELECT * FROM deployments WHERE deployment_type IN (1, 5) AND deadline < TIMESTAMP '2026-12-31'),
+s AS (SELECT device_id, update_id, arg_max(coalesce(status, -1), status_time) AS status FROM update_status GROUP BY ALL),
+c AS (SELECT DISTINCT deployment_id, update_id FROM deployment_updates),
+m AS (SELECT DISTINCT collection_id, device_id FROM memberships)
+SELECT deployment_id, deployment_name, collection_id, deadline,
+       (SELECT count(*) FROM c WHERE c.deployment_id = d.deployment_id) AS updates,
+       (SELECT count(*) FROM c JOIN updates u USING (update_id) WHERE c.deployment_id = d.deployment_id AND u.is_superseded) AS superseded,
+       (SELECT count(*) FROM m WHERE m.collection_id = d.collection_id) AS devices,
+       (SELECT count(*) FROM c JOIN s USING (update_id) JOIN m USING (device_id)
+        WHERE c.deployment_id = d.deployment_id AND m.collection_id = d.collection_id AND s.status = 3) AS installed
+FROM d
+WHERE NOT EXISTS (SELECT 1 FROM c JOIN s USING (update_id) JOIN m USING (device_id)
+                  WHERE c.deployment_id = d.deployment_id AND m.collection_id = d.collection_id AND s.status = 2)"""
+
+INSTALL_WINDOW_GAPS_SQL = """
+WITH d AS (SELECT *, greatest(start_time, TIMESTAMP '2026-12-31') AS since FROM deployments
+           WHERE is_enabled AND deployment_type IN (1, 5) AND deadline > TIMESTAMP '2026-12-31' AND override_windows IS DISTINCT FROM true),
+s AS (SELECT device_id, update_id, arg_max(coalesce(status, -1), status_time) AS status FROM update_status GROUP BY ALL),
+missing AS (SELECT deployment_id, device_id, count(DISTINCT update_id) AS missing
+            FROM d JOIN deployment_updates USING (deployment_id) JOIN s USING (update_id) JOIN memberships m USING (device_id)
+            WHERE m.collection_id = d.collection_id AND s.status = 2 GROUP BY ALL),
+w AS (SELECT DISTINCT device_id, w.start_time AS opens, w.duration_minutes AS minutes
+      FROM (SELECT device_id, unnest(service_windows) AS w FROM memberships JOIN collections USING (collection_id))
+      WHERE w.is_enabled AND w.window_type IN (1, 4) AND w.start_time IS NOT NULL AND w.duration_minutes > 0),
+openings AS (SELECT deployment_id, device_id, since, deadline, opens + k * INTERVAL 7 DAY AS opened, opens + k * INTERVAL 7 DAY + minutes * INTERVAL 1 MINUTE AS closed
+             FROM missing JOIN d USING (deployment_id) JOIN w USING (device_id), range(0, 1000) AS r(k)
+             WHERE opens + k * INTERVAL 7 DAY < deadline AND opens + k * INTERVAL 7 DAY + minutes * INTERVAL 1 MINUTE > since),
+merged AS (SELECT *, max(closed) OVER (PARTITION BY deployment_id, device_id ORDER BY opened, closed ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM openings),
+total AS (SELECT deployment_id, device_id,
+                 sum(greatest(0, epoch_us(least(closed, deadline)) - epoch_us(greatest(opened, since, coalesce(before, since))))) AS micros
+          FROM merged GROUP BY ALL)
+SELECT deployment_id, device_id, d.deadline, missing, CAST(coalesce(micros, 0) // 60000000 AS BIGINT) AS open_minutes
+FROM missing JOIN d USING (deployment_id) SEMI JOIN w USING (device_id) LEFT JOIN total USING (deployment_id, device_id)
+WHERE coalesce(micros, 0) // 60000000 < 60"""
+
+UPDATE_STATUS_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT device_id, update_id, status, status_time FROM update_status),
+n AS (SELECT *, row_number() OVER p AS place, lag(status) OVER p AS earlier FROM s WINDOW p AS (PARTITION BY device_id, update_id ORDER BY status_time))
+SELECT device_id, update_id, status, status_time AS valid_from, lead(status_time) OVER (PARTITION BY device_id, update_id ORDER BY status_time) AS valid_to
+FROM n WHERE place = 1 OR status IS DISTINCT FROM earlier"""

@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import (
+    alarms,
     collections,
     compare,
     counts,
     coverage,
     dashboard,
+    deadlines,
     delivery,
     deployments,
     detail,
@@ -32,8 +34,10 @@ from fleetlens.operators import (
     facts,
     followup,
     gaps,
+    history,
     hotfix,
     lists,
+    pilot,
     rollups,
     scope,
     summary,
@@ -179,7 +183,7 @@ def kpi_install_errors(spark: SparkSession, root: str, policy: Policy | None = N
 
 def _rollup_kpi(spark, root, policy, name) -> DataFrame:
     v = view(spark, root, policy)
-    flags = rollups.rollup_flags(facts.device_update_facts(v))
+    flags = rollups.rollup_flags(v.rollup_picks)
     return dashboard.kpi_rows(flags, {name: dashboard.summary_indicators()[name]})
 
 
@@ -347,13 +351,12 @@ def last_install(spark: SparkSession, root: str, policy: Policy | None = None) -
 @report
 def latest_rollup_status(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
     v = view(spark, root, policy)
-    return rollups.latest_rollup_status(v.scoped_status, v.scope, v.rollups)
+    return rollups.latest_rollup_status(v.states_of(v.rollups), v.scope, v.rollups)
 
 
 @report
 def rollup_flags(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
-    v = view(spark, root, policy)
-    return rollups.rollup_flags(facts.device_update_facts(v))
+    return rollups.rollup_flags(view(spark, root, policy).rollup_picks)
 
 
 @report
@@ -625,3 +628,54 @@ def comparison_matrix(spark: SparkSession, root: str, limit: int = 6, device_ids
 @report
 def comparison_totals(spark: SparkSession, root: str, limit: int = 6, device_ids: Sequence[int] | None = None) -> DataFrame:
     return compare.comparison_totals(compare_devices(spark, root, limit, device_ids=device_ids))
+
+
+@report
+def deadline_compliance(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    return deadlines.deadline_compliance(view(spark, root).fleet, as_of)
+
+
+@report
+def finished_deployments(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    return deadlines.finished_deployments(view(spark, root).fleet, as_of)
+
+
+@report
+def install_window_gaps(spark: SparkSession, root: str, as_of: datetime = REPORT_AS_OF, needed_minutes: int = 60) -> DataFrame:
+    return deadlines.install_window_gaps(view(spark, root).fleet, as_of, needed_minutes)
+
+
+@report
+def failure_alarms(spark: SparkSession, root: str) -> DataFrame:
+    fleet = view(spark, root).fleet
+    return alarms.failure_alarms(watch.daily_failures(fleet.update_status), fleet.updates)
+
+
+@report
+def updates_failing_together(spark: SparkSession, root: str, policy: Policy | None = None, min_devices: int = 2) -> DataFrame:
+    return alarms.updates_failing_together(view(spark, root, policy), min_devices)
+
+
+@report
+def failing_device_estimates(spark: SparkSession, root: str, collection_ids: Sequence[str] | None = None, days: int = 7, out: str | None = None) -> DataFrame:
+    """Store a summary for every collection and day in the new folder ``out``, and answer from it.
+
+    For other collections and days, give that folder's table to :func:`fleetlens.operators.alarms.failing_device_estimates`.
+    """
+    fleet, out = view(spark, root).fleet, out or run_dir(spark, "failing-devices")
+    summaries = alarms.summarise_failing_devices(fleet.update_status, fleet.memberships)
+    summaries.write.parquet(out)
+    return alarms.failing_device_estimates(spark.read.schema(summaries.schema).parquet(out), collection_ids, days)
+
+
+@report
+def pilot_group(spark: SparkSession, root: str, policy: Policy | None = None) -> DataFrame:
+    return pilot.pilot_group(view(spark, root, policy))
+
+
+@report
+def update_status_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Take in all update states that have arrived since the last run with the same ``out``, and return the history."""
+    out = out or run_dir(spark, "status-history")
+    history.keep_history(stream_table(spark, root, "update_status"), out, availableNow=True).awaitTermination()
+    return history.status_history(spark, out)

@@ -25,7 +25,7 @@ def load_error_catalog(error_catalog: DataFrame) -> DataFrame:
         "error_code",
         code_hex.alias("code_hex"),
         F.col("error_hex").alias("catalog_hex"),
-        F.coalesce(F.upper(F.trim("error_hex")) == code_hex, F.lit(False)).alias("hex_matches"),
+        F.coalesce(F.upper(F.trim("error_hex")) == F.upper(code_hex), F.lit(False)).alias("hex_matches"),
         in_int_range(F.col("error_code")).alias("in_int_range"),
         has_text(F.col("error_url")).alias("has_url"),
     )

@@ -14,6 +14,10 @@ from tests.conftest import data_root
 from tests.frames import compare, duckdb_over
 
 CASES = {
+    "deadline_compliance": (reports.deadline_compliance, sql.DEADLINE_COMPLIANCE_SQL),
+    "finished_deployments": (reports.finished_deployments, sql.FINISHED_DEPLOYMENTS_SQL),
+    "install_window_gaps": (reports.install_window_gaps, sql.INSTALL_WINDOW_GAPS_SQL),
+    "update_status_history": (reports.update_status_history, sql.UPDATE_STATUS_HISTORY_SQL),
     "install_failure_hotspots": (reports.install_failure_hotspots, sql.INSTALL_FAILURE_HOTSPOTS_SQL),
     "watch_install_failures": (reports.watch_install_failures, sql.WATCH_INSTALL_FAILURES_SQL),
     "overdue_updates": (reports.overdue_updates, sql.OVERDUE_UPDATES_SQL),

@@ -210,8 +210,8 @@ def test_superseded_gap_is_listed_but_not_counted(spark):
 
 
 def test_stalest_device_comes_first_and_ties_at_the_cut_go_by_id(spark):
-    # Device 1 is 500 days stale; devices 2 to 12 are 100 days stale.
-    ages = [(1, 500)] + [(d, 100) for d in range(2, 13)]
+    # Device 1 is 500 days stale; devices 2 to 12 are 100 days stale. Device 0 has no known install, which counts as age 999.
+    ages = [(0, 999), (1, 500)] + [(d, 100) for d in range(2, 13)]
     rows = [
         {c: (d if c == "device_id" else age if c in ("days_since_install", "months_since_install") else None)
          for c in dashboard.STALEST_COLUMNS}
@@ -221,6 +221,7 @@ def test_stalest_device_comes_first_and_ties_at_the_cut_go_by_id(spark):
         f"{c} {'string' if c in ('device_name', 'os_name') else 'bigint'}" for c in dashboard.STALEST_COLUMNS
     )
     df = spark.createDataFrame([tuple(r.values()) for r in rows], schema)
+    df = df.withColumn("last_install", F.when(F.col("device_id") > 0, F.lit("2026-01-01").cast("timestamp_ntz")))
     got = [r["device_id"] for r in dashboard.stalest_devices(df, 10).collect()]
     assert got == list(range(1, 11))
 
