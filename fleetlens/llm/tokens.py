@@ -99,6 +99,9 @@ class Encoder:
         self.whole, self.plain = Tokenizer.from_str(config), Tokenizer.from_str(config)
         self.plain.normalizer = None
         self.mark = self.plain.encode(MARK, add_special_tokens=False).ids
+        added = [token["content"] for token in json.loads(config).get("added_tokens", [])]
+        # A text that holds an added token in any letter case must not be lower-cased before the tokenizer sees it.
+        self.holds_added = re.compile("|".join(map(re.escape, added)), re.IGNORECASE).search if added else lambda text: None
         self.by_word = drops_blanks(json.loads(config)) and len(self.mark) == 1
         self.latin, self.other = WordCache(self._encode_marked), WordCache(self._encode)
 
@@ -118,7 +121,7 @@ class Encoder:
         if not self.by_word:
             ids, lengths = self._encode(texts)
             return np.split(ids, np.cumsum(lengths)[:-1])
-        latin = [not _BEYOND_LATIN(text) for text in texts]
+        latin = [not _BEYOND_LATIN(text) and not self.holds_added(text) for text in texts]
         found = {True: iter(self.latin([text.lower() for text, own in zip(texts, latin, strict=True) if own])), False: iter(self.other([text for text, own in zip(texts, latin, strict=True) if not own]))}
         return [next(found[own]) for own in latin]
 
