@@ -125,6 +125,26 @@ RULES = signatures()
 KEYWORDS = frozenset().union(*(r.keywords for r in RULES))
 
 
+class Reach:
+    """How far the findings reach that start at or before a word, in steps that grow with the logarithm of the text's length."""
+
+    def __init__(self, words: int) -> None:
+        self.ends = [0] * (words + 1)
+
+    def add(self, word: int, end: int) -> None:
+        word += 1
+        while word < len(self.ends):
+            self.ends[word] = max(self.ends[word], end)
+            word += word & -word
+
+    def until(self, word: int) -> int:
+        word, end = word + 1, 0
+        while word:
+            end = max(end, self.ends[word])
+            word &= word - 1
+        return end
+
+
 def scan(text: str) -> tuple:
     """Word count; number, first and last place of the base phrases; their labels; all labels; confidence of the best finding; all findings."""
     lowered = text.encode("utf-8", "replace").lower()
@@ -134,10 +154,13 @@ def scan(text: str) -> tuple:
     if not found:
         return len(words), 0, None, None, "", "", 0.0, ""
     starts = [m.start() for m in WORD.finditer(lowered)]
+    reach = Reach(len(starts))
     kept: list[tuple[Rule, int, int]] = []
-    for r, start, end in found:
-        if r.base or not any(a <= start and end <= b and other.confidence >= r.confidence for other, a, b in kept):
+    for r, start, end in found:  # those of the highest priority first
+        word = bisect_left(starts, start)
+        if r.base or reach.until(word) < end:
             kept.append((r, start, end))
+            reach.add(word, end)
     base = [(r.label, bisect_left(starts, start)) for r, start, _ in kept if r.base]
     places = [place for _, place in base] or [None]
     join = lambda labels: ",".join(sorted(set(labels)))
