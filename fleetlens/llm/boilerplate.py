@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.texts import stored
 
-HIDDEN = r"(?is)<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->"
+#: What is never shown; without an end, it hides the rest of the page.
+HIDDEN = r"(?is)<(script|style|noscript|template)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
 BREAKS = r"(?i)</?(p|div|li|ul|ol|dl|dt|dd|h[1-6]|tr|td|th|table|br|hr|nav|article|section|header|footer|main|aside|title|head|body|pre|blockquote|form|option)\b[^>]*>"
 ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 
@@ -15,7 +16,9 @@ ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'"
 def text_lines(html: Column) -> Column:
     """The visible lines of a page, one for each block element or line break; a null page has none."""
     text = F.regexp_replace(F.coalesce(html.cast("string"), F.lit("")), HIDDEN, " ")
-    text = F.regexp_replace(F.regexp_replace(text, BREAKS, "\n"), "<[^>]*>", "")
+    rest = F.substring_index(text, ">", -1)  # no tag ends here, so none is looked for
+    tagged = F.when(F.contains(text, F.lit(">")), F.left(text, F.length(text) - F.length(rest))).otherwise("")
+    text = F.concat(F.regexp_replace(F.regexp_replace(tagged, BREAKS, "\n"), "<[^>]*>", ""), rest)
     for entity, char in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(char))
     lines = F.transform(F.split(text, "\n"), lambda line: F.trim(F.regexp_replace(line, r"\s+", " ")))
