@@ -23,7 +23,7 @@ BASE = {
 }
 #: Tokens that may be random: long, with a digit and a letter.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
-SPAN = "array<struct<start: int, rank: int, end: int, kind: string>>"
+SPAN = "array<struct<start: int, rank: int, end: int, kind: string, match: string>>"
 
 
 def matches(text: Column, pattern: str, group: int, least: int, kind: str, rank: int) -> Column:
@@ -40,7 +40,7 @@ def matches(text: Column, pattern: str, group: int, least: int, kind: str, rank:
         def add(state: Column, part: Column) -> Column:
             begin = state["at"] + F.length(part["gap"])
             end = begin + F.coalesce(F.length(part["match"]), F.lit(0))
-            span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
+            span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), part["match"].alias("match"))
             fits = F.coalesce(F.length(part["value"]) >= least, F.lit(False))
             return F.struct(end.alias("at"), F.when(fits, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
@@ -69,10 +69,9 @@ def train(samples: DataFrame, smoothing: float = 1.0) -> list[float]:
 
     Entry ``128 * first + second``. Samples that are null or have one character add nothing.
     """
-    pairs = F.transform(F.sequence(F.lit(1), F.length("sample") - 1), lambda i: pair(F.col("sample"), i))
     distinct = samples.where(F.length("sample") > 1).groupBy("sample", "random").agg(F.count("*").alias("n"))  # words repeat a lot
     number = lambda kind: F.sum(F.when(kind, F.col("n")).otherwise(0))
-    counted = distinct.select(F.explode(pairs).alias("pair"), "random", "n").where("pair is not null").groupBy("pair").agg(number(F.col("random")).alias("random"), number(~F.col("random")).alias("other"))
+    counted = distinct.select(F.explode(pairs(F.col("sample"))).alias("pair"), "random", "n").where("pair is not null").groupBy("pair").agg(number(F.col("random")).alias("random"), number(~F.col("random")).alias("other"))
     counts = {row.pair: (row.random, row.other) for row in counted.collect()}  # at most 128 * 128 rows
     ratios = []
     for first in range(128):
@@ -82,10 +81,14 @@ def train(samples: DataFrame, smoothing: float = 1.0) -> list[float]:
     return ratios
 
 
-def pair(text: Column, i: Column) -> Column:
-    """The number of the pair of characters that starts at place ``i``, null beyond ASCII."""
-    first, second = F.ascii(F.substr(text, i, F.lit(1))), F.ascii(F.substr(text, i + 1, F.lit(1)))
-    return F.when((first < 128) & (second < 128), 128 * first + second)
+def pairs(text: Column) -> Column:
+    """The numbers of a text's pairs of neighbouring characters, null for those beyond ASCII. Texts have two characters at least."""
+
+    def joined(codes: Column) -> Column:
+        number = lambda first, second: F.when((first < 128) & (second < 128), 128 * first + second)
+        return F.transform(F.sequence(F.lit(0), F.length(text) - 2), lambda i: number(F.get(codes, i), F.get(codes, i + 1)))
+
+    return let(F.transform(F.split(text, ""), F.ascii), joined)  # the characters are read once, so long tokens take no longer for each
 
 
 def scan_secrets(docs: DataFrame, model: list[float], least_ratio: float = 1.0) -> DataFrame:
@@ -101,9 +104,7 @@ def scan_secrets(docs: DataFrame, model: list[float], least_ratio: float = 1.0)
     table = F.from_json(F.lit(json.dumps(model)), "array<double>")
 
     def is_random(span: Column) -> Column:
-        token = F.substr(F.col("text"), span["start"] + 1, span["end"] - span["start"])
-        steps = F.sequence(F.lit(1), span["end"] - span["start"] - 1)
-        ratio = let(token, lambda t: F.aggregate(steps, F.lit(0.0), lambda total, i: total + F.get(table, pair(t, i)))) / F.size(steps)
+        ratio = F.aggregate(pairs(span["match"]), F.lit(0.0), lambda total, pair: total + F.get(table, pair)) / (span["end"] - span["start"] - 1)
         return ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"])) & (ratio > least_ratio)
 
     write = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
