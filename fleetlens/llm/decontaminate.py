@@ -11,6 +11,7 @@ the document's own shingles.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.texts import with_ids
+from fleetlens.llm.texts import decided, numbered
 
 #: Words are runs of ASCII letters and digits and of anything beyond ASCII, in UTF-8, with A-Z as a-z.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -144,6 +145,17 @@ class Index:
         return [(i, n, share) for i, n in shared if (share := n / len(self.shingles[i][1])) >= threshold]
 
 
+_KEPT: dict[str, Index] = {}
+
+
+def _index(name: str, texts: list[str], words: int) -> Index:
+    """The index of the block called ``name``; a Python worker keeps the last one from task to task."""
+    if name not in _KEPT:
+        _KEPT.clear()
+        _KEPT[name] = Index(texts, words)
+    return _KEPT[name]
+
+
 def _spans(sizes: list[int]) -> Iterator[tuple[int, int]]:
     """Runs of texts that come to about ``SPAN`` bytes each."""
     first, total = 0, 0
@@ -171,11 +183,11 @@ def find_items(docs: DataFrame, benchmark: DataFrame, words: int = 5, threshold:
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        held = docs.sparkSession.sparkContext.broadcast(([row.item_id for row in rows], [row.text for row in rows]))
+        held = docs.sparkSession.sparkContext.broadcast((uuid.uuid4().hex, [row.item_id for row in rows], [row.text for row in rows]))
 
         def search(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
-            ids, item_texts = held.value
-            index = Index(item_texts, words)
+            name, ids, item_texts = held.value
+            index = _index(name, item_texts, words)
             for batch in batches:
                 raw = [text.encode("utf-8", "replace") for text in batch.column(1).to_pylist()]
                 matches = []
@@ -199,5 +211,6 @@ def find_items(docs: DataFrame, benchmark: DataFrame, words: int = 5, threshold:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item is found, with all their columns."""
-    return with_ids(docs, find_items(docs, benchmark, words, threshold).select("doc_id").distinct(), "left_anti")
+    """The rows of ``docs`` in which no benchmark item is found, with all their columns. Each row is judged by itself, whatever its id."""
+    rows, texts = numbered(docs, "contamination-rows")
+    return decided(rows, find_items(texts, benchmark, words, threshold).select("doc_id").distinct(), "left_anti")

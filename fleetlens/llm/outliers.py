@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.texts import stored, with_ids
+from fleetlens.llm.texts import decided, numbered, stored
 from fleetlens.operators.sizing import broadcast_if_small
 
 BLANKS = "[ \\t-\\r]+"
@@ -186,8 +186,6 @@ def judge(docs: DataFrame, cutoff: float = 6.5) -> DataFrame:
 
 
 def keep_ordinary(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`judge` keeps, with all their columns.
-
-    If an id occurs more than once, all its rows go as soon as one of them is rejected.
-    """
-    return with_ids(docs, judge(docs).where(~F.col("kept")), "left_anti")
+    """The rows of ``docs`` that :func:`judge` keeps, with all their columns. Each row is judged by itself, whatever its id."""
+    rows, texts = numbered(docs, "outlier-rows")
+    return decided(rows, judge(texts).where(~F.col("kept")), "left_anti")

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.texts import map_texts, stored, with_ids
+from fleetlens.llm.texts import decided, map_texts, numbered, stored
 
 SEED = 42
 CHUNK = 65_536
@@ -98,7 +98,9 @@ def links(prints: DataFrame, radius: int = 2) -> DataFrame:
     masks = [~sum(0xFF << 8 * byte for byte in dropped) for dropped in combinations(range(8), radius)]
     signed = lambda x: (x + 2**63) % 2**64 - 2**63
     keys = F.explode(F.array(*(F.struct(F.lit(n).alias("choice"), F.col("bits").bitwiseAND(F.lit(signed(m))).alias("kept")) for n, m in enumerate(masks))))
-    shards = prints.select("bits", keys.alias("key")).groupBy("key.choice", "key.kept").agg(F.collect_list("bits").alias("members")).where(F.size("members") > 1)
+    # The table is small but grows by each choice, so that is spread over as many tasks as any shuffle has.
+    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bits")
+    shards = spread.select("bits", keys.alias("key")).groupBy("key.choice", "key.kept").agg(F.collect_list("bits").alias("members")).where(F.size("members") > 1)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,6 +150,6 @@ def components(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFrame:
 
 
 def keep_one(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose id names their component, so one document of each group stays; a repeated id stays once."""
-    kept = components(docs, words, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return with_ids(docs, kept, "left_semi", once=True)
+    """One row of each group of near-duplicates in ``docs``, with all its columns. Ids don't matter, so they may be repeated or null."""
+    rows, texts = numbered(docs, "near-duplicate-rows")
+    return decided(rows, components(texts, words, radius).where("doc_id = component_id"), "left_semi")

@@ -1,4 +1,4 @@
-"""Helpers that the corpus operators share: mapping texts in batches, null-safe joins, stored tables."""
+"""Helpers that the corpus operators share: mapping texts in batches, stored tables, decisions about rows."""
 
 from __future__ import annotations
 
@@ -46,11 +46,15 @@ def stored(df: DataFrame, job: str, *parts: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_ids(docs: DataFrame, ids: DataFrame, how: str, once: bool = False) -> DataFrame:
-    """``docs`` whose ``doc_id`` is ("left_semi") or is not ("left_anti") in ``ids``; null is an id like any other.
+def numbered(docs: DataFrame, job: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs``, stored with a number for each, and the same as documents that have it for their ``doc_id``.
 
-    With ``once``, only one row of each id is returned.
+    What an operator decides about such a document then holds for one row, whatever ids are repeated or null.
     """
-    key = lambda df: F.coalesce(df.doc_id, F.lit(-(2**63))).alias("listed_id")
-    found = docs.select(F.struct("*").alias("row"), key(docs)).join(ids.select(key(ids)), "listed_id", how)
-    return (found.dropDuplicates(["listed_id"]) if once else found).select("row.*")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row_number"), F.struct("*").alias("row")), job)
+    return rows, rows.select(F.col("row_number").alias("doc_id"), *(f"row.{name}" for name in ("text", "lang", "source") if name in docs.columns))
+
+
+def decided(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """The ``rows`` of :func:`numbered` whose number is ("left_semi") or is not ("left_anti") a ``doc_id`` of ``found``, as they were."""
+    return rows.join(found.select(F.col("doc_id").alias("row_number")), "row_number", how).select("row.*")
