@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.recency import MISSING_AGE
 from fleetlens.policy import STATUS_INSTALLED
 
 KPI_COLUMNS = ("kpi", "ok_count", "bad_count", "total", "ok_pct", "bad_pct")
@@ -137,5 +138,6 @@ def stalest_devices(summary: DataFrame, n: int = 10) -> DataFrame:
     devices the lower id comes first, also at the cut. Devices without any
     known install are not listed.
     """
-    aged = summary.where(F.col("last_install").isNotNull()).select(*STALEST_COLUMNS)
+    # An unknown install has this many months and days; a known one can have as many days, but not months.
+    aged = summary.where(F.col("months_since_install") != MISSING_AGE).select(*STALEST_COLUMNS)
     return aged.orderBy(F.desc("days_since_install"), "device_id").limit(n)

@@ -221,7 +221,6 @@ def test_stalest_device_comes_first_and_ties_at_the_cut_go_by_id(spark):
         f"{c} {'string' if c in ('device_name', 'os_name') else 'bigint'}" for c in dashboard.STALEST_COLUMNS
     )
     df = spark.createDataFrame([tuple(r.values()) for r in rows], schema)
-    df = df.withColumn("last_install", F.when(F.col("device_id") > 0, F.lit("2026-01-01").cast("timestamp_ntz")))
     got = [r["device_id"] for r in dashboard.stalest_devices(df, 10).collect()]
     assert got == list(range(1, 11))
 
