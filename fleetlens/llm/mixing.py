@@ -6,7 +6,9 @@ source with weight w may place its block k from slot ``floor(k / w)`` on and mus
 number of slots every source is less than one block away from its target.
 
 Weights are whole shares of a period, and the plan of one period repeats. Only that plan is worked
-out slot by slot, from the sources' weights; every document then finds its own slot from the text that precedes it in its source.
+out slot by slot, from the weights; every document then finds its own slot from the text that precedes
+it in its source. Beyond a thousand sources, light ones of like weight take turns in a lane of the
+plan, so the plan stays small however many sources there are.
 """
 
 from __future__ import annotations
@@ -25,17 +27,30 @@ REST = "\x03rest"
 PLAN_SCHEMA = "stream string, share long, period long, slot long, k long, release long, deadline long"
 
 
-def tempered_shares(sizes: DataFrame, exponent: float = 0.5, period: int = 1000) -> DataFrame:
-    """``stream`` and its whole ``share``, from the ``source`` and ``size`` of each source.
+def tempered_lanes(sizes: DataFrame, exponent: float = 0.5, period: int = 1000, alone: int = 1000) -> DataFrame:
+    """The lane of each source and its turn there, from the ``stream`` and ``size`` of each source.
 
-    Weights follow the size to the power ``exponent``: 1 keeps the natural mixture, 0 gives each
-    source the same. Every source is a stream of its own and gets one share at least. With many
-    sources the period grows to ten slots for each, so that those shares stay close to the weights.
+    Weights follow the size to the power ``exponent``: 1 keeps the natural mixture, 0 gives each source
+    the same. The ``alone`` heaviest sources have a lane each. The others share lanes with sources whose
+    weights are within a tenth of theirs, and take turns there, so a few hundred more lanes hold any
+    number of them. A lane weighs as much as its members. Returns ``stream, lane, share`` (whole, of the
+    lane), ``members`` and ``member`` (from 0).
     """
-    weights = sizes.select(F.col("source").alias("stream"), F.pow("size", F.lit(exponent)).alias("weight"))
-    every = Window.partitionBy(F.lit(0))
+    weights = stored(sizes.select("stream", F.pow("size", F.lit(exponent)).alias("weight")), "mixture-weights")
+    heaviest = weights.orderBy(F.desc("weight"), "stream").limit(alone).select("stream", F.lit(True).alias("heavy"))
+    lane = F.when(F.col("heavy"), F.concat(F.lit("="), "stream")).otherwise(F.concat(F.lit("~"), F.floor(F.log("weight") / F.log(F.lit(1.1)))))
+    dealt = weights.join(F.broadcast(heaviest), "stream", "left").select("stream", "weight", lane.alias("lane"), F.pmod(F.xxhash64("stream"), F.lit(SLICES)).alias("slice"))
+
+    # Members are numbered slice by slice, since most sources may be in one lane.
+    slices = dealt.groupBy("lane", "slice").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
+    earlier = Window.partitionBy("lane").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select("lane", "slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    every = Window.partitionBy(F.lit(0))  # one row for each lane
     slots = F.greatest(F.lit(period), 10 * F.count("*").over(every))
-    return weights.select("stream", F.greatest(F.lit(1), F.round(slots * F.col("weight") / F.sum("weight").over(every))).cast("long").alias("share"))
+    share = F.greatest(F.lit(1), F.round(slots * F.col("weight") / F.sum("weight").over(every))).cast("long")
+    lanes = slices.groupBy("lane").agg(F.sum("n").alias("members"), F.sum("weight").alias("weight")).select("lane", "members", share.alias("share"))
+    number = F.row_number().over(Window.partitionBy("lane", "slice").orderBy("stream")) - 1
+    return dealt.withColumn("number", number).join(offsets, ["lane", "slice"]).join(lanes, "lane").select("stream", "lane", "share", "members", (F.col("offset") + F.col("number")).alias("member"))
 
 
 def period_slots(shares: list[int]) -> Iterator[tuple[int, int, int, int]]:
@@ -75,26 +90,29 @@ def _source(source: Column) -> Column:
     return F.coalesce(source.cast("string"), F.lit("\x02"))
 
 
-def mix(docs: DataFrame, shares: DataFrame | None = None, block_chars: int = 65_536) -> DataFrame:
+def mix(docs: DataFrame, shares: DataFrame | None = None, block_chars: int = 65_536, alone: int = 1000) -> DataFrame:
     """The place of every document in the mixture: sorting by ``slot``, then ``before``, gives its order.
 
     Returns ``doc_id``, ``source``, ``block`` (of its stream), ``release``, ``deadline``, ``slot`` and
     ``before`` (characters that precede it in its stream). ``shares`` has the ``stream`` (a source) and
-    whole ``share`` of each; sources that it doesn't name form one more stream with one share. Without
-    it :func:`tempered_shares` of the documents' own sizes hold. A document starts in the block where
-    the text before it ends; one longer than a block takes the place of its source's next blocks too.
-    Once a source has run out, its slots stay empty and the others go on in their proportions.
-    Within a source documents are shuffled by a hash of their id. Null is a source like any other.
+    whole ``share`` of each; sources that it doesn't name form one more stream with one share. Spark's
+    driver plans as many slots as those shares add up to. Without ``shares``, :func:`tempered_lanes` of
+    the documents' own sizes hold: the ``alone`` heaviest sources stay within one block of their targets,
+    and those that take turns in a lane within one and a half, with release and deadline of the lane's block.
+    A document starts in the block where the text before it ends; one longer than a block takes the
+    place of its source's next blocks too. Once a source has run out, its slots stay empty and the
+    others go on in their proportions. Within a source documents are shuffled by a hash of their id.
+    Null is a source like any other.
     """
     size = (F.length(F.coalesce(F.col("text").cast("string"), F.lit(""))) + 1).cast("long")
     rows = stored(docs.select("doc_id", "source", _source(F.col("source")).alias("stream"), size.alias("size"), F.xxhash64("doc_id").alias("spread")), "mixture-sizes")
     if shares is None:
-        shares = tempered_shares(rows.groupBy(F.col("stream").alias("source")).agg(F.sum("size").alias("size")))
+        lanes = stored(tempered_lanes(rows.groupBy("stream").agg(F.sum("size").alias("size")), alone=alone), "mixture-lanes")
     else:
-        shares = shares.select(_source(F.col("stream")).alias("stream"), F.col("share").cast("long")).union(docs.sparkSession.sql(f"SELECT '{REST}', 1L"))
-    plan = stored(period_plan(shares), "mixture-plan")
-    named = plan.select("stream", F.lit(True).alias("named")).distinct()
-    rows = rows.join(named, "stream", "left").withColumn("stream", F.when(F.col("named"), F.col("stream")).otherwise(REST))
+        named = shares.select(_source(F.col("stream")).alias("stream"), F.col("share").cast("long"))
+        rows = rows.join(named.select("stream", F.lit(True).alias("named")), "stream", "left").withColumn("stream", F.when(F.col("named"), F.col("stream")).otherwise(REST))
+        lanes = named.union(docs.sparkSession.sql(f"SELECT '{REST}', 1L")).select("stream", F.col("stream").alias("lane"), "share", F.lit(1).alias("members"), F.lit(0).alias("member"))
+    plan = stored(period_plan(lanes.select(F.col("lane").alias("stream"), "share").distinct()), "mixture-plan")
 
     # The running total of a stream is taken slice by slice, so that a large source is spread over many tasks.
     rows = rows.withColumn("slice", F.floor((F.col("spread") / 2.0**64 + 0.5) * SLICES))
@@ -102,13 +120,13 @@ def mix(docs: DataFrame, shares: DataFrame | None = None, block_chars: int = 65_
     offsets = rows.groupBy("stream", "slice").agg(F.sum("size").alias("size")).select("stream", "slice", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"))
     within = Window.partitionBy("stream", "slice").orderBy("spread", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("inside", F.coalesce(F.sum("size").over(within), F.lit(0))).join(offsets, ["stream", "slice"])
-    before = F.col("offset") + F.col("inside")
 
-    share = plan.select("stream", "share", "period").distinct()
-    placed = rows.join(share, "stream").select("doc_id", "source", "stream", before.alias("before"), F.expr(f"(offset + inside) div {block_chars}").alias("block"), "share", "period")
-    placed = placed.withColumns({"k": F.expr("block % share"), "past": F.expr("block div share * period")})
-    times = plan.select("stream", "k", "slot", "release", "deadline")
-    return placed.join(times, ["stream", "k"]).select("doc_id", "source", "block", *((F.col(name) + F.col("past")).alias(name) for name in ("release", "deadline", "slot")), "before")
+    placed = rows.join(lanes, "stream").withColumns({"before": F.col("offset") + F.col("inside"), "block": F.expr(f"(offset + inside) div {block_chars}")})
+    placed = placed.withColumn("turn", F.col("block") * F.col("members") + F.col("member"))  # the block's number in its lane
+    placed = placed.select("doc_id", "source", "lane", "before", "block", F.expr("turn % share").alias("k"), F.expr("turn div share").alias("periods"))
+    times = plan.select(F.col("stream").alias("lane"), "k", "slot", "release", "deadline", "period")
+    past = F.col("periods") * F.col("period")
+    return placed.join(times, ["lane", "k"]).select("doc_id", "source", "block", *((F.col(name) + past).alias(name) for name in ("release", "deadline", "slot")), "before")
 
 
 def in_mixture_order(docs: DataFrame, shares: DataFrame | None = None, block_chars: int = 65_536) -> DataFrame:

@@ -81,6 +81,29 @@ def test_every_source_has_its_own_target(spark):
     assert len(placed) == len({row.slot for row in placed}) == 600
 
 
+def test_many_sources_take_turns_near_their_targets(spark):
+    blocks = {f"s{n}": 40 if n < 3 else 10 if n < 40 else 4 for n in range(100)}
+    names = [name for name, n in blocks.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, "x" * 99, name) for i, name in enumerate(names)], "doc_id long, text string, source string")
+    sizes = docs.groupBy(F.col("source").alias("stream")).agg(F.sum(F.lit(100)).alias("size"))
+    lanes = {r.stream: r for r in mixing.tempered_lanes(sizes, alone=3).collect()}
+    assert len({r.lane for r in lanes.values()}) == 5
+    assert len({(r.lane, r.member) for r in lanes.values()}) == 100
+    period = sum({r.lane: r.share for r in lanes.values()}.values())
+    assert all(abs(lanes[name].share / lanes[name].members / period - n**0.5 / sum(n**0.5 for n in blocks.values())) < 0.001 for name, n in blocks.items())
+
+    placed = sorted(mixing.mix(docs, block_chars=100, alone=3).collect(), key=lambda r: r.slot)
+    assert len(placed) == len({r.slot for r in placed}) == len(names)
+    seen = Counter()
+    for row in placed:
+        own = lanes[row.source]
+        target = own.share / own.members / period
+        assert row.release <= row.slot < row.deadline
+        assert abs(seen[row.source] - row.slot * target) < (1 if own.members == 1 else 1.5)
+        seen[row.source] += 1
+        assert abs(seen[row.source] - (row.slot + 1) * target) < (1 if own.members == 1 else 1.5)
+
+
 def test_official_creative_commons_names():
     names = {"by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nd": "Attribution-NoDerivatives", "by-nc": "Attribution-NonCommercial"}
     names |= {"by-nc-sa": "Attribution-NonCommercial-ShareAlike", "by-nc-nd": "Attribution-NonCommercial-NoDerivatives"}
