@@ -13,16 +13,20 @@ BREAKS = r"(?i)</?(p|div|li|ul|ol|dl|dt|dd|h[1-6]|tr|td|th|table|br|hr|nav|artic
 ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 
 
-def text_lines(html: Column) -> Column:
-    """The visible lines of a page, one for each block element or line break; a null page has none."""
-    text = F.regexp_replace(F.coalesce(html.cast("string"), F.lit("")), HIDDEN, " ")
+def _without_tags(text: Column) -> Column:
     rest = F.substring_index(text, ">", -1)  # no tag ends here, so none is looked for
     tagged = F.when(F.contains(text, F.lit(">")), F.left(text, F.length(text) - F.length(rest))).otherwise("")
-    text = F.concat(F.regexp_replace(F.regexp_replace(tagged, BREAKS, "\n"), "<[^>]*>", ""), rest)
+    return F.concat(F.regexp_replace(F.regexp_replace(tagged, BREAKS, "\n"), "<[^>]*>", ""), rest)
+
+
+def text_lines(html: Column) -> Column:
+    """The visible lines of a page, one for each block element or line break; a null page has none."""
+    shown = F.regexp_replace(F.coalesce(html.cast("string"), F.lit("")), HIDDEN, " ")
+    text = F.transform(F.array(shown), lambda one: _without_tags(one))[0]  # as a variable, it is worked out only once
     for entity, char in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(char))
-    lines = F.transform(F.split(text, "\n"), lambda line: F.trim(F.regexp_replace(line, r"\s+", " ")))
-    return F.filter(lines, lambda line: line != "")
+    text = F.regexp_replace(text, r"[^\S\n]{2,}|[^\S\n ]", " ")
+    return F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def drop_site_lines(pages: DataFrame, ratio: float = 0.3) -> DataFrame:
