@@ -7,11 +7,14 @@ met every shard once. So phrases of all lengths are counted in the same scans.
 
 What has been seen often enough so far is known to a scan by a bit table of fixed size. It may let a
 phrase in too early, which costs work but changes no count, and it never keeps one out.
+
+Texts are split into words once. What is scanned are the numbers of their words.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,8 +28,10 @@ from pyspark.sql import functions as F
 from fleetlens.llm.texts import stored
 from fleetlens.session import run_dir
 
-#: Bytes of text whose words are counted at once, unless a single text is longer.
-SPAN = 8_000_000
+#: Bytes of text that are stored as one block of word numbers, unless a single text is longer.
+BLOCK = 6_000_000
+#: Words that are counted at once, unless a single block has more.
+SPAN = 1_500_000
 CACHED_WORDS = 1_000_000
 #: Bits of the table of frequent phrases (16 MB).
 BITS = 1 << 27
@@ -34,6 +39,9 @@ BITS = 1 << 27
 END = b"\xff"
 _PIECES = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", END * 10)
 COUNTS = "lang string, phrase string, size int, n long"
+#: A block is a large row, so readers get few of them at a time.
+ROW_GROUPS = {"parquet.block.size": 1 << 24, "parquet.page.size.row.check.min": 4}
+BLOCKS = "lang string, shard int, names binary, hashes binary, numbers binary"
 
 
 class _Words(dict):
@@ -59,6 +67,12 @@ def _language(lang: str) -> np.uint64:
     return np.uint64(xxhash.xxh64_intdigest(lang, 1))
 
 
+def _hashed(values: pa.Array, seed: int) -> np.ndarray:
+    """The hash of each value; equal ones are hashed once."""
+    coded = values.dictionary_encode()
+    return np.array([xxhash.xxh64_intdigest(value, seed) for value in coded.dictionary.to_pylist()], np.uint64)[coded.indices.to_numpy()]
+
+
 def places(hashes: np.ndarray) -> np.ndarray:
     """The two bits of the table that stand for each phrase."""
     return np.stack([hashes & np.uint64(BITS - 1), (hashes >> np.uint64(32)) * np.uint64(2654435761) & np.uint64(BITS - 1)]).astype(np.int64)
@@ -68,15 +82,59 @@ def _holds(table: np.ndarray, at: np.ndarray) -> np.ndarray:
     return ((table[at >> 3] >> (at & 7).astype(np.uint8)) & 1).all(axis=0)
 
 
-def count_phrases(texts: list[bytes], lang: str, words: _Words, longest: int, single: bool, seen: np.ndarray, recent: np.ndarray) -> Iterator[tuple[int, pa.Array, pa.Array]]:
-    """Size, phrases and counts of what is to be counted in texts of one language.
+def pack(texts: list[bytes]) -> tuple[bytes, bytes, bytes]:
+    """The distinct words of some texts, their hashes, and the number of each word in turn."""
+    words = _Words()
+    split = END.join(texts).lower().translate(_PIECES).replace(END, b" \xff ").split()
+    numbers = np.fromiter(map(words.__getitem__, split), np.uint32, len(split))
+    return END.join(list(words)[1:]), np.array(words.hashes[1:], np.uint64).tobytes(), numbers.astype(_width(len(words))).tobytes()
+
+
+def _width(words: int) -> type:
+    return np.uint16 if words <= 1 << 16 else np.uint32
+
+
+def unpack(names: bytes, hashes: bytes, numbers: bytes, words: _Words, lang: str, seen: np.ndarray | None) -> np.ndarray:
+    """The numbers that ``words`` has for the words of a block, and 0 at its end.
+
+    A word that isn't in the table ``seen``, if one is given, is in no frequent phrase. It counts as the end of a piece.
+    """
+    split, hashed = names.split(END), np.frombuffer(hashes, np.uint64)
+    wanted = np.arange(len(split)) if seen is None else np.flatnonzero(_holds(seen, places(_mixed(np.full(len(hashed), _language(lang)), hashed))))
+    own = np.zeros(len(split) + 1, np.int32)
+    own[wanted + 1] = [words[split[at]] for at in wanted.tolist()]
+    return np.append(own[np.frombuffer(numbers, _width(len(own)))], np.int32(0))
+
+
+def _blocks(dealt: DataFrame) -> DataFrame:
+    """The words of ``lang, shard, text``, in blocks of texts that share language and shard."""
+
+    def packed(held: dict[tuple[str, int], list[bytes]]) -> pa.RecordBatch:
+        rows = [(*key, *pack(texts)) for key, texts in held.items()]
+        columns = zip(*(row for row in rows if row[2]), strict=True)
+        kinds = [pa.string(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(list(columns) or [[]] * 5, kinds, strict=True)], names=["lang", "shard", "names", "hashes", "numbers"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = defaultdict(list), 0
+        for batch in batches:
+            for lang, shard, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                held[lang, shard].append(text)
+                size += len(text)
+                if size >= BLOCK:
+                    yield packed(held)
+                    held, size = defaultdict(list), 0
+        yield packed(held)
+
+    return dealt.select("lang", "shard", "text").mapInArrow(run, BLOCKS)
+
+
+def count_phrases(ids: np.ndarray, lang: str, words: _Words, longest: int, single: bool, seen: np.ndarray, recent: np.ndarray) -> Iterator[tuple[int, pa.Array, pa.Array]]:
+    """Size, phrases and counts of what is to be counted in texts of one language, given by the numbers of their words.
 
     ``single`` words are all counted if asked for. A longer phrase is counted if both its parts are in the
     table ``seen`` and one of them is in ``recent``, that is, if it hasn't met every shard yet.
     """
-    split = END.join(texts).lower().translate(_PIECES).replace(END, b" \xff ").split()
-    ids = np.fromiter(map(words.__getitem__, split), np.int32, len(split))
-    ids = np.append(ids, np.int32(0))
     names, hashed = pa.array(list(words), pa.binary()), np.array(words.hashes, np.uint64)
     if single:
         counts = np.bincount(ids, minlength=len(words))[1:]
@@ -114,23 +172,24 @@ def _scan(shard: DataFrame, longest: int, single: bool, seen: np.ndarray, recent
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, tables = _Words(), [_unpacked(table) for table in held.value]
         for batch in batches:
-            langs, raw = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for lang in dict.fromkeys(langs):
+            blocks = defaultdict(list)
+            for at, lang in enumerate(batch.column(0).to_pylist()):
+                blocks[lang].append(at)
+            for lang, places in blocks.items():
                 own, size = [], 0
-                rows = [text for text, other in zip(raw, langs, strict=True) if other == lang]
-                for n, text in enumerate(rows, 1):
-                    own.append(text)
-                    size += len(text)
-                    if size < SPAN and n < len(rows):
+                for at in places:
+                    own.append(unpack(*(batch.column(k)[at].as_py() for k in (1, 2, 3)), words, lang, None if single else tables[0]))
+                    size += len(own[-1])
+                    if size < SPAN and at != places[-1]:
                         continue
-                    if len(words) > CACHED_WORDS:
-                        words = _Words()
-                    for length, phrases, counts in count_phrases(own, lang, words, longest, single, *tables):
+                    for length, phrases, counts in count_phrases(np.concatenate(own), lang, words, longest, single, *tables):
                         columns = [pa.repeat(pa.scalar(lang, pa.string()), len(phrases)), phrases.cast(pa.string()), pa.repeat(pa.scalar(length, pa.int32()), len(phrases)), counts.cast(pa.int64())]
                         yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "n"])
                     own, size = [], 0
+                    if len(words) > CACHED_WORDS:
+                        words = _Words()
 
-    return shard.select("lang", "text").mapInArrow(run, COUNTS).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    return shard.select("lang", "names", "hashes", "numbers").mapInArrow(run, COUNTS).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
 
 
 def _table(phrases: DataFrame) -> np.ndarray:
@@ -138,13 +197,13 @@ def _table(phrases: DataFrame) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = []
-            for lang, phrase in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                one = np.full(1, _language(lang))
-                for word in phrase.split(b" "):
-                    one = _mixed(one, np.uint64(xxhash.xxh64_intdigest(word)))
-                hashes.append(one)
-            at = places(np.concatenate(hashes)).ravel() if hashes else np.zeros(0, np.int64)
+            split = pc.split_pattern(batch.column(1), b" ")
+            sizes, words = pc.list_value_length(split).to_numpy(), _hashed(split.flatten(), 0)
+            starts, hashes = np.cumsum(sizes) - sizes, _hashed(batch.column(0), 1)
+            for k in range(sizes.max(initial=0)):
+                longer = sizes > k
+                hashes[longer] = _mixed(hashes[longer], words[starts[longer] + k])
+            at = places(hashes).ravel()
             yield pa.RecordBatch.from_arrays([pa.array(at >> 6), pa.array((np.uint64(1) << (at & 63).astype(np.uint64)).view(np.int64))], names=["word", "bits"])
 
     rows = phrases.select("lang", F.col("phrase").cast("binary")).mapInArrow(run, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
@@ -162,7 +221,9 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5, shards
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     dealt = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), text.alias("text"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"))
-    corpus = stored(dealt, "phrase-shards", "shard")
+    packed = run_dir(docs.sparkSession, "phrase-shards")
+    _blocks(dealt).write.options(**ROW_GROUPS).parquet(packed, partitionBy="shard")
+    corpus = docs.sparkSession.read.schema(BLOCKS).parquet(packed)
     base, reader = run_dir(docs.sparkSession, "phrase-counts"), docs.sparkSession.read.schema(f"{COUNTS}, step int")
     counted = lambda since, until: reader.option("basePath", base).parquet(*(f"{base}/step={step}" for step in range(max(0, since), until)))
     seen, recent, step = np.zeros(BITS // 8, np.uint8), [], 0
