@@ -437,36 +437,41 @@ def device_list_view(
 
 
 # Per-device detail: of every device, or of those that carry one of the given ``names``.
+# Lists of updates are in order of their titles if names are given; the whole fleet's aren't sorted.
+
+
+def _by_title(updates: DataFrame, names: Sequence[str] | None) -> DataFrame:
+    return updates if names is None else updates.orderBy("title", "update_id", "device_id")
 
 
 @report
 def device_update_detail(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> DataFrame:
-    return detail.device_update_detail(view(spark, root, names=names))
+    return _by_title(detail.device_update_detail(view(spark, root, names=names)), names)
 
 
 @report
 def missing_deployed(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> DataFrame:
-    return detail.missing_deployed(view(spark, root, names=names))
+    return _by_title(detail.missing_deployed(view(spark, root, names=names)), names)
 
 
 @report
 def missing_not_deployed(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> DataFrame:
-    return detail.missing_not_deployed(view(spark, root, names=names))
+    return _by_title(detail.missing_not_deployed(view(spark, root, names=names)), names)
 
 
 @report
 def missing_with_errors(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> DataFrame:
-    return detail.missing_with_errors(view(spark, root, names=names))
+    return _by_title(detail.missing_with_errors(view(spark, root, names=names)), names)
 
 
 @report
 def missing_updates(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> DataFrame:
-    return detail.missing_updates(view(spark, root, names=names))
+    return _by_title(detail.missing_updates(view(spark, root, names=names)), names)
 
 
 @report
 def missing_security(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> DataFrame:
-    return detail.missing_security(view(spark, root, names=names))
+    return _by_title(detail.missing_security(view(spark, root, names=names)), names)
 
 
 @report

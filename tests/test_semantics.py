@@ -288,6 +288,14 @@ def test_per_device_reports_of_some_names(spark, root_small):
         assert report(spark, root_small, names=[]).count() == 0
 
 
+def test_updates_of_some_names_are_in_order_of_their_titles(spark, root_small):
+    devices = load_fleet(spark, root_small).devices
+    names = [r[0] for r in devices.where("device_name is not null").orderBy("device_id").select("device_name").limit(40).collect()]
+    for report in (reports.device_update_detail, reports.missing_updates, reports.missing_security):
+        titles = [row["title"] or "" for row in report(spark, root_small, names=names).collect()]
+        assert len(set(titles)) > 1 and titles == sorted(titles)
+
+
 def test_comparison_matrix_has_three_flags_for_each_device(spark):
     labels = [("Company", "Contoso"), ("UpdateClassification", "Security Updates")]
     fleet = make_fleet(
