@@ -17,6 +17,7 @@ from fleetlens.functions.recency import bucket, day_age, month_age
 from fleetlens.operators import collections, counts, hotfix, rollups
 from fleetlens.operators.facts import device_update_facts
 from fleetlens.operators.context import FleetView
+from fleetlens.operators.sizing import per_device
 from fleetlens.policy import STATUS_INSTALLED
 
 SUMMARY_COLUMNS = (
@@ -76,18 +77,17 @@ def summary_rows(view: FleetView) -> DataFrame:
     f, p = view.fleet, view.policy
     t = F.lit(p.as_of).cast("timestamp_ntz")
 
-    base = f.devices.join(view.scope, "device_id", "left_semi")
-    installs = hotfix.last_install(
-        f.hotfixes.join(view.scope, "device_id", "left_semi"), f.updates, p.as_of, p.month_index
-    )
+    base = f.devices.join(per_device(view.scope), "device_id", "left_semi")
+    # Of all devices: their hotfixes shrink to one date each before they are shuffled, and the join below drops the rest.
+    installs = hotfix.last_install(f.hotfixes, f.updates, p.as_of, p.month_index)
     facts = device_update_facts(view)
     dep = counts.deployment_counts(f.deployment_status, f.deployments, view.scope, view.excluded_ids)
 
     rows = (
-        base.join(view.health, "device_id", "left")
-        .join(installs, "device_id", "left")
-        .join(facts, "device_id", "left")
-        .join(dep, "device_id", "left")
+        base.join(per_device(view.health), "device_id", "left")
+        .join(per_device(installs), "device_id", "left")
+        .join(per_device(facts), "device_id", "left")
+        .join(per_device(dep), "device_id", "left")
     )
     cur, last = rollups.flag_columns(F.col("current_pick"), F.col("last_pick"))
     has_counted = F.col("n_counted") > 0

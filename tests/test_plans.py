@@ -117,6 +117,12 @@ def test_a_report_binds_only_the_tables_it_reads(spark, root_small, full_scan_te
     assert tables == {"memberships"}
 
 
+def test_no_task_holds_a_table_of_all_devices(spark, root_small):
+    plan = plan_text(reports.recency_distribution(spark, root_small))
+    copied = [line for line in plan.splitlines() if "BroadcastHashJoin [device_id" in line]
+    assert not copied and "SortMergeJoin [device_id" in plan
+
+
 def test_fleet_rejects_unknown_and_missing_tables(spark):
     with pytest.raises(ValueError):
         Fleet(spark, nonsense=spark.range(1))
