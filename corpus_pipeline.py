@@ -1,6 +1,6 @@
 """From raw documents to token files: five stages, each stored before the next one reads it.
 
-Every stage takes (spark, documents, folder of the input tables). The first three drop documents, the
+Every stage takes (spark, documents as read from files, folder of the input tables). The first three drop documents, the
 fourth puts them in the order of the mixture, and the last encodes them in that order.
 """
 
@@ -15,17 +15,17 @@ from fleetlens.session import run_dir
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the base rules and are ordinary for their language and source."""
-    return outliers.keep_ordinary(docs)
+    return outliers.keep_ordinary(docs, in_files=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return simhash.keep_one(docs)
+    return simhash.keep_one(docs, in_files=True)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any benchmark item."""
-    return decontaminate.remove_contaminated(docs, queries.table(spark, folder, "benchmark"))
+    return decontaminate.remove_contaminated(docs, queries.table(spark, folder, "benchmark"), in_files=True)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetlens.llm import boilerplate, decontaminate, licenses, outliers, secrets, simhash, tokens
+from fleetlens.llm import texts as shared
 from tests.llm.conftest import prose
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -30,6 +31,24 @@ def test_only_the_rejected_rows_of_a_shared_id_go(spark):
     assert texts(decontaminate.remove_contaminated(table(good + leaked), spark.createDataFrame([(1, item)], "item_id long, text string"))) == expected
 
 
+def test_rows_read_from_files_are_judged_without_another_copy(spark, tmp_path, monkeypatch):
+    item, written = prose(500, 30), []
+    rows = [(i % 3 or None, prose(i, 80), "en", "s") for i in range(60)]
+    odd = [(1, "too short", "en", "s"), rows[0], (None, f"{prose(600, 40)} {item}", "en", "s")]
+    spark.createDataFrame(rows + odd, SCHEMA).repartition(5).write.parquet(f"{tmp_path}/docs")
+    docs, items = spark.read.parquet(f"{tmp_path}/docs"), spark.createDataFrame([(1, item)], "item_id long, text string")
+    keep = shared.stored
+    for module in (shared, outliers, simhash):
+        monkeypatch.setattr(module, "stored", lambda df, job, *parts: written.append(df.columns) or keep(df, job, *parts))
+    kept = lambda df: sorted(row.text for row in df.select(*docs.columns).collect())
+    all_texts = sorted(row[1] for row in rows + odd)
+    without = lambda gone: [text for text in all_texts if text != gone]
+    assert kept(outliers.keep_ordinary(docs, in_files=True)) == without("too short")
+    assert kept(simhash.keep_one(docs, in_files=True)) == sorted(set(all_texts))
+    assert kept(decontaminate.remove_contaminated(docs, items, in_files=True)) == without(odd[2][1])
+    assert written and not any({"row", "text"} & set(columns) for columns in written)
+
+
 def test_ids_are_the_tokenizers_own_with_added_tokens_in_any_case():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as config:
