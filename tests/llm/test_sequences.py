@@ -57,6 +57,17 @@ def test_phrases_are_those_of_counting_everything(spark):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_rare_phrases_are_not_written_out(spark, monkeypatch):
+    words = [f"w{n}" for n in range(30)]  # each is frequent, but few of their 900 pairs are
+    rows = [(n, " ".join(random.Random(n).choices(words, k=40)) + " . often together", "en") for n in range(40)]
+    made, counted = [], phrases._counted
+    monkeypatch.setattr(phrases, "_counted", lambda *given: made.append(counted(*given)) or made[-1])
+    found, sizes = phrases.frequent_phrases(spark.createDataFrame(rows, "doc_id long, text string, lang string"), least=20)
+    assert {row.phrase: row.f for row in found.where("size = 2").collect()} == {"often together": 40}
+    assert made[0].where("size = 2").count() == 1
+    assert sizes.first().n == 40 * 42
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     rows = spark.createDataFrame([(10**15 + 7, 10**16 + 9, 10**15 + 11, 10**15 + 13)], "a long, n long, l long, r long")
     exact = rows.select(*(F.col(c).cast("decimal(38,0)").alias(c) for c in "anlr")).select(F.expr("a * n * 1000 div (l * r)")).first()[0]
