@@ -68,6 +68,21 @@ def test_rare_phrases_are_not_written_out(spark, monkeypatch):
     assert sizes.first().n == 40 * 42
 
 
+def test_more_files_of_text_report_no_phrase_more_often(spark, monkeypatch):
+    rows = [(n, "one two three four", "en") for n in range(200)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(30)
+    made, mapped = [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda *given: made.append(mapped(*given)) or made[-1])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")  # each file is read by itself
+    try:
+        found, _ = phrases.frequent_phrases(docs, least=150)
+        assert {row.f for row in found.collect()} == {200}
+        assert found.count() == 10
+        assert made[-1].count() <= 10 * spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     rows = spark.createDataFrame([(10**15 + 7, 10**16 + 9, 10**15 + 11, 10**15 + 13)], "a long, n long, l long, r long")
     exact = rows.select(*(F.col(c).cast("decimal(38,0)").alias(c) for c in "anlr")).select(F.expr("a * n * 1000 div (l * r)")).first()[0]
