@@ -74,7 +74,7 @@ def site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials and random tokens in each document."""
     documents = table(spark, folder, "documents")
-    return secrets.scan_secrets(documents, secrets.train(secrets.training_samples(documents)))
+    return secrets.scan_secrets(documents, secrets.train(secrets.training_samples(documents, counted=True)))
 
 
 def collocations(spark: SparkSession, folder: str) -> DataFrame:

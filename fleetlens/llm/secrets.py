Secret scan (secret_findings): match each pattern once for a text

Symptom: finding secrets took 780 JVM CPU seconds for each GB of documents, nearly all of it in regular expressions.
Evidence: the model's training read all documents three times and matched the credential pattern each time. The scan matched every pattern twice, and built a string for each short run of hex digits in ordinary words.
Fix: train from one read, and count equal words before they are joined into identifiers. Match each pattern once, with its least length in the pattern where that is the same. Skip texts in which no random token can be.
Effect: at 0.6 GB of input CPU 1112 -> 413 s, shuffle 0.23 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 1.21 GB, longest task 40 -> 12 s, peak JVM execution memory of a task 51 -> 76 MB; at 6 GB of input CPU 8744 -> 2241 s, shuffle 1.59 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 24.11 -> 12.07 GB, longest task 92 -> 30 s, peak JVM execution memory of a task 101 -> 134 MB; with hot keys, at 0.6 GB of input CPU 472 -> 283 s, shuffle 0.08 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.36 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 42 -> 72 MB.

@@ -15,26 +15,30 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.outliers import let
 
-#: Kind: pattern, the group that must be long enough, and its least length.
+#: Kind: pattern, the group that must be long enough, and its least length. Two letters tell most places where no "assign" begins.
 BASE = {
-    "assign": (r"""(?i:(?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
-    "access": (r"AKIA[A-Z0-9]+", 0, 16),
-    "hex": (r"[0-9a-f]+", 0, 32),
+    "assign": (r"""(?=[AaPpSsTt][AaEeOoPp])(?i:(?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
+    "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
+    "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
 #: Tokens that may be random: long, with a digit and a letter.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+#: Every candidate has a digit with ten of its characters right before or after it. Texts without one are passed over quickly.
+NEAR_DIGIT = r"[0-9](?:[A-Za-z0-9+/_=-]{10}|(?<=[A-Za-z0-9+/_=-]{10}[0-9]))"
+WORD = "[A-Za-z_]{8,}"
 SPAN = "array<struct<start: int, rank: int, end: int, kind: string, match: string>>"
 
 
 def matches(text: Column, pattern: str, group: int, least: int, kind: str, rank: int) -> Column:
     """Spans of the leftmost matches that don't overlap, less those whose ``group`` has under ``least`` characters.
 
-    The pieces between the matches and the matches themselves add up to their places.
+    The pieces between the matches and the matches themselves add up to their places. Only texts with a long
+    enough match are read again for those.
     """
     extract = lambda n: F.regexp_extract_all(text, F.lit(pattern), F.lit(n))
 
-    def placed(found: Column) -> Column:
-        parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"), extract(group).alias("value"))
+    def placed(values: Column) -> Column:
+        parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), extract(0).alias("match"), values.alias("value"))
         start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
 
         def add(state: Column, part: Column) -> Column:
@@ -44,35 +48,40 @@ def matches(text: Column, pattern: str, group: int, least: int, kind: str, rank:
             fits = F.coalesce(F.length(part["value"]) >= least, F.lit(False))
             return F.struct(end.alias("at"), F.when(fits, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-        return F.when(F.exists(extract(group), lambda value: F.length(value) >= least), F.aggregate(parts, start, add, lambda state: state["spans"])).otherwise(F.array().cast(SPAN))
+        return F.when(F.exists(values, lambda value: F.length(value) >= least), F.aggregate(parts, start, add, lambda state: state["spans"])).otherwise(F.array().cast(SPAN))
 
-    return let(extract(0), placed)
+    return let(extract(group), placed)
 
 
-def training_samples(docs: DataFrame) -> DataFrame:
+def training_samples(docs: DataFrame, counted: bool = False) -> DataFrame:
     """``sample`` and whether it is ``random``: credentials and ordinary words of all documents, and encoded digests.
 
     There is a digest for every ten documents, 2,000 at least, so that their part doesn't depend on the corpus's size.
+    ``counted`` gives equal words and credentials once, with their number ``n``, instead of a row for each.
     """
+    every = lambda pattern, group: F.regexp_extract_all("text", F.lit(pattern), F.lit(group))
     texts = docs.select(F.col("text").cast("string").alias("text"))
-    pattern, group, _ = BASE["assign"]
-    secret = texts.select(F.explode(F.regexp_extract_all("text", F.lit(pattern), F.lit(group))).alias("sample"), F.lit(True).alias("random"))
-    words = texts.where(~F.col("text").rlike(pattern)).select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_]{8,}"), F.lit(0))).alias("sample"), F.lit(False).alias("random"))
-    joined = words.select(F.concat("sample", F.initcap("sample")).alias("sample"), "random")  # as identifiers join words
+    texts = texts.select("text", every(*BASE["assign"][:2]).alias("secrets")).select("*", (F.size("secrets") > 0).alias("random"))
+    found, number = texts.select(F.explode(F.when(F.col("random"), F.col("secrets")).otherwise(every(WORD, 0))).alias("sample"), "random"), []
+    if counted:
+        found, number = found.groupBy("sample", "random").agg(F.count("*").alias("n")), ["n"]
+    joined = F.array("sample", F.concat("sample", F.initcap("sample")))  # as identifiers join words
+    found = found.select(F.explode(F.when(F.col("random"), F.array("sample")).otherwise(joined)).alias("sample"), "random", *number)
     digest = F.sha2(F.col("id").cast("string"), 256)
-    digests = docs.sparkSession.range(max(2000, docs.count() // 10)).select(F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("sample"), F.lit(True).alias("random"))
-    return secret.union(words).union(joined).union(digests)
+    digests = docs.sparkSession.range(max(2000, docs.count() // 10)).select(F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("sample"), F.lit(True).alias("random"), F.lit(1).alias("n"))
+    return found.union(digests.select(*found.columns))
 
 
 def train(samples: DataFrame, smoothing: float = 1.0) -> list[float]:
     """For each pair of ASCII characters, how much likelier the second follows the first in random samples than in others, as a logarithm.
 
-    Entry ``128 * first + second``. Samples that are null or have one character add nothing.
+    Entry ``128 * first + second``. Samples that are null or have one character add nothing. Each counts ``n`` times if there is such a column.
     """
-    distinct = samples.where(F.length("sample") > 1).groupBy("sample", "random").agg(F.count("*").alias("n"))  # words repeat a lot
+    if "n" not in samples.columns:
+        samples = samples.groupBy("sample", "random").agg(F.count("*").alias("n"))  # words repeat a lot
     number = lambda kind: F.sum(F.when(kind, F.col("n")).otherwise(0))
-    counted = distinct.select(F.explode(pairs(F.col("sample"))).alias("pair"), "random", "n").where("pair is not null").groupBy("pair").agg(number(F.col("random")).alias("random"), number(~F.col("random")).alias("other"))
-    counts = {row.pair: (row.random, row.other) for row in counted.collect()}  # at most 128 * 128 rows
+    counted = samples.select(F.explode(pairs(F.col("sample"))).alias("pair"), "random", "n").groupBy("pair").agg(number(F.col("random")).alias("random"), number(~F.col("random")).alias("other"))
+    counts = {128 * ord(row.pair[0]) + ord(row.pair[1]): (row.random, row.other) for row in counted.collect()}  # at most 128 * 128 rows
     ratios = []
     for first in range(128):
         row = [counts.get(128 * first + second, (0, 0)) for second in range(128)]
@@ -82,13 +91,8 @@ def train(samples: DataFrame, smoothing: float = 1.0) -> list[float]:
 
 
 def pairs(text: Column) -> Column:
-    """The numbers of a text's pairs of neighbouring characters, null for those beyond ASCII. Texts have two characters at least."""
-
-    def joined(codes: Column) -> Column:
-        number = lambda first, second: F.when((first < 128) & (second < 128), 128 * first + second)
-        return F.transform(F.sequence(F.lit(0), F.length(text) - 2), lambda i: number(F.get(codes, i), F.get(codes, i + 1)))
-
-    return let(F.transform(F.split(text, ""), F.ascii), joined)  # the characters are read once, so long tokens take no longer for each
+    """A text's pairs of neighbouring ASCII characters."""
+    return F.regexp_extract_all(text, F.lit(r"(?=([\x00-\x7f]{2}))"), F.lit(1))
 
 
 def scan_secrets(docs: DataFrame, model: list[float], least_ratio: float = 1.0) -> DataFrame:
@@ -100,11 +104,12 @@ def scan_secrets(docs: DataFrame, model: list[float], least_ratio: float = 1.0)
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     base = F.array_sort(F.concat(*(matches(text, *rule, kind, rank) for rank, (kind, rule) in enumerate(BASE.items()))))
-    rows = docs.select("doc_id", text.alias("text"), base.alias("base"), matches(text, CANDIDATE, 0, 20, "random", len(BASE)).alias("candidates"))
+    rows = docs.select("doc_id", text.alias("text"), base.alias("base"), F.when(text.rlike(NEAR_DIGIT), matches(text, CANDIDATE, 0, 20, "random", len(BASE))).otherwise(F.array().cast(SPAN)).alias("candidates"))
     table = F.from_json(F.lit(json.dumps(model)), "array<double>")
 
     def is_random(span: Column) -> Column:
-        ratio = F.aggregate(pairs(span["match"]), F.lit(0.0), lambda total, pair: total + F.get(table, pair)) / (span["end"] - span["start"] - 1)
+        entry = lambda pair: F.get(table, 128 * F.ascii(pair) + F.ascii(F.substring(pair, 2, 1)))
+        ratio = F.aggregate(pairs(span["match"]), F.lit(0.0), lambda total, pair: total + entry(pair)) / (span["end"] - span["start"] - 1)
         return ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"])) & (ratio > least_ratio)
 
     write = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import math
 import os
 import random
 import re
@@ -10,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -211,6 +214,35 @@ def test_every_document_shapes_the_secret_model(spark):
     assert samples.where("random").count() == 6_000
 
 
+def test_secret_model_counts_all_pairs_in_one_read(spark, tmp_path):
+    """The credentials are made up for the test."""
+    texts = ["ordinary words, ordinaryly_Said", "ordinary words", "ordinary words", "Token: a1B2c3D4 password=x and unrelated", "", None, "größenordnung \x00 identifier"]
+    spark.createDataFrame([(i % 3 or None, text) for i, text in enumerate(texts)], "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    digests = [hashlib.sha256(str(i).encode()) for i in range(2000)]
+    counts = {True: Counter(), False: Counter()}
+    words = ["ordinary", "ordinaryly_Said", "ordinary", "ordinary", "enordnung", "identifier"]
+    for random_, samples in {True: ["a1B2c3D4", "x", *(d.hexdigest() for d in digests), *(base64.b64encode(d.digest()).decode() for d in digests)], False: words + [w + w.capitalize() for w in words]}.items():
+        counts[random_].update(pair for sample in samples for pair in zip(sample, sample[1:]))
+    totals = {kind: Counter() for kind in counts}
+    for kind, found in counts.items():
+        for (first, _), n in found.items():
+            totals[kind][first] += n
+    share = lambda kind, a, b: (counts[kind][a, b] + 1) / (totals[kind][a] + 64)
+    expected = [math.log(share(True, chr(a), chr(b))) - math.log(share(False, chr(a), chr(b))) for a in range(128) for b in range(128)]
+    samples = secrets.training_samples(docs, counted=True)
+    assert secrets.train(samples) == pytest.approx(expected)
+    assert secrets.train(secrets.training_samples(docs)) == secrets.train(samples)
+    assert samples._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_every_candidate_is_near_a_digit():
+    rng = random.Random(3)
+    found = [m[0] for _ in range(20_000) if (m := re.search(secrets.CANDIDATE, "".join(rng.choices("abcdEFGH+/_=-1 ", [9] * 8 + [3] * 5 + [4, 4], k=60))))]
+    assert len(found) > 1000
+    assert all(re.search(secrets.NEAR_DIGIT, token) for token in found)
+
+
 def test_secrets_against_patterns_and_random_tokens(spark):
     assign = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
     others = [("access", re.compile("AKIA[A-Z0-9]+"), 16), ("hex", re.compile("[0-9a-f]+"), 32)]
