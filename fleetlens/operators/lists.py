@@ -26,15 +26,17 @@ def _installed_missing(status: Column) -> Column:
     return F.when(status == STATUS_INSTALLED, "Installed").when(status.isNull(), "Unknown").otherwise("Missing")
 
 
-def device_list_view(summary: DataFrame) -> DataFrame:
+def device_list_view(summary: DataFrame, *keys: str) -> DataFrame:
     """The twenty-column device list, after each device's id, with warning flags.
 
     Flags mark the cells a reader should look at; NULL never flags. ``as_of``
-    tells which instant the list describes.
+    tells which instant the list describes. Further columns ``keys`` of the
+    rows are kept after the id.
     """
     c = F.col
     return summary.select(
         "device_id",
+        *keys,
         "device_name",
         "os_name",
         "domain",

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from fleetlens.operators import watch
+from fleetlens.operators import delivery, watch
 from fleetlens.operators.context import FleetView
 from fleetlens.operators.errors import install_errors
 from fleetlens.operators.followup import install_failure_hotspots
@@ -76,6 +77,18 @@ def test_every_collection_gets_a_list_of_its_members(spark, root_small, tmp_path
     assert one.count() == manifest["SMS00001"]["devices"] and one.first()["as_of"] == reports.REPORT_AS_OF
 
 
+def test_collection_lists_hold_the_list_view_of_each_member(spark, stored):
+    """Null, repeated and unknown ids included."""
+    ids = [r["device_id"] for r in stored.orderBy("device_id").limit(3).collect()]
+    summary = stored.where(F.col("device_id").isin(ids)).union(stored.where(F.col("device_id") == ids[0])).union(stored.limit(1).select(*(F.lit(None).cast(f.dataType) for f in stored.schema)))
+    members = spark.createDataFrame([("a", ids[0]), ("a", ids[1]), ("b", ids[1]), ("b", ids[1]), ("b", None), (None, ids[2]), ("c", -1), ("unknown", ids[2])], "collection_id string, device_id long")
+    names = spark.createDataFrame([("a", "same"), ("b", "same"), ("c", None), (None, "none")], "collection_id string, collection_name string")
+    got = delivery.collection_lists(summary, members, names)
+    expected = members.join(names, "collection_id").join(device_list_view(summary), "device_id").withColumn("list", F.col("collection_id"))
+    assert got.columns == expected.columns and got.count() == 5
+    assert _rows(got) == _rows(expected)
+
+
 def test_failure_counts_resume_and_take_late_and_repeated_rows(spark, tmp_path):
     feed, out = f"{tmp_path}/feed", f"{tmp_path}/out"
 

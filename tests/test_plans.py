@@ -13,6 +13,8 @@ import re
 import pytest
 
 from fleetlens.operators import status
+from fleetlens.operators.delivery import collection_lists
+from fleetlens.operators.summary import SUMMARY_COLUMNS
 from fleetlens.plans import reports
 from fleetlens.sources.inventory import Fleet, read_table
 
@@ -123,6 +125,15 @@ def test_no_task_holds_a_table_of_all_devices(spark, root_small):
     assert not copied and "SortMergeJoin [device_id" in plan
 
 
+def test_collection_lists_are_moved_without_labels_and_flags(spark):
+    summary = spark.createDataFrame([], ", ".join(f"{name} int" for name in SUMMARY_COLUMNS))
+    members = spark.createDataFrame([], "collection_id string, device_id int")
+    names = spark.createDataFrame([], "collection_id string, collection_name string")
+    above, below = plan_text(collection_lists(summary, members, names)).split("REBALANCE_PARTITIONS_BY_COL")
+    assert "flag_" in above and "CASE WHEN" in above
+    assert "flag_" not in below and "CASE WHEN" not in below
+
+
 def test_fleet_rejects_unknown_and_missing_tables(spark):
     with pytest.raises(ValueError):
         Fleet(spark, nonsense=spark.range(1))
