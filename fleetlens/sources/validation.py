@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators.sizing import CATALOG_TABLES
 from fleetlens.schemas import KEYS, REFERENCES, TABLES
 from fleetlens.sources.inventory import check_columns, read_table, table_path
 
@@ -25,7 +26,18 @@ QUARANTINE = "quarantine"
 COUNTS = "table_name string, rows_read long, rows_kept long, rows_duplicate long, rows_rejected long"
 
 
-def _rejection_reason(df: DataFrame, name: str, raw: dict[str, DataFrame]) -> DataFrame:
+def referred_keys(raw: dict[str, DataFrame]) -> dict[tuple[str, str], DataFrame]:
+    """The distinct ids of each table and column that others refer to.
+
+    Most tables refer to devices. Their ids are kept on the executors' disks once they are known, so that they are
+    read and brought together only once. Reading the small catalog tables again costs less than keeping their ids.
+    """
+    parents = {(parent, column) for references in REFERENCES.values() for _, parent, column in references}
+    ids = {(parent, column): raw[parent].where(F.col(column).isNotNull()).select(column).distinct() for parent, column in parents}
+    return {key: df if key[0] in CATALOG_TABLES else df.persist(StorageLevel.DISK_ONLY) for key, df in ids.items()}
+
+
+def _rejection_reason(df: DataFrame, name: str, referred: dict[tuple[str, str], DataFrame]) -> DataFrame:
     """Add ``_reason``: why the row is rejected, NULL when it is kept."""
     reasons: list[Column] = []
     for key in KEYS[name]:
@@ -36,13 +48,7 @@ def _rejection_reason(df: DataFrame, name: str, raw: dict[str, DataFrame]) -> Da
         # Distinct parent keys: one row per key, so the left join never
         # multiplies rows. Spark broadcasts the side when it is small and
         # shuffles both sides on the key otherwise.
-        keys = (
-            raw[parent]
-            .where(F.col(parent_column).isNotNull())
-            .select(F.col(parent_column).alias(column))
-            .distinct()
-            .withColumn(marker, F.lit(True))
-        )
+        keys = referred[parent, parent_column].select(F.col(parent_column).alias(column), F.lit(True).alias(marker))
         tagged = tagged.join(keys, on=column, how="left")
         reasons.append(
             F.when(F.col(column).isNotNull() & F.col(marker).isNull(), F.lit(f"unknown {column}"))
@@ -64,16 +70,17 @@ def validate_inventory(spark: SparkSession, root: str, out: str) -> DataFrame:
     Each table is read, checked and shuffled once: equal rows are counted
     together, and both outputs and the counts are taken from the result,
     which Spark keeps on the executors' disks meanwhile and computes again
-    where it is lost.
+    where it is lost. The devices' ids are kept likewise.
     """
     for name in TABLES:
         check_columns(spark, root, name)
     raw = {name: read_table(spark, root, name) for name in TABLES}
+    referred = referred_keys(raw)
     out = out.rstrip("/")
     counts = []
     for name in TABLES:
         columns = raw[name].columns
-        checked = _rejection_reason(raw[name], name, raw).groupBy(*columns, "_reason").agg(F.count("*").alias("_copies"))
+        checked = _rejection_reason(raw[name], name, referred).groupBy(*columns, "_reason").agg(F.count("*").alias("_copies"))
         checked.persist(StorageLevel.DISK_ONLY)
         kept, copies = F.col("_reason").isNull(), F.col("_copies")
         checked.where(kept).select(*columns).write.parquet(table_path(out, name))
@@ -86,4 +93,6 @@ def validate_inventory(spark: SparkSession, root: str, out: str) -> DataFrame:
         )
         counts.append((name, *tally.first()))
         checked.unpersist()
+    for keys in referred.values():
+        keys.unpersist()
     return spark.createDataFrame(counts, COUNTS)

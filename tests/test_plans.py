@@ -16,6 +16,8 @@ from fleetlens.operators import status
 from fleetlens.operators.delivery import collection_lists
 from fleetlens.operators.summary import SUMMARY_COLUMNS
 from fleetlens.plans import reports
+from fleetlens.schemas import TABLES
+from fleetlens.sources import validation
 from fleetlens.sources.inventory import Fleet, read_table
 
 HEADLINE = (
@@ -134,6 +136,17 @@ def test_collection_lists_are_moved_without_labels_and_flags(spark):
     assert "flag_" not in below and "CASE WHEN" not in below
 
 
+def test_validation_reads_the_ids_that_tables_refer_to_once(spark, root_small):
+    referred = validation.referred_keys({name: read_table(spark, root_small, name) for name in TABLES})
+    devices = referred["devices", "device_id"]
+    assert devices.storageLevel.useDisk and not devices.storageLevel.useMemory
+    for name in ("hotfixes", "device_health"):
+        plan = plan_text(validation._rejection_reason(read_table(spark, root_small, name), name, referred))
+        assert plan.count("InMemoryTableScan") == 1
+    for keys in referred.values():
+        keys.unpersist()
+
+
 def test_fleet_rejects_unknown_and_missing_tables(spark):
     with pytest.raises(ValueError):
         Fleet(spark, nonsense=spark.range(1))

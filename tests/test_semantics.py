@@ -329,3 +329,17 @@ def test_rejected_rows_are_stored_once_with_their_copies(spark, tmp_path):
     rejected = spark.read.parquet(f"{tmp_path}/out/quarantine").where("table_name = 'update_status'").collect()
     assert {(r["reason"], r["copies"]) for r in rejected} == {("unknown device_id", 2), ("unknown update_id", 1)}
     assert read_table(spark, f"{tmp_path}/out", "update_status").count() == 1
+
+
+def test_validation_with_repeated_and_null_parent_ids(spark, tmp_path):
+    fleet = make_fleet(
+        spark,
+        devices=[{"device_id": 1}, {"device_id": 1}, {"device_id": 1, "domain": "other"}, {"device_id": None}],
+        hotfixes=[{"device_id": i} for i in (1, 1, 2, None)],
+        memberships=[{"collection_id": "A", "device_id": 1}, {"collection_id": None, "device_id": 1}],
+        collections=[{"collection_id": "A"}, {"collection_id": None}],
+    )
+    for name in TABLES:
+        getattr(fleet, name).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    counts = {r["table_name"]: tuple(r)[1:] for r in validate_inventory(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()}
+    assert counts["devices"] == (4, 2, 1, 1) and counts["hotfixes"] == (4, 1, 1, 2) and counts["memberships"] == (2, 1, 0, 1)
